@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, creating a private one only in
+    local mode when none is configured.
+
+    A cluster names its shared folder in ``spark.checkpoint.dir``; that value
+    is always used as it is.  A local session without one (a laptop or a unit
+    test) gets a fresh folder of its own, so jobs that persist state still
+    run there.  On a cluster without the setting this raises instead of
+    falling back to a machine-local folder.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise
+    root = tempfile.mkdtemp(prefix="driftwood-")
+    spark.sparkContext.setCheckpointDir(root)
+    return checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/driftwood/{name}/{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_root(spark)}/driftwood/{name}/{uuid.uuid4().hex}"
