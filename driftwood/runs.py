@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwood.plans import car_features, feature_store, listings, readings
+from driftwood.plans import car_features, feature_store, links, listings, readings
 from driftwood.operators import encoding
 from driftwood.sources import files
 from driftwood.sources.tables import read_table
@@ -201,3 +201,46 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Training or test side of each listing."""
     return car_features.holdout_split(_t(spark, root, "car_listings"))
+
+
+# --- catalogue links --------------------------------------------------------
+
+def extract_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every anchor href of every fetched page, in document order."""
+    return links.extract_links(_t(spark, root, "catalogue_pages"))
+
+
+def csv_links(spark: SparkSession, root: str) -> DataFrame:
+    """Page links that end in 'csv'."""
+    return links.csv_links(_t(spark, root, "catalogue_pages"))
+
+
+def link_file_names(spark: SparkSession, root: str) -> DataFrame:
+    """Local file name of each CSV link."""
+    return links.link_file_names(_t(spark, root, "catalogue_pages"))
+
+
+def exclude_names(spark: SparkSession, root: str) -> DataFrame:
+    """CSV links minus the excluded file names."""
+    return links.exclude_names(_t(spark, root, "catalogue_pages"))
+
+
+def new_links(spark: SparkSession, root: str) -> DataFrame:
+    """CSV file names linked from the catalogue and not landed yet."""
+    return links.new_links(_t(spark, root, "catalogue_pages"), _t(spark, root, "file_listing"))
+
+
+def harvest_new_links(spark: SparkSession, root: str) -> DataFrame:
+    """File names still to download, each with its resolved link."""
+    return links.harvest_new_links(_t(spark, root, "catalogue_pages"),
+                                   _t(spark, root, "file_listing"))
+
+
+def page_og_url(spark: SparkSession, root: str) -> DataFrame:
+    """Declared canonical address of each page."""
+    return links.page_og_url(_t(spark, root, "catalogue_pages"))
+
+
+def resolve_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every page link resolved to an absolute address and split into parts."""
+    return links.resolve_links(_t(spark, root, "catalogue_pages"))
