@@ -16,17 +16,21 @@ joins against the vocabulary.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.cars import DEFAULT_AS_OF_YEAR, remaining_useful_life
 from driftwood.operators import encoding, features
 from driftwood.operators.features import FEATURES
+from driftwood.session import ensure_checkpoint_root
 
 PRICE = "price"
 LIFE = "remaining_useful_life"
@@ -36,6 +40,13 @@ NUM_TREES = 100
 MAX_DEPTH = 10
 MAX_BINS = 128
 SEED = 42
+# Node statistics held per pass over the data: deep forests grow many nodes
+# per level, and a larger budget means fewer passes.
+MAX_MEMORY_MB = 512
+# Rows used to judge the price model: plausible asking prices only.
+PRICE_RANGE = (1000, 100000)
+# Rank accuracy of the distributed median (relative error 1e-6 of the count).
+MEDIAN_ACCURACY = 1_000_000
 
 PRICE_OUTPUT = ["listing_id", "brand", "brand_name", "model", "model_name", "year",
                 "mileage", "mileage_per_year", "predicted_price"]
@@ -77,19 +88,41 @@ def _vector(moments: list[tuple[float, float]]):
     return array_to_vector(F.coalesce(scaled, zeros))
 
 
+def _forest(num_trees: int, max_depth: int, max_bins: int, seed: int,
+            strategy: str = "all", label: str = "label") -> RandomForestRegressor:
+    return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
+                                 seed=seed, featureSubsetStrategy=strategy,
+                                 maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
+                                 checkpointInterval=10, featuresCol="features",
+                                 labelCol=label)
+
+
+def stable_order(df: DataFrame, key: list[str]) -> DataFrame:
+    """Hash-partition by ``key`` and sort inside partitions, so the seeded
+    bootstrap sees the same rows in the same places on every run with the
+    same partition count."""
+    return df.repartition(*key).sortWithinPartitions(*key)
+
+
 def fit(listings: DataFrame, target: str = PRICE, num_trees: int = NUM_TREES,
         max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = SEED,
-        as_of: int = DEFAULT_AS_OF_YEAR) -> CarForest:
-    """Fit encoders, scaler and forest on ``listings``."""
-    codes = encoding.label_codes(listings).persist(StorageLevel.MEMORY_AND_DISK)
+        as_of: int = DEFAULT_AS_OF_YEAR, key: list[str] | None = None,
+        codes: DataFrame | None = None) -> CarForest:
+    """Fit encoders, scaler and forest on ``listings``.
+
+    ``codes`` defaults to the sorted-label codes of ``listings`` itself;
+    ``key`` (default ``listing_id``) fixes the row order seen by the forest.
+    """
+    key = key or ["listing_id"]
+    ensure_checkpoint_root(listings.sparkSession)
+    codes = codes if codes is not None else encoding.label_codes(listings)
+    codes = codes.persist(StorageLevel.MEMORY_AND_DISK)
     df = prepared(listings, codes, target, strict=False, as_of=as_of)
-    train = training_rows(df, target).select(*FEATURES, F.col(target).cast("double").alias("label"))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(df, target).select(
+        *key, *FEATURES, F.col(target).cast("double").alias("label"))
+    train = stable_order(train, key).persist(StorageLevel.MEMORY_AND_DISK)
     moments = features.moments_list(features.feature_moments(train, "label"))
-    rf = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
-                               seed=seed, featureSubsetStrategy="all",
-                               featuresCol="features", labelCol="label")
-    # A stable row order keeps the seeded bootstrap reproducible.
+    rf = _forest(num_trees, max_depth, max_bins, seed)
     model = rf.fit(train.select(_vector(moments).alias("features"), "label"))
     train.unpersist()
     return CarForest(target, codes, moments, model, as_of)
@@ -172,3 +205,177 @@ def life_model_job(listings: DataFrame, model_path: str | None = None,
         out.write.mode("overwrite").parquet(predictions_path)
         out = listings.sparkSession.read.parquet(predictions_path)
     return out
+
+
+# --- validation on a held-out split -------------------------------------------
+
+def error_report(scored: DataFrame, actual: str, predicted: str,
+                 train_mean: float, train_median: float) -> DataFrame:
+    """One-row error summary of ``predicted`` against ``actual``.
+
+    ``mae``, ``rmse`` and ``r2``, the mean absolute error of always
+    predicting ``train_mean`` and the median absolute errors of the model and
+    of always predicting ``train_median``.  All are global aggregates that
+    combine partially on every task; medians use a mergeable quantile
+    sketch with rank error below one in a million.
+    """
+    y = F.col(actual).cast("double")
+    err = F.col(predicted) - y
+    summary = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.sum(err * err).alias("sse"),
+        F.avg(y).alias("mean_y"),
+        F.sum(y * y).alias("sum_y2"),
+        F.avg(F.abs(y - F.lit(train_mean))).alias("baseline_mae"),
+        F.percentile_approx(F.abs(err), 0.5, MEDIAN_ACCURACY).alias("median_ae"),
+        F.percentile_approx(F.abs(y - F.lit(train_median)), 0.5, MEDIAN_ACCURACY)
+        .alias("baseline_median_ae"))
+    sst = F.col("sum_y2") - F.col("n") * F.col("mean_y") * F.col("mean_y")
+    return summary.select(
+        F.col("n").alias("n_test"), "mae", "rmse",
+        F.when(sst > 0, F.lit(1.0) - F.col("sse") / sst).alias("r2"),
+        "baseline_mae", "median_ae", "baseline_median_ae")
+
+
+def holdout_evaluation(listings: DataFrame, target: str = PRICE,
+                       test_fraction: float = 0.2, **forest) -> DataFrame:
+    """Train on the training side of the key-based split and report the error
+    on the test side against the mean and median predictors.
+
+    Test rows are usable listings with a finite target; for the price model
+    only plausible prices (``PRICE_RANGE``) are judged.
+    """
+    side = features.holdout_side(F.col("listing_id"), test_fraction)
+    split = listings.withColumn("_side", side)
+    train_side = split.where(F.col("_side") == "train").drop("_side")
+    test_side = split.where(F.col("_side") == "test").drop("_side")
+    model = fit(train_side, target, codes=encoding.label_codes(train_side), **forest)
+    train_rows = training_rows(prepared(train_side, model.codes, target, strict=False,
+                                        as_of=model.as_of), target)
+    stats = train_rows.agg(
+        F.count(F.lit(1)).alias("n_train"),
+        F.avg(F.col(target).cast("double")).alias("mean"),
+        F.percentile_approx(F.col(target).cast("double"), 0.5, MEDIAN_ACCURACY)
+        .alias("median")).first()
+    scored = predict(model, test_side, strict=False)
+    judged = scored.where(F.col("prediction").isNotNull() & features.is_finite(F.col(target)))
+    if target == PRICE:
+        judged = judged.where(F.col(PRICE).between(*PRICE_RANGE))
+    report = error_report(judged, target, "prediction", stats["mean"], stats["median"])
+    return report.select(F.lit(stats["n_train"]).cast("long").alias("n_train"),
+                         F.col("n_test").cast("long").alias("n_test"),
+                         "mae", "rmse", "r2", "baseline_mae", "median_ae",
+                         "baseline_median_ae")
+
+
+# --- scoring later listings with a stored model -------------------------------
+
+def score_with_saved_model(listings: DataFrame, cutoff: dt.datetime, model_path: str,
+                           **forest) -> DataFrame:
+    """Train on listings stamped before ``cutoff``, store the model, reload it
+    and score the listings stamped at or after ``cutoff``.
+
+    Codes and moments come from the earlier listings only, so a later label
+    the model never saw fails the job.
+    """
+    spark = listings.sparkSession
+    earlier = listings.where(F.col("event_timestamp") < F.lit(cutoff))
+    later = listings.where(F.col("event_timestamp") >= F.lit(cutoff))
+    model = fit(earlier, PRICE, codes=encoding.label_codes(earlier), **forest)
+    save(model, model_path)
+    return score_prices(load(spark, model_path), later, strict=True)
+
+
+# --- the all-in-one draft unit -------------------------------------------------
+
+DRAFT_CATEGORIES = encoding.CATEGORY_COLUMNS
+DRAFT_INPUTS = ["brand_idx", "model_idx", "car_age", "engine_size", "fuel_type_idx",
+                "transmission_idx", "mileage", "mileage_per_year", "car_doors", "owner_count"]
+DRAFT_PRICE_OUTPUT = ["listing_id", "brand", "model", "year", "mileage", "predicted_price"]
+DRAFT_LIFE_OUTPUT = ["listing_id", "brand", "model", "year", "mileage", "predicted_car_age"]
+
+
+def _draft_derive_sql(as_of: int) -> str:
+    """Age and unrounded mileage per year, with float division semantics."""
+    age = f"CAST({as_of} - year AS DOUBLE)"
+    den = f"({age} + 1)"
+    return (f"SELECT *, {age} AS car_age, "
+            f"CASE WHEN mileage IS NULL OR year IS NULL THEN NULL "
+            f"WHEN {den} = 0 THEN CASE WHEN mileage > 0 THEN double('Infinity') "
+            f"WHEN mileage < 0 THEN double('-Infinity') END "
+            f"ELSE CAST(mileage AS DOUBLE) / {den} END AS mileage_per_year "
+            f"FROM __THIS__")
+
+
+def _draft_inputs_ok() -> str:
+    """SQL test that every raw and derived input is present and finite."""
+    parts = [f"{c} IS NOT NULL" for c in DRAFT_CATEGORIES]
+    for c in ["car_age", "engine_size", "mileage", "mileage_per_year", "car_doors",
+              "owner_count"]:
+        parts.append(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) "
+                     f"AND abs(CAST({c} AS DOUBLE)) != double('Infinity')")
+    return " AND ".join(parts)
+
+
+def _category_arity(df: DataFrame) -> int:
+    counts = encoding.frequency_codes(df).groupBy("column_name").count()
+    top = counts.agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def fit_draft_unit(listings: DataFrame, target: str = PRICE, num_trees: int = NUM_TREES,
+                   max_depth: int = MAX_DEPTH, seed: int = SEED,
+                   as_of: int = DEFAULT_AS_OF_YEAR) -> PipelineModel:
+    """Fit the all-in-one unit: derivation, frequency-ordered indexers (unseen
+    labels kept), an unscaled assembler, the forest and a final stage that
+    clears predictions of rows with a missing or infinite input.
+
+    Category codes stay nominal, so the bin budget grows with the largest
+    vocabulary.
+    """
+    ensure_checkpoint_root(listings.sparkSession)
+    derive = SQLTransformer(statement=_draft_derive_sql(as_of))
+    label = target
+    df = listings
+    if target == LIFE:
+        df = df.withColumn(LIFE, remaining_useful_life(F.lit(as_of) - F.col("year")))
+    train = (derive.transform(df)
+             .where(F.expr(_draft_inputs_ok()) & features.is_finite(F.col(label)))
+             .drop("car_age", "mileage_per_year"))
+    train = stable_order(train.withColumn(label, F.col(label).cast("double")), ["listing_id"])
+    bins = max(64, _category_arity(listings) + 2)
+    indexer = StringIndexer(inputCols=DRAFT_CATEGORIES,
+                            outputCols=[f"{c}_idx" for c in DRAFT_CATEGORIES],
+                            stringOrderType="frequencyDesc", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=DRAFT_INPUTS, outputCol="features",
+                                handleInvalid="keep")
+    forest = _forest(num_trees, max_depth, bins, seed, strategy="auto", label=label)
+    out_col = "predicted_price" if target == PRICE else "predicted_car_age"
+    finish = SQLTransformer(statement=(
+        f"SELECT *, CASE WHEN {_draft_inputs_ok()} THEN prediction END AS {out_col} "
+        f"FROM __THIS__"))
+    return Pipeline(stages=[derive, indexer, assembler, forest, finish]).fit(train)
+
+
+def score_draft_unit(unit: PipelineModel, listings: DataFrame, target: str = PRICE) -> DataFrame:
+    """Score listings with a fitted draft unit; labels stay as given."""
+    out = DRAFT_PRICE_OUTPUT if target == PRICE else DRAFT_LIFE_OUTPUT
+    return unit.transform(listings).select(*out)
+
+
+def draft_unit_job(listings: DataFrame, target: str, unit_path: str,
+                   predictions_path: str, **forest) -> DataFrame:
+    """Fit the draft unit, store it (replacing any earlier one), reload it,
+    score every listing and replace the predictions table."""
+    spark = listings.sparkSession
+    unit = fit_draft_unit(listings, target, **forest)
+    unit.write().overwrite().save(unit_path)
+    reloaded = PipelineModel.load(unit_path)
+    score_draft_unit(reloaded, listings, target).write.mode("overwrite").parquet(predictions_path)
+    return spark.read.parquet(predictions_path)
+
+
+def in_range(c: Column, bounds: tuple[int, int] = PRICE_RANGE) -> Column:
+    return c.between(*bounds)

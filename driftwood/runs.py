@@ -7,13 +7,20 @@ are thin: the work lives in :mod:`driftwood.plans` and friends.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwood.plans import car_features, feature_store, links, listings, readings
+from driftwood.plans import car_features, feature_store, links, listings, models, readings
 from driftwood.operators import encoding
 from driftwood.sources import files
+from driftwood.session import work_dir
 from driftwood.sources.tables import read_table
 
+# Listings stamped from this instant on are scored by a model trained on the
+# earlier ones: the start of the last weekly drop.
+DEFAULT_SCORING_CUTOFF = dt.datetime(2025, 2, 3)
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -244,3 +251,51 @@ def page_og_url(spark: SparkSession, root: str) -> DataFrame:
 def resolve_links(spark: SparkSession, root: str) -> DataFrame:
     """Every page link resolved to an absolute address and split into parts."""
     return links.resolve_links(_t(spark, root, "catalogue_pages"))
+
+
+# --- models -------------------------------------------------------------------
+
+def price_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store the price forest, then score every listing."""
+    base = work_dir(spark, "price_model")
+    return models.price_model_job(_t(spark, root, "car_listings"), f"{base}/model",
+                                  f"{base}/predictions")
+
+
+def life_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store the remaining-life forest, then score every listing."""
+    base = work_dir(spark, "life_model")
+    return models.life_model_job(_t(spark, root, "car_listings"), f"{base}/model",
+                                 f"{base}/predictions")
+
+
+def price_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out error of the price forest against the mean and median predictors."""
+    return models.holdout_evaluation(_t(spark, root, "car_listings"), models.PRICE)
+
+
+def life_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out error of the remaining-life forest."""
+    return models.holdout_evaluation(_t(spark, root, "car_listings"), models.LIFE)
+
+
+def draft_price_unit(spark: SparkSession, root: str) -> DataFrame:
+    """The all-in-one price unit fitted, stored, reloaded and applied."""
+    base = work_dir(spark, "draft_price_unit")
+    return models.draft_unit_job(_t(spark, root, "car_listings"), models.PRICE,
+                                 f"{base}/unit", f"{base}/predictions")
+
+
+def draft_life_unit(spark: SparkSession, root: str) -> DataFrame:
+    """The all-in-one remaining-life unit fitted, stored, reloaded and applied."""
+    base = work_dir(spark, "draft_life_unit")
+    return models.draft_unit_job(_t(spark, root, "car_listings"), models.LIFE,
+                                 f"{base}/unit", f"{base}/predictions")
+
+
+def score_with_saved_model(spark: SparkSession, root: str,
+                           cutoff: dt.datetime = DEFAULT_SCORING_CUTOFF) -> DataFrame:
+    """Later listings scored by a stored model trained on earlier ones."""
+    base = work_dir(spark, "scored_later")
+    return models.score_with_saved_model(_t(spark, root, "car_listings"), cutoff,
+                                         f"{base}/model")
