@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from driftwood.functions.cars import price_per_mile
 from driftwood.functions.text import split_csv_line, unquote_field
 from driftwood.operators.joins import broadcast_if_small
-from driftwood.sources import csv_lines
+from driftwood.session import ensure_checkpoint_root
+from driftwood.sources import csv_lines, sinks
 from driftwood.sources.files import csv_name
 
 # Declared listings schema: column and type, in table order.
@@ -126,3 +127,46 @@ def listing_rejects(lines: DataFrame) -> DataFrame:
     """One row per rejected car data line: ``file_name, line_no, reason, column``."""
     return (classified_listing_lines(lines).where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "reason", "column"))
+
+
+def conformed_rows(classified: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Clean classified lines projected to the listings schema."""
+    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    clean = classified.where(F.col("reason").isNull())
+    return clean.select(
+        F.col("file_name").alias("source_file"), "line_no",
+        *[c for c, _ in LISTING_SCHEMA],
+        price_per_mile(F.col("price"), F.col("mileage")).alias("price_per_mile"),
+        stamp.alias("event_timestamp"))
+
+
+def prepare_listings_job(lines: DataFrame, staged_root: str, listings_path: str,
+                         rejects_root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Normalise all raw car files, stage one CSV per file, replace the
+    listings table once with every file's rows and quarantine the rejects.
+
+    With no '.csv' file in ``lines`` nothing is written and the current
+    table (if any) is returned unchanged.  The classified lines are
+    checkpointed once and feed all three outputs.
+    """
+    spark = lines.sparkSession
+    csv_files = lines.where(csv_name(F.col("file_name")))
+    if csv_files.isEmpty():
+        if sinks.path_exists(spark, listings_path):
+            return spark.read.parquet(listings_path)
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in LISTING_TABLE_TYPES))
+    ensure_checkpoint_root(spark)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    classified = classified_listing_lines(lines).checkpoint()
+    rows = conformed_rows(classified, now)
+    sinks.write_staged_csv(rows, staged_root)
+    rows.write.mode("overwrite").parquet(listings_path)
+    rejects = (classified.where(F.col("reason").isNotNull())
+               .select("file_name", "line_no", "reason", "column"))
+    if not rejects.isEmpty():
+        sinks.write_quarantine(rejects, rejects_root)
+    return spark.read.parquet(listings_path)
+
+
+LISTING_TABLE_TYPES = [("source_file", "string"), ("line_no", "long"), *LISTING_SCHEMA,
+                       ("price_per_mile", "double"), ("event_timestamp", "timestamp")]

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from driftwood.functions.dates import date_parts, parse_strict_date
 from driftwood.functions.readings import pm25_category
 from driftwood.operators.joins import broadcast_if_small
-from driftwood.sources import csv_lines
-from driftwood.sources.files import STAGED_PREFIX, csv_name, pending_files
+from driftwood.session import ensure_checkpoint_root
+from driftwood.sources import csv_lines, sinks
+from driftwood.sources.files import (
+    STAGED_PREFIX, csv_name, list_staged, pending_against, pending_files)
 
 # Columns of a readings file, in the order staged output uses; files may hold
 # any subset in any order.
@@ -143,6 +145,72 @@ def load_readings(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     return rows_to_load(lines, warehouse).select(*CLEAN_COLUMNS)
 
 
+def reject_rows(classified: DataFrame) -> DataFrame:
+    """Quarantine rows from classified lines: one per rejected line, and one
+    (``line_no`` NULL) per file without a date column."""
+    lines = (classified.where(F.col("reason").isNotNull() & (F.col("reason") != NO_DATE_COLUMN))
+             .select("file_name", "line_no", "reason"))
+    files = (classified.where(F.col("reason") == NO_DATE_COLUMN).select("file_name").distinct()
+             .select("file_name", F.lit(None).cast("long").alias("line_no"),
+                     F.lit(NO_DATE_COLUMN).alias("reason")))
+    return lines.unionByName(files)
+
+
+def clean_readings_job(lines: DataFrame, staged_root: str, rejects_root: str,
+                       staged: DataFrame | None = None) -> DataFrame:
+    """Clean every pending raw file, stage it and quarantine what fails.
+
+    A file is pending when no staged output ``transformed_<name>`` exists,
+    either under ``staged_root`` or among the ``staged`` names
+    (``file_name`` column) the caller knows of.  Each pending file is parsed
+    once: the classified lines are checkpointed to the session's shared
+    checkpoint folder, then the clean rows are staged as one headed CSV per
+    input file and the rejects written, each replacing only this run's
+    files.  A rerun finds nothing pending and writes nothing.  Returns the
+    clean rows of this run.
+    """
+    spark = lines.sparkSession
+    ensure_checkpoint_root(spark)
+    done = list_staged(spark, staged_root)
+    if staged is not None:
+        done = done.unionByName(staged.select("file_name"))
+    names = csv_lines_only(lines).select("file_name").distinct()
+    files = pending_against(names, done)
+    classified = classified_lines(lines, files).checkpoint()
+    clean = _clean_from_classified(classified)
+    if not clean.isEmpty():
+        sinks.write_staged_csv(clean, staged_root)
+    rejects = reject_rows(classified)
+    if not rejects.isEmpty():
+        sinks.write_quarantine(rejects, rejects_root)
+    return clean.select(*CLEAN_COLUMNS)
+
+
+def load_readings_job(lines: DataFrame, warehouse_path: str) -> DataFrame:
+    """Append the staged rows of files the warehouse has not loaded; each
+    file loads once, so a second run appends nothing.  Returns the rows
+    appended by this run."""
+    rows = staged_rows(lines).withColumn("loaded_at", F.current_timestamp())
+    return sinks.append_new_files(rows, warehouse_path, "source_file")
+
+
+def partitioned_readings(readings: DataFrame) -> DataFrame:
+    """Warehouse readings with ``year`` and ``month`` partition columns."""
+    return readings.select("*", F.year("date").cast("long").alias("year"),
+                           F.month("date").cast("long").alias("month"))
+
+
+def write_partitioned_readings(readings: DataFrame, path: str) -> DataFrame:
+    """Rewrite the warehouse as a table partitioned by year and month and
+    report each written partition's row count (read from the written table)."""
+    sinks.write_partitioned(partitioned_readings(readings), path, ["year", "month"],
+                            order=["station_id", "reading_id"])
+    written = readings.sparkSession.read.parquet(path)
+    return (written.groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.col("year").cast("long"), F.col("month").cast("long"), "n_rows"))
+
+
 def pm25_band(readings: DataFrame, null_label: str = "Very High") -> DataFrame:
     """Band of every warehouse reading: ``reading_id, pm25_category``."""
     return readings.select("reading_id",
@@ -195,3 +263,9 @@ SELECT reading_id,
        CAST(day(date) AS BIGINT) AS day
 FROM station_readings
 """
+
+READINGS_PARTITIONS_SQL = """
+SELECT CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
+       count(*) AS n_rows
+FROM station_readings GROUP BY 1, 2
+"""

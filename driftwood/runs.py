@@ -59,9 +59,29 @@ def parse_reading_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Clean rows of the raw readings files not yet staged."""
-    return readings.clean_readings(_t(spark, root, "reading_lines"),
-                                   _t(spark, root, "file_listing"))
+    """Clean the raw readings files not yet staged: stage each one as a CSV,
+    quarantine its rejects, and return the clean rows."""
+    base = work_dir(spark, "clean_readings")
+    listing = _t(spark, root, "file_listing")
+    staged = listing.where(listing.folder == files.STAGED).select("file_name")
+    return readings.clean_readings_job(_t(spark, root, "reading_lines"), f"{base}/staged",
+                                       f"{base}/rejects", staged)
+
+
+def write_staged_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the clean rows of the pending readings files, one CSV per file,
+    and count each staged file's rows as read back from storage."""
+    from driftwood.sources import sinks
+    base = work_dir(spark, "staged_readings")
+    clean = readings.clean_readings_full(
+        _t(spark, root, "reading_lines"),
+        files.pending_files(readings.csv_lines_only(_t(spark, root, "reading_lines"))
+                            .select("file_name").distinct(), _t(spark, root, "file_listing")))
+    sinks.write_staged_csv(clean, f"{base}/staged")
+    back = sinks.read_staged_csv(spark, f"{base}/staged")
+    return (back.groupBy("staged_name").count()
+            .selectExpr("substring(staged_name, length('transformed_') + 1) AS source_file",
+                        "staged_name", "CAST(count AS BIGINT) AS n_rows"))
 
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +89,13 @@ def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     return readings.split_rejects(_t(spark, root, "reading_lines"))
 
 
+def readings_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse rewritten partitioned by year and month; rows per partition."""
+    base = work_dir(spark, "readings_by_month")
+    return readings.write_partitioned_readings(_t(spark, root, "station_readings"),
+                                               f"{base}/station_readings")
+
+
 def load_readings(spark: SparkSession, root: str) -> DataFrame:
     """Rows a load run appends to the warehouse: staged files not yet loaded."""
     return readings.load_readings(_t(spark, root, "reading_lines"),
@@ -134,8 +161,12 @@ def normalise_listing_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed listings rows of all raw car files."""
-    return listings.prepare_listings(_t(spark, root, "car_listing_lines"))
+    """Normalise all raw car files, stage them, replace the listings table and
+    quarantine rejects; returns the listings table as written."""
+    base = work_dir(spark, "prepare_listings")
+    return listings.prepare_listings_job(_t(spark, root, "car_listing_lines"),
+                                         f"{base}/staged", f"{base}/car_listings",
+                                         f"{base}/rejects")
 
 
 def listing_rejects(spark: SparkSession, root: str) -> DataFrame:

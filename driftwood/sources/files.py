@@ -7,6 +7,8 @@ staged name is in the target.  All tests are joins over small per-file tables.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,34 @@ def pending_files(raw: DataFrame, listing: DataFrame) -> DataFrame:
             .select("file_name"))
 
 
+def pending_against(raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """Raw file names (``file_name``) whose staged name is not among the
+    ``file_name`` values of ``staged``."""
+    done = staged.select(F.col("file_name").alias("staged_name")).distinct()
+    raw = raw.select("file_name").withColumn("staged_name", staged_name(F.col("file_name")))
+    return (raw.join(broadcast_if_small(done), "staged_name", "left_anti")
+            .select("file_name"))
+
+
+def list_staged(spark: SparkSession, staged_root: str) -> DataFrame:
+    """Staged file names present under ``staged_root`` (``file_name``).
+
+    Staged files are folders ``staged_name=<name>`` (with Spark's %XX
+    escaping of special characters undone); only the folder names are
+    listed, no file is read.  An absent root lists nothing.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(staged_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("staged_name="):
+                names.append((unquote(name[len("staged_name="):]),))
+    return spark.createDataFrame(names, "file_name string")
+
+
 def pending_raw_files(listing: DataFrame) -> DataFrame:
     """Raw CSV files in the landing folder that have not been cleaned yet."""
     return pending_files(list_csv_files(listing).select("file_name"), listing).distinct()
