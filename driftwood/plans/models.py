@@ -52,6 +52,9 @@ PRICE_OUTPUT = ["listing_id", "brand", "brand_name", "model", "model_name", "yea
                 "mileage", "mileage_per_year", "predicted_price"]
 LIFE_OUTPUT = ["listing_id", "brand", "brand_name", "model", "model_name", "year",
                "mileage", "predicted_car_age"]
+REFRESH_SCHEMA = ("source_file string, line_no long, brand long, brand_name string, model long, "
+                  "model_name string, year long, mileage long, mileage_per_year double, "
+                  "predicted_price double")
 
 
 @dataclass
@@ -143,12 +146,14 @@ def _decode_names(scored: DataFrame, codes: DataFrame) -> DataFrame:
     return encoding.decode(scored, codes, {"brand": "brand_name", "model": "model_name"})
 
 
-def score_prices(model: CarForest, listings: DataFrame, strict: bool = True) -> DataFrame:
-    """Price predictions with codes and names: the predictions table."""
+def score_prices(model: CarForest, listings: DataFrame, strict: bool = True,
+                 key: list[str] | None = None) -> DataFrame:
+    """Price predictions with codes and names: the predictions table, keyed
+    by ``key`` (default ``listing_id``)."""
     scored = predict(model, listings, strict)
     return (_decode_names(scored, model.codes)
             .withColumn("predicted_price", F.col("prediction"))
-            .select(*PRICE_OUTPUT))
+            .select(*(key or ["listing_id"]), *PRICE_OUTPUT[1:]))
 
 
 def score_life(model: CarForest, listings: DataFrame, strict: bool = True) -> DataFrame:

@@ -29,6 +29,8 @@ READING_COLUMNS = [
 
 CLEAN_COLUMNS = ["source_file", "line_no", "station_id", "date", "year", "month",
                  "day", "pm25_color_id", "pm25_category"]
+CLEAN_SCHEMA = ("source_file string, line_no long, station_id string, date date, year long, "
+                "month long, day long, pm25_color_id string, pm25_category string")
 
 # Reject reasons, in the order they are tested.
 NO_DATE_COLUMN = "no_date_column"
