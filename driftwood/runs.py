@@ -169,6 +169,15 @@ def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
                                          f"{base}/rejects")
 
 
+def read_csv_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Car files staged gzip-compressed, then re-read strictly with inferred types."""
+    from driftwood.sources import sinks
+    base = work_dir(spark, "strict_read")
+    rows = listings.prepare_listings(_t(spark, root, "car_listing_lines"))
+    sinks.write_staged_csv(rows, f"{base}/staged", compression="gzip")
+    return sinks.read_csv_strict(spark, f"{base}/staged")
+
+
 def listing_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Raw car lines that cannot be conformed, with a reason."""
     return listings.listing_rejects(_t(spark, root, "car_listing_lines"))

@@ -53,14 +53,18 @@ def write_by_file(df: DataFrame, root: str, file_col: str, fmt: str = "parquet",
 
 
 def write_staged_csv(clean: DataFrame, staged_root: str, source_col: str = "source_file",
-                     prefix: str = "transformed_") -> DataFrame:
+                     prefix: str = "transformed_", compression: str | None = None) -> DataFrame:
     """Stage clean rows as one headed CSV folder per input file, named
     ``<prefix><source file>``; returns ``source_file, staged_name, n_rows``.
 
     Only the staged files of this run's input files are replaced.
+    ``compression`` (for example ``gzip``) compresses the staged files.
     """
     staged = clean.withColumn(STAGED_NAME, F.concat(F.lit(prefix), F.col(source_col)))
-    write_by_file(staged, staged_root, STAGED_NAME, "csv", CSV_WRITE_OPTIONS)
+    options = dict(CSV_WRITE_OPTIONS)
+    if compression:
+        options["compression"] = compression
+    write_by_file(staged, staged_root, STAGED_NAME, "csv", options)
     return (staged.groupBy(source_col, STAGED_NAME)
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
@@ -73,6 +77,24 @@ def read_staged_csv(spark: SparkSession, staged_root: str, schema: str | None =
     return reader.csv(staged_root)
 
 
+def read_csv_strict(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Re-read staged CSV files with inferred column types, strictly.
+
+    Any malformed line fails the read instead of being dropped or padded,
+    and every file's header must name the same columns as the inferred
+    schema (a file with reordered or renamed columns fails rather than being
+    bound by position).  Gzip files (``.gz``) are read transparently.  Types
+    are inferred in one extra pass over all files; ``file_path`` names each
+    row's file.
+    """
+    return (spark.read.options(**CSV_READ_OPTIONS)
+            .option("inferSchema", "true")
+            .option("mode", "FAILFAST")
+            .option("enforceSchema", "false")
+            .csv(paths)
+            .withColumn("file_path", F.col("_metadata.file_path")))
+
+
 def write_quarantine(rejects: DataFrame, root: str, file_col: str = "file_name") -> None:
     """Write reject rows as Parquet, one folder per source file, replacing the
     folders of the files in this run."""
@@ -130,6 +152,23 @@ def append_new_files(rows: DataFrame, table_path: str, file_col: str = "source_f
 
 # --- byte-identical copies ------------------------------------------------------
 
+def local_path(uri: str) -> str | None:
+    """The local path of a ``file:`` URI or a plain path; None for other schemes."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return None if "://" in uri else uri
+
+
+def file_system(uri: str):
+    """``(pyarrow file system, path)`` for a path or URI on any supported store."""
+    local = local_path(uri)
+    if local is not None:
+        return pafs.LocalFileSystem(), local
+    return pafs.FileSystem.from_uri(uri)
+
+
 COPY_SCHEMA = "source string, target string, size_bytes long, status string"
 
 
@@ -145,10 +184,8 @@ def _copy_batches(batches):
         out = []
         for src, dst in zip(pdf["source"], pdf["target"]):
             try:
-                sfs, spath = pafs.FileSystem.from_uri(src) if "://" in src else (
-                    pafs.LocalFileSystem(), src)
-                dfs, dpath = pafs.FileSystem.from_uri(dst) if "://" in dst else (
-                    pafs.LocalFileSystem(), dst)
+                sfs, spath = file_system(src)
+                dfs, dpath = file_system(dst)
                 parent = dpath.rsplit("/", 1)[0]
                 dfs.create_dir(parent, recursive=True)
                 tmp = f"{parent}/.{dpath.rsplit('/', 1)[-1]}.{uuid.uuid4().hex}.tmp"
