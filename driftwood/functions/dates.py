@@ -11,7 +11,6 @@ MIN_DATE = "1677-09-22"
 MAX_DATE = "2262-04-11"
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_TIME_TEXT = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
 
 
 def parse_strict_date(text: Column) -> Column:
@@ -31,16 +30,17 @@ def date_parts(date: Column) -> list[Column]:
 
 
 def seconds_of_day(time_text: Column) -> Column:
-    """Seconds since midnight for ``H:mm``, ``HH:mm`` or ``HH:mm:ss``; NULL when
-    unreadable or out of range (hour 0-23, minute and second 0-59)."""
-    hour = F.regexp_extract(time_text, _TIME_TEXT, 1)
-    minute = F.regexp_extract(time_text, _TIME_TEXT, 2)
-    second = F.regexp_extract(time_text, _TIME_TEXT, 3)
-    h = hour.cast("int")
-    m = minute.cast("int")
-    s = F.when(second == "", F.lit(0)).otherwise(second.cast("int"))
-    ok = time_text.rlike(_TIME_TEXT) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    """Seconds since midnight for ``H:mm``, ``HH:mm``, ``H:mm:ss`` or
+    ``HH:mm:ss``; NULL when unreadable or out of range (hour 0-23, minute
+    and second 0-59).
+
+    One pattern parse and a length guard on the hour keep the expression
+    small: it is evaluated for every reading and may be inlined into several
+    predicates, and a small expression stays inside whole-stage codegen.
+    """
+    t = F.try_to_timestamp(time_text, F.lit("H:mm[:ss]"))
+    ok = t.isNotNull() & (F.length(F.substring_index(time_text, ":", 1)) <= 2)
+    return F.when(ok, F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
 
 
 def event_time(date: Column, time_text: Column) -> Column:

@@ -40,9 +40,10 @@ NUM_TREES = 100
 MAX_DEPTH = 10
 MAX_BINS = 128
 SEED = 42
-# Node statistics held per pass over the data: deep forests grow many nodes
-# per level, and a larger budget means fewer passes.
-MAX_MEMORY_MB = 512
+# Bounds of the per-task budget for node statistics in one pass over the
+# data: deep forests grow many nodes per level, and a larger budget means
+# fewer passes, but every concurrent task of an executor holds one.
+MEMORY_MB_BOUNDS = (16, 512)
 # Rows used to judge the price model: plausible asking prices only.
 PRICE_RANGE = (1000, 100000)
 # Rank accuracy of the distributed median (relative error 1e-6 of the count).
@@ -91,11 +92,39 @@ def _vector(moments: list[tuple[float, float]]):
     return array_to_vector(F.coalesce(scaled, zeros))
 
 
+def _size_mb(text: str | None, default_mb: int) -> int:
+    if not text:
+        return default_mb
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text[-1:] == "b":
+        text = text[:-1]
+    if text[-1:] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def memory_budget_mb(spark: SparkSession) -> int:
+    """Per-task node-statistics budget: a quarter of each task's share of
+    the executor heap (the driver's heap in local mode), within bounds."""
+    conf = spark.sparkContext.getConf()
+    master = spark.sparkContext.master or ""
+    if master.startswith("local"):
+        heap = _size_mb(conf.get("spark.driver.memory", None), 1024)
+        cores = spark.sparkContext.defaultParallelism
+    else:
+        heap = _size_mb(conf.get("spark.executor.memory", None), 1024)
+        cores = int(conf.get("spark.executor.cores", "1"))
+    lo, hi = MEMORY_MB_BOUNDS
+    return max(lo, min(hi, heap // max(1, cores) // 4))
+
+
 def _forest(num_trees: int, max_depth: int, max_bins: int, seed: int,
-            strategy: str = "all", label: str = "label") -> RandomForestRegressor:
+            strategy: str = "all", label: str = "label",
+            memory_mb: int = 256) -> RandomForestRegressor:
     return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
                                  seed=seed, featureSubsetStrategy=strategy,
-                                 maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True,
+                                 maxMemoryInMB=memory_mb, cacheNodeIds=True,
                                  checkpointInterval=10, featuresCol="features",
                                  labelCol=label)
 
@@ -125,7 +154,8 @@ def fit(listings: DataFrame, target: str = PRICE, num_trees: int = NUM_TREES,
         *key, *FEATURES, F.col(target).cast("double").alias("label"))
     train = stable_order(train, key).persist(StorageLevel.MEMORY_AND_DISK)
     moments = features.moments_list(features.feature_moments(train, "label"))
-    rf = _forest(num_trees, max_depth, max_bins, seed)
+    rf = _forest(num_trees, max_depth, max_bins, seed,
+                 memory_mb=memory_budget_mb(listings.sparkSession))
     model = rf.fit(train.select(_vector(moments).alias("features"), "label"))
     train.unpersist()
     return CarForest(target, codes, moments, model, as_of)
@@ -356,7 +386,8 @@ def fit_draft_unit(listings: DataFrame, target: str = PRICE, num_trees: int = NU
                             stringOrderType="frequencyDesc", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=DRAFT_INPUTS, outputCol="features",
                                 handleInvalid="keep")
-    forest = _forest(num_trees, max_depth, bins, seed, strategy="auto", label=label)
+    forest = _forest(num_trees, max_depth, bins, seed, strategy="auto", label=label,
+                     memory_mb=memory_budget_mb(listings.sparkSession))
     out_col = "predicted_price" if target == PRICE else "predicted_car_age"
     finish = SQLTransformer(statement=(
         f"SELECT *, CASE WHEN {_draft_inputs_ok()} THEN prediction END AS {out_col} "

@@ -37,11 +37,26 @@ def checked_headers(lines: DataFrame, files: DataFrame | None = None) -> DataFra
     return broadcast_if_small(headers)
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its cleaned cell texts (``values``) and field count.
+
+    The split runs once per line, on the line side of the header join: a
+    filter on anything derived from the header is evaluated above the join
+    and reads ``values`` as a column, so the optimizer cannot inline the
+    split into every predicate that depends on it.
+    """
+    fields = split_csv_line(F.col("line"))
+    return (lines.select("file_name", "line_no", "line", fields.alias("fields"))
+            .select("file_name", "line_no", "line",
+                    F.transform("fields", cell_value).alias("values"),
+                    F.size("fields").alias("n_fields")))
+
+
 def parsed_lines(lines: DataFrame, files: DataFrame | None = None,
                  headers: DataFrame | None = None) -> DataFrame:
-    """Attach each data line's file header and raw fields.
+    """Attach each data line's file header and parsed cells.
 
-    Returns ``file_name, line_no, line, header, fields, values, blank,
+    Returns ``file_name, line_no, line, header, values, n_fields, blank,
     too_long``; ``values`` holds the cleaned cell texts.
     ``files`` optionally restricts the parse to the file names it lists;
     ``headers`` reuses headers computed by :func:`checked_headers`.
@@ -49,14 +64,13 @@ def parsed_lines(lines: DataFrame, files: DataFrame | None = None,
     lines = lines.select("file_name", "line_no", "line")
     if headers is None:
         headers = checked_headers(lines, files)
-    fields = split_csv_line(F.col("line"))
-    return (lines.join(headers, "file_name")
+    elif files is not None:
+        headers = headers.join(files.select("file_name").distinct(), "file_name", "left_semi")
+    return (split_lines(lines).join(headers, "file_name")
             .where(F.col("line_no") > F.col("header_no"))
-            .withColumn("fields", fields)
-            .withColumn("values", F.transform("fields", cell_value))
+            .drop("header_no")
             .withColumn("blank", F.col("line") == "")
-            .withColumn("too_long", ~F.col("blank") & (F.size("fields") > F.size("header")))
-            .drop("header_no"))
+            .withColumn("too_long", ~F.col("blank") & (F.col("n_fields") > F.size("header"))))
 
 
 def kept_lines(parsed: DataFrame) -> DataFrame:

@@ -5,6 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its scan yields fewer partitions.
+
+    A table stored as a few large row groups scans in a few tasks, and all
+    per-row work up to the first shuffle would run in them.  Large tables
+    scan in many splits already and are returned as they are, so this adds
+    a shuffle only where it buys parallelism.  Filters and column pruning
+    still reach the scan below it.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread_out: bool = True) -> DataFrame:
     """Scan table ``name`` below ``root``; filters and projections push down."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
