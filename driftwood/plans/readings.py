@@ -188,12 +188,69 @@ def clean_readings_job(lines: DataFrame, staged_root: str, rejects_root: str,
     return clean.select(*CLEAN_COLUMNS)
 
 
+WAREHOUSE_TYPES = [("lat", "double"), ("long", "double"), ("pm25_color_id", "long"),
+                   ("pm25_aqi", "long"), ("pm25_value", "double")]
+
+
+def warehouse_rows(staged: DataFrame) -> DataFrame:
+    """Staged rows conformed to the warehouse schema.
+
+    ``reading_id`` is a 64-bit hash of (staged file, line number), so a row
+    keeps its id however often a run is retried; numeric cells take their
+    declared types (whole-valued decimals such as '4.0' count as integers,
+    unreadable text becomes NULL) and ``loaded_at`` stamps the run.
+    """
+    from driftwood.plans.listings import whole_long
+    typed = {c: (whole_long(F.col(c)) if t == "long" else F.col(c).try_cast(t)).alias(c)
+             for c, t in WAREHOUSE_TYPES}
+    return staged.select(
+        F.xxhash64("source_file", "line_no").alias("reading_id"), "source_file", "station_id",
+        "name_th", "name_en", "area_th", "area_en", "station_type", typed["lat"],
+        typed["long"], "date", "time", typed["pm25_color_id"], typed["pm25_aqi"],
+        typed["pm25_value"], F.current_timestamp().alias("loaded_at"))
+
+
 def load_readings_job(lines: DataFrame, warehouse_path: str) -> DataFrame:
-    """Append the staged rows of files the warehouse has not loaded; each
-    file loads once, so a second run appends nothing.  Returns the rows
-    appended by this run."""
-    rows = staged_rows(lines).withColumn("loaded_at", F.current_timestamp())
-    return sinks.append_new_files(rows, warehouse_path, "source_file")
+    """Append the staged rows of files the warehouse has not loaded, in the
+    warehouse schema; each file loads once, so a second run appends nothing.
+    Returns the rows appended by this run."""
+    return sinks.append_new_files(warehouse_rows(staged_rows(lines)), warehouse_path,
+                                  "source_file")
+
+
+def publish_staged(spark, staged_root: str, target_root: str) -> DataFrame:
+    """Copy every staged file to ``<target_root>/data/<staged name>/``,
+    replacing objects of the same name; returns the copy manifest.
+
+    Only the file listing passes through the driver; the bytes are copied by
+    the executors.
+    """
+    from driftwood.sources.files import list_staged_files
+    files = list_staged_files(spark, staged_root)
+    pairs = files.select(F.col("path").alias("source"),
+                         F.concat(F.lit(f"{target_root.rstrip('/')}/data/"), F.col("file_name"),
+                                  F.lit("/"), F.col("part")).alias("target"))
+    return sinks.copy_files(pairs)
+
+
+def load_and_refresh_job(lines: DataFrame, warehouse_path: str, store_root: str, end,
+                         staged_root: str | None = None,
+                         publish_root: str | None = None) -> DataFrame:
+    """The load run: publish the staged files (when both folders are given),
+    append the files not loaded yet to the warehouse, register the
+    ``pm25_features`` view over it and bring the station snapshot forward to
+    ``end``.  Returns the new snapshot."""
+    from driftwood.plans import feature_store
+    spark = lines.sparkSession
+    if staged_root and publish_root:
+        failed = publish_staged(spark, staged_root, publish_root).where(
+            F.col("status") != "copied")
+        if not failed.isEmpty():
+            raise RuntimeError(f"publishing failed for {failed.count()} files")
+    load_readings_job(lines, warehouse_path)
+    warehouse = spark.read.parquet(warehouse_path)
+    feature_store.register_feature_view(spark, warehouse)
+    return feature_store.materialize_job(warehouse, store_root, end)
 
 
 def partitioned_readings(readings: DataFrame) -> DataFrame:

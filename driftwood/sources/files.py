@@ -95,6 +95,17 @@ def list_staged(spark: SparkSession, staged_root: str) -> DataFrame:
     return spark.createDataFrame(names, "file_name string")
 
 
+def list_staged_files(spark: SparkSession, staged_root: str) -> DataFrame:
+    """Every data file of the staged folders: ``file_name`` (the staged
+    name), ``part`` (the file's own name) and ``path``.
+
+    The listing is Spark's parallel file index; file bodies are not read.
+    """
+    files = spark.read.format("binaryFile").load(staged_root)
+    return files.select(F.col("staged_name").alias("file_name"),
+                        F.substring_index("path", "/", -1).alias("part"), "path")
+
+
 def pending_raw_files(listing: DataFrame) -> DataFrame:
     """Raw CSV files in the landing folder that have not been cleaned yet."""
     return pending_files(list_csv_files(listing).select("file_name"), listing).distinct()

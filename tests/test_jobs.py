@@ -126,3 +126,54 @@ def test_copy_files_byte_identical(spark, scratch):
             assert fh.read() == b
         assert manifest[f"{scratch}/dst/{n}"].size_bytes == len(b)
     assert sorted(os.listdir(f"{scratch}/dst")) == sorted(payloads)
+
+
+def test_harvest_job_downloads_new_files_once(spark, scratch):
+    from driftwood.plans import links
+    remote = f"{scratch}/remote"
+    os.makedirs(remote)
+    for name, body in {"pm_data_hourly-a.csv": b"date\n2024-01-01\n", "b.csv": b"x\n"}.items():
+        with open(f"{remote}/{name}", "wb") as fh:
+            fh.write(body)
+    # Made-up catalogue page for the test, linking to local files.
+    html = (f"<a href='file://{remote}/pm_data_hourly-a.csv'>a</a>"
+            f"<a href=\"file://{remote}/b.csv\">b</a><a href='file://{remote}/gone.csv'>g</a>")
+    pages = spark.createDataFrame([(1, "https://example.org/p", dt.datetime(2024, 1, 1), 200, html)],
+                                  "page_id long, url string, fetched_at timestamp, "
+                                  "http_status long, html string")
+    listing = spark.createDataFrame([("landing", "b.csv")], "folder string, file_name string")
+    landing = f"{scratch}/landing"
+    manifest = {r.file_name: r for r in links.harvest_job(pages, listing, landing).collect()}
+    assert set(manifest) == {"a.csv", "gone.csv"}
+    assert manifest["a.csv"].size_bytes == 16 and manifest["gone.csv"].path is None
+    assert sorted(os.listdir(landing)) == ["a.csv"]
+
+
+def test_publish_staged_copies_every_part(spark, scratch):
+    lines = lines_df(spark, READINGS)
+    staged = f"{scratch}/staged"
+    readings.clean_readings_job(lines, staged, f"{scratch}/rejects")
+    manifest = readings.publish_staged(spark, staged, f"{scratch}/store").collect()
+    assert manifest and all(r.status == "copied" for r in manifest)
+    for r in manifest:
+        src = r.source[len("file:"):] if r.source.startswith("file:") else r.source
+        with open(src, "rb") as a, open(r.target, "rb") as b:
+            assert a.read() == b.read()
+    assert sorted(os.listdir(f"{scratch}/store/data")) == ["transformed_r1.csv",
+                                                            "transformed_r2.csv"]
+
+
+def test_load_and_refresh_job(spark, scratch):
+    files = {"r.csv": ["station_id,date,time,pm25_color_id,pm25_aqi,pm25_value",
+                       "s1,2024-01-01,07:00,2,50,12.5", "s1,2024-01-02,07:00,4.0,90,40",
+                       "s2,2024-01-01,7:00,,,", "s2,2024-01-01,25:00,1,1,1"]}
+    lines = lines_df(spark, files)
+    snap = readings.load_and_refresh_job(lines, f"{scratch}/wh", f"{scratch}/store",
+                                         dt.datetime(2024, 6, 1))
+    got = {r.station_id: r for r in snap.collect()}
+    assert got["s1"].pm25_color_id == 4 and got["s1"].pm25_aqi == 90
+    assert got["s2"].pm25_color_id is None
+    assert spark.table("pm25_features").count() == 3
+    again = readings.load_and_refresh_job(lines, f"{scratch}/wh", f"{scratch}/store",
+                                          dt.datetime(2024, 6, 1))
+    assert again.count() == 2 and spark.read.parquet(f"{scratch}/wh").count() == 4
