@@ -1,4 +1,4 @@
-"""Joins against tables whose size is checked before they are broadcast."""
+"""Joins against tables whose size is measured before they are broadcast."""
 
 from __future__ import annotations
 
@@ -6,19 +6,30 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a side that may be broadcast: a per-file or per-label
-# table stays far below it; beyond it the join falls back to a shuffle join,
-# where adaptive execution splits skewed keys.
+# Bounds on a side that may be broadcast: a per-file, per-station or
+# per-label table stays far below them.  Beyond either bound the join stays a
+# shuffle join, where adaptive execution splits skewed keys.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast if it holds at most ``max_rows`` rows.
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and approximate bytes (JSON text length) of ``df``, in one pass."""
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.length(F.to_json(F.struct(*df.columns)))).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
 
-    The side is persisted first so that the count and the join share one
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast if it holds at most ``max_rows``
+    rows and about ``max_bytes`` bytes; otherwise return it unmarked.
+
+    The side is persisted first, so the measuring pass and the join share one
     computation; lost blocks are recomputed from lineage.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
+    rows, size = measured_size(df)
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df

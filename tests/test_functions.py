@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 
 from pyspark.sql import functions as F
@@ -62,3 +64,20 @@ def test_car_arithmetic_examples(spark):
     assert [r.rul for r in out] == [0, 0, 13, 21, 21, 21, 15, None, 0, 0]
     assert out[0].ppm == 100 / 23 and out[2].ppm == 0.0
     assert out[8].ppm is None and out[9].ppm == -math.inf
+
+
+def test_broadcast_if_small_checks_rows_and_bytes(spark):
+    from driftwood.operators.joins import broadcast_if_small, measured_size
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k long, v string")
+    rows, size = measured_size(df)
+    assert rows == 50 and size > 50 * 100
+
+    def hinted(d):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            d.explain(True)
+        return "strategy=broadcast" in out.getvalue()
+
+    assert hinted(broadcast_if_small(df))
+    assert not hinted(broadcast_if_small(df, max_rows=10))
+    assert not hinted(broadcast_if_small(df, max_bytes=1000))
