@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwood.plans import car_features, feature_store, links, listings, models, readings
+from driftwood.plans import (
+    car_features, feature_store, links, listings, models, quality, readings)
 from driftwood.operators import encoding
 from driftwood.sources import files
 from driftwood.session import work_dir
@@ -339,3 +340,20 @@ def score_with_saved_model(spark: SparkSession, root: str,
     base = work_dir(spark, "scored_later")
     return models.score_with_saved_model(_t(spark, root, "car_listings"), cutoff,
                                          f"{base}/model")
+
+
+# --- reading quality ----------------------------------------------------------
+
+def station_daily_means(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean and maximum PM2.5 per station over de-duplicated readings."""
+    return quality.station_daily_means(_t(spark, root, "station_readings"))
+
+
+def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Readings stored more than once, with the copy that is kept."""
+    return quality.duplicate_loads(_t(spark, root, "station_readings"))
+
+
+def file_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw readings file: lines, clean rows and rejects by reason."""
+    return quality.file_quality_report(_t(spark, root, "reading_lines"))

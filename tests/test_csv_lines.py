@@ -91,3 +91,15 @@ def test_clean_readings_rows(spark):
     assert rows[("a.csv", 10)].pm25_category == "Very High"
     assert rows[("a.csv", 10)].pm25_color_id == "4.0"
     assert (rows[("a.csv", 2)].year, rows[("a.csv", 2)].month, rows[("a.csv", 2)].day) == (2024, 1, 5)
+
+
+def test_file_quality_report_counts(spark):
+    from driftwood.plans import quality
+    files = dict(FILES)
+    files["nodate.csv"] = ["station_id,pm25_color_id", "s1,2", "", "s2,3"]
+    got = {r.file_name: r for r in quality.file_quality_report(lines_df(spark, files)).collect()}
+    assert set(got) == {"a.csv", "b.csv", "nodate.csv"}
+    a = got["a.csv"]
+    assert (a.n_lines, a.n_blank, a.n_clean, a.n_too_many_fields, a.n_bad_date) == (9, 1, 6, 1, 1)
+    n = got["nodate.csv"]
+    assert (n.n_lines, n.n_blank, n.n_clean, n.n_no_date_column) == (3, 1, 0, 2)
