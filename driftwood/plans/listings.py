@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.cars import price_per_mile
 from driftwood.functions.text import split_csv_line, unquote_field
 from driftwood.operators.joins import broadcast_if_small
-from driftwood.session import ensure_checkpoint_root
+from driftwood.session import ensure_checkpoint_root, materialize
 from driftwood.sources import csv_lines, sinks
 from driftwood.sources.files import csv_name
 
@@ -146,8 +146,8 @@ def prepare_listings_job(lines: DataFrame, staged_root: str, listings_path: str,
     listings table once with every file's rows and quarantine the rejects.
 
     With no '.csv' file in ``lines`` nothing is written and the current
-    table (if any) is returned unchanged.  The classified lines are
-    checkpointed once and feed all three outputs.
+    table (if any) is returned unchanged.  The classified lines are written
+    once to the shared checkpoint folder and feed all three outputs.
     """
     spark = lines.sparkSession
     csv_files = lines.where(csv_name(F.col("file_name")))
@@ -157,14 +157,13 @@ def prepare_listings_job(lines: DataFrame, staged_root: str, listings_path: str,
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in LISTING_TABLE_TYPES))
     ensure_checkpoint_root(spark)
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    classified = classified_listing_lines(lines).checkpoint()
+    classified = materialize(classified_listing_lines(lines), "classified_listings")
     rows = conformed_rows(classified, now)
     sinks.write_staged_csv(rows, staged_root)
     rows.write.mode("overwrite").parquet(listings_path)
     rejects = (classified.where(F.col("reason").isNotNull())
                .select("file_name", "line_no", "reason", "column"))
-    if not rejects.isEmpty():
-        sinks.write_quarantine(rejects, rejects_root)
+    sinks.write_quarantine(rejects, rejects_root)
     return spark.read.parquet(listings_path)
 
 

@@ -38,7 +38,7 @@ LIFE = "remaining_useful_life"
 # Forest settings: 100 trees, fixed seed, every feature tried at each split.
 NUM_TREES = 100
 MAX_DEPTH = 10
-MAX_BINS = 128
+MAX_BINS = 64
 SEED = 42
 # Bounds of the per-task budget for node statistics in one pass over the
 # data: deep forests grow many nodes per level, and a larger budget means

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.dates import date_parts, parse_strict_date
 from driftwood.functions.readings import pm25_category
 from driftwood.operators.joins import broadcast_if_small
-from driftwood.session import ensure_checkpoint_root
+from driftwood.session import ensure_checkpoint_root, materialize
 from driftwood.sources import csv_lines, sinks
 from driftwood.sources.files import (
     STAGED_PREFIX, csv_name, list_staged, pending_against, pending_files)
@@ -178,13 +178,10 @@ def clean_readings_job(lines: DataFrame, staged_root: str, rejects_root: str,
         done = done.unionByName(staged.select("file_name"))
     names = csv_lines_only(lines).select("file_name").distinct()
     files = pending_against(names, done)
-    classified = classified_lines(lines, files).checkpoint()
+    classified = materialize(classified_lines(lines, files), "classified_readings")
     clean = _clean_from_classified(classified)
-    if not clean.isEmpty():
-        sinks.write_staged_csv(clean, staged_root)
-    rejects = reject_rows(classified)
-    if not rejects.isEmpty():
-        sinks.write_quarantine(rejects, rejects_root)
+    sinks.write_staged_csv(clean, staged_root)
+    sinks.write_quarantine(reject_rows(classified), rejects_root)
     return clean.select(*CLEAN_COLUMNS)
 
 

@@ -75,3 +75,17 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return f"{ensure_checkpoint_root(spark)}/driftwood/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet in a fresh folder under the shared
+    checkpoint root and return the table read back.
+
+    This cuts the lineage like a checkpoint, but computes the input only
+    once and stores it columnar, so later passes (several outputs, size
+    probes, range sampling) read the written files instead of re-running
+    the plan, and a lost executor costs no recomputation.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.plans import listings, models, readings
-from driftwood.session import ensure_checkpoint_root
+from driftwood.session import ensure_checkpoint_root, materialize
 from driftwood.sources import sinks
 from driftwood.streaming import drops
 
@@ -35,14 +35,11 @@ def readings_batch(root: str):
         names = lines.select("file_name").distinct().persist()
         if names.isEmpty():
             return
-        classified = readings.classified_lines(lines).checkpoint()
+        classified = materialize(readings.classified_lines(lines), "stream_readings")
         clean = readings._clean_from_classified(classified)
-        if not clean.isEmpty():
-            sinks.write_staged_csv(clean, paths["staged"])
-            sinks.write_by_file(clean, paths["rows"], "source_file")
-        rejects = readings.reject_rows(classified)
-        if not rejects.isEmpty():
-            sinks.write_quarantine(rejects, paths["rejects"])
+        sinks.write_staged_csv(clean, paths["staged"])
+        sinks.write_by_file(clean, paths["rows"], "source_file")
+        sinks.write_quarantine(readings.reject_rows(classified), paths["rejects"])
         drops.record(names, paths["ledger"], batch_id)
         names.unpersist()
 
@@ -70,15 +67,13 @@ def listings_batch(root: str, now: dt.datetime | None):
         names = lines.select("file_name").distinct().persist()
         if names.isEmpty():
             return
-        classified = listings.classified_listing_lines(lines).checkpoint()
+        classified = materialize(listings.classified_listing_lines(lines), "stream_listings")
         rows = listings.conformed_rows(classified, now)
-        if not rows.isEmpty():
-            sinks.write_staged_csv(rows, paths["staged"])
-            sinks.write_by_file(rows, paths["rows"], "source_file")
+        sinks.write_staged_csv(rows, paths["staged"])
+        sinks.write_by_file(rows, paths["rows"], "source_file")
         rejects = (classified.where(F.col("reason").isNotNull())
                    .select("file_name", "line_no", "reason", "column"))
-        if not rejects.isEmpty():
-            sinks.write_quarantine(rejects, paths["rejects"])
+        sinks.write_quarantine(rejects, paths["rejects"])
         drops.record(names, paths["ledger"], batch_id)
         names.unpersist()
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from driftwood.operators.joins import broadcast_if_small
 from driftwood.operators.latest import latest_per_key
 from driftwood.plans import feature_store, links
-from driftwood.session import ensure_checkpoint_root
+from driftwood.session import ensure_checkpoint_root, materialize
 from driftwood.sources.sinks import path_exists
 from driftwood.streaming.drops import run_available
 
@@ -35,8 +35,16 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None if last is None else f"{root}/versions/batch={last}"
 
 
-def commit_version(spark: SparkSession, root: str, merged: DataFrame, batch_id: int) -> None:
-    merged.write.mode("overwrite").parquet(f"{root}/versions/batch={batch_id}")
+def write_version(root: str, merged: DataFrame, batch_id: int) -> DataFrame:
+    """Write a batch's snapshot (replacing an earlier attempt of the same
+    batch) and return it read back."""
+    path = f"{root}/versions/batch={batch_id}"
+    merged.write.mode("overwrite").parquet(path)
+    return merged.sparkSession.read.parquet(path)
+
+
+def commit_version(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Make a written version current: the commit row is the last write."""
     (spark.createDataFrame([(batch_id,)], "batch_id long")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{root}/commits"))
@@ -53,10 +61,10 @@ def merging_handler(root: str, candidates: Callable[[DataFrame], DataFrame],
         version = current_version(spark, root)
         state = spark.read.parquet(version) if version else initial(spark)
         merged = latest_per_key(state.unionByName(candidates(batch)), keys, order, payload)
-        merged = merged.select(*keys, *payload).checkpoint()
-        commit_version(spark, root, merged, batch_id)
+        written = write_version(root, merged.select(*keys, *payload), batch_id)
+        commit_version(spark, root, batch_id)
         if after is not None:
-            after(merged, state, batch_id)
+            after(written, state, batch_id)
 
     return handle
 
@@ -142,8 +150,8 @@ def catalogue_link_stream(spark: SparkSession, pages_dir: str, landed: DataFrame
     def emit(merged: DataFrame, _state: DataFrame, batch_id: int) -> None:
         seen = (spark.read.parquet(emitted).select("file_name") if path_exists(spark, emitted)
                 else spark.createDataFrame([], "file_name string"))
-        new = merged.join(broadcast_if_small(seen), "file_name", "left_anti").select(*LINK_COLUMNS)
-        new = new.checkpoint()
+        new = materialize(merged.join(broadcast_if_small(seen), "file_name", "left_anti")
+                          .select(*LINK_COLUMNS), "new_links")
         if new.isEmpty():
             return
         if download is not None:
