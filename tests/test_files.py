@@ -40,3 +40,13 @@ def test_staged_names_keep_spaces(spark):
     df = _listing(spark, [("landing", " a.csv")])
     r = files.staged_names(df).first()
     assert (r.staged_name, r.object_name) == ("transformed_ a.csv", "data/transformed_ a.csv")
+
+
+def test_list_folder_reads_metadata_without_recursion(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/landing/sub")
+    for name in ["a.csv", "b.CSV", "notes.txt", "sub/c.csv"]:
+        with open(f"{scratch}/landing/{name}", "w") as fh:
+            fh.write("x\n")
+    got = files.list_folder(spark, f"{scratch}/landing").collect()
+    assert [(r.file_name, r.size_bytes) for r in got] == [("a.csv", 2)]
