@@ -135,11 +135,16 @@ def rows_to_load(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Staged rows of files the warehouse table has not loaded yet.
 
     A staged file counts as loaded when any warehouse row carries its
-    ``source_file``; the loaded-file set has one row per file and is
-    broadcast behind a size check.
+    ``source_file``.  The test runs on file names first (the loaded-file set
+    has one row per file and is broadcast behind a size check), so files
+    already loaded are never parsed.
     """
     loaded = broadcast_if_small(warehouse.select("source_file").distinct())
-    return staged_rows(lines).join(loaded, "source_file", "left_anti")
+    names = (csv_lines_only(lines).select("file_name").distinct()
+             .withColumn("source_file", F.concat(F.lit(STAGED_PREFIX), "file_name")))
+    new = names.join(loaded, "source_file", "left_anti").select("file_name")
+    clean = clean_readings_full(lines, new)
+    return clean.withColumn("source_file", F.concat(F.lit(STAGED_PREFIX), "source_file"))
 
 
 def load_readings(lines: DataFrame, warehouse: DataFrame) -> DataFrame:

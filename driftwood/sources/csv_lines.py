@@ -58,14 +58,16 @@ def parsed_lines(lines: DataFrame, files: DataFrame | None = None,
 
     Returns ``file_name, line_no, line, header, values, n_fields, blank,
     too_long``; ``values`` holds the cleaned cell texts.
-    ``files`` optionally restricts the parse to the file names it lists;
-    ``headers`` reuses headers computed by :func:`checked_headers`.
+    ``files`` optionally restricts the parse to the file names it lists: the
+    lines of other files are dropped by a semi join before anything is
+    split.  ``headers`` reuses headers computed by :func:`checked_headers`.
     """
     lines = lines.select("file_name", "line_no", "line")
+    if files is not None:
+        wanted = broadcast_if_small(files.select("file_name").distinct())
+        lines = lines.join(wanted, "file_name", "left_semi")
     if headers is None:
-        headers = checked_headers(lines, files)
-    elif files is not None:
-        headers = headers.join(files.select("file_name").distinct(), "file_name", "left_semi")
+        headers = checked_headers(lines)
     return (split_lines(lines).join(headers, "file_name")
             .where(F.col("line_no") > F.col("header_no"))
             .drop("header_no")
