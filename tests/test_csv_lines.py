@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 
+import pytest
+
 from driftwood.plans import readings
 from driftwood.functions.text import MISSING_TOKENS
 from tests.helpers import lines_df
@@ -103,3 +105,22 @@ def test_file_quality_report_counts(spark):
     assert (a.n_lines, a.n_blank, a.n_clean, a.n_too_many_fields, a.n_bad_date) == (9, 1, 6, 1, 1)
     n = got["nodate.csv"]
     assert (n.n_lines, n.n_blank, n.n_clean, n.n_no_date_column) == (3, 1, 0, 2)
+
+
+@pytest.mark.parametrize("table", ["reading_lines", "car_listing_lines"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_read_csv_lenient_whole_tables(spark, data_root, folder, table):
+    import os
+
+    import pandas as pd
+    path = os.path.join(data_root, folder, f"{table}.parquet")
+    pdf = pd.read_parquet(path).sort_values(["file_name", "line_no"])
+    want = []
+    for name, grp in pdf.groupby("file_name"):
+        nos = list(grp.line_no)
+        # The brute-force reader numbers lines from 1; map back to the
+        # file's own line numbers.
+        for row in brute_force({name: list(grp.line)}):
+            want.append((row[0], nos[row[1] - 1], row[2], row[3]))
+    got = readings.read_csv_lenient(spark.read.parquet(path)).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
