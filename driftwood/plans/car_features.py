@@ -170,3 +170,54 @@ SELECT feature, mean, std FROM (
 """
 
 __all__ = ["FEATURES"]
+
+_FEATURE_TABLE_CTE = _CODES_CTE + """
+, f AS (
+  SELECT l.listing_id, l.price,
+         CAST(b.code AS DOUBLE) AS brand, CAST(m.code AS DOUBLE) AS model,
+         CAST(2025 - l.year AS DOUBLE) AS car_age, l.engine_size,
+         CAST(fu.code AS DOUBLE) AS fuel_type, CAST(t.code AS DOUBLE) AS transmission,
+         CAST(l.mileage AS DOUBLE) AS mileage,
+         round_even(100 * (""" + _RATIO.format(n="l.mileage", d="(2025 - l.year + 1)") + """), 0) / 100
+           AS mileage_per_year,
+         CAST(l.car_doors AS DOUBLE) AS car_doors, CAST(l.owner_count AS DOUBLE) AS owner_count
+  FROM car_listings l
+  LEFT JOIN codes b ON b.column_name = 'brand' AND b.label = l.brand
+  LEFT JOIN codes m ON m.column_name = 'model' AND m.label = l.model
+  LEFT JOIN codes fu ON fu.column_name = 'fuel_type' AND fu.label = l.fuel_type
+  LEFT JOIN codes t ON t.column_name = 'transmission' AND t.label = l.transmission),
+g AS (
+  SELECT *, coalesce(isfinite(brand) AND isfinite(model) AND isfinite(car_age)
+                     AND isfinite(engine_size) AND isfinite(fuel_type) AND isfinite(transmission)
+                     AND isfinite(mileage) AND isfinite(mileage_per_year)
+                     AND isfinite(car_doors) AND isfinite(owner_count), false) AS usable
+  FROM f)
+"""
+
+ASSEMBLE_FEATURES_SQL = _FEATURE_TABLE_CTE + """
+SELECT listing_id,
+       CASE WHEN usable THEN [brand, model, car_age, engine_size, fuel_type, transmission,
+                              mileage, mileage_per_year, car_doors, owner_count] END AS features,
+       price
+FROM g
+"""
+
+_SCALED = ", ".join(
+    "({c} - m_{c}) / CASE WHEN coalesce(s_{c}, 0) = 0 THEN 1 ELSE s_{c} END".format(c=c)
+    for c in FEATURES)
+_MOMENT_COLS = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in FEATURES)
+
+SCALE_FEATURES_SQL = _FEATURE_TABLE_CTE + """
+, mo AS (SELECT """ + _MOMENT_COLS + """ FROM g WHERE usable AND price IS NOT NULL)
+SELECT listing_id, CASE WHEN usable THEN [""" + _SCALED + """] END AS scaled
+FROM g, mo
+"""
+
+HOLDOUT_SPLIT_SQL = """
+SELECT listing_id,
+       CASE WHEN k * 0.6180339887498949 - floor(k * 0.6180339887498949) < 0.2
+            THEN 'test' ELSE 'train' END AS split
+FROM (SELECT listing_id,
+             CAST(((listing_id % 4294967296) + 4294967296) % 4294967296 AS DOUBLE) AS k
+      FROM car_listings)
+"""

@@ -133,7 +133,7 @@ def materialize_job(readings: DataFrame, store_root: str, end: dt.datetime,
     return spark.read.parquet(version)
 
 
-LATEST_READING_SQL = """
+_FEATURE_ROWS_CTE = """
 WITH r AS (
   SELECT reading_id, station_id,
          CAST(date AS TIMESTAMP)
@@ -149,9 +149,37 @@ WITH r AS (
     AND CAST(split_part(time, ':', 2) AS BIGINT) <= 59
     AND coalesce(CAST(nullif(split_part(time, ':', 3), '') AS BIGINT), 0) <= 59
 )
+"""
+
+LATEST_READING_SQL = _FEATURE_ROWS_CTE + """
 SELECT station_id, reading_id, event_timestamp, pm25_color_id, pm25_aqi, pm25_value
 FROM (SELECT *, row_number() OVER (PARTITION BY station_id
                                    ORDER BY event_timestamp DESC, reading_id DESC) AS rn
       FROM r)
 WHERE rn = 1
 """
+
+FEATURE_VIEW_SQL = _FEATURE_ROWS_CTE + """
+SELECT reading_id, station_id, event_timestamp, pm25_color_id, pm25_aqi, pm25_value FROM r
+"""
+
+MATERIALIZE_SQL = _FEATURE_ROWS_CTE + """
+, last AS (SELECT max(end_ts) AS e FROM feature_runs
+           WHERE feature_view = 'pm25_features' AND status = 'success'),
+cand AS (
+  SELECT station_id, event_timestamp, pm25_color_id, pm25_aqi, pm25_value,
+         1 AS src, reading_id
+  FROM r, last
+  WHERE (last.e IS NULL OR r.event_timestamp > CAST(last.e AS TIMESTAMP))
+    AND r.event_timestamp <= CAST(now() AS TIMESTAMP)
+  UNION ALL
+  SELECT station_id, CAST(event_timestamp AS TIMESTAMP), pm25_color_id, pm25_aqi, pm25_value,
+         0, NULL
+  FROM station_features)
+SELECT station_id, event_timestamp, pm25_color_id, pm25_aqi, pm25_value
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id
+                                   ORDER BY event_timestamp DESC, src DESC,
+                                            reading_id DESC NULLS LAST) AS rn
+      FROM cand)
+WHERE rn = 1
+"""
