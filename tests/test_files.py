@@ -50,3 +50,16 @@ def test_list_folder_reads_metadata_without_recursion(spark, scratch):
             fh.write("x\n")
     got = files.list_folder(spark, f"{scratch}/landing").collect()
     assert [(r.file_name, r.size_bytes) for r in got] == [("a.csv", 2)]
+
+
+def test_spread_only_under_split_tables(spark, scratch):
+    from driftwood.sources.tables import spread
+    spark.range(0, 200000).selectExpr("id", "repeat('x', 50) AS t").coalesce(1) \
+        .write.parquet(f"{scratch}/big")
+    spark.range(0, 10).coalesce(1).write.parquet(f"{scratch}/tiny")
+    big = spark.read.parquet(f"{scratch}/big")
+    assert spread(big, max_partitions=4).rdd.getNumPartitions() == 4
+    tiny = spark.read.parquet(f"{scratch}/tiny")
+    assert spread(tiny, max_partitions=4).rdd.getNumPartitions() == 1
+    many = spark.read.parquet(f"{scratch}/big").repartition(6)
+    assert spread(many, max_partitions=4).rdd.getNumPartitions() == 6
