@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.cars import price_per_mile
+from driftwood.functions.numbers import whole_long
 from driftwood.functions.text import split_csv_line, unquote_field
 from driftwood.operators.joins import broadcast_if_small
 from driftwood.session import ensure_checkpoint_root, materialize
@@ -71,16 +72,6 @@ def _normalised_headers(lines: DataFrame) -> DataFrame:
     return broadcast_if_small(headers.where(distinct_ok))
 
 
-def whole_long(text: Column) -> Column:
-    """Long from text holding a whole number, also written as a decimal ('3.0');
-    NULL when the text is not a whole number."""
-    d = text.try_cast("double")
-    exact = text.try_cast("long")
-    from_decimal = F.when(d.isNotNull() & (d == F.floor(d)) & (F.abs(d) < 9.2e18),
-                          text.try_cast("decimal(38,10)").cast("long"))
-    return F.coalesce(exact, from_decimal)
-
-
 def _cast(text: Column, kind: str) -> Column:
     if kind == "string":
         return text

@@ -8,16 +8,18 @@ so one bad file or row never fails a run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.dates import date_parts, parse_strict_date
+from driftwood.functions.numbers import whole_long
 from driftwood.functions.readings import pm25_category
 from driftwood.operators.joins import broadcast_if_small
+from driftwood.plans import feature_store
 from driftwood.session import ensure_checkpoint_root, materialize
 from driftwood.sources import csv_lines, sinks
 from driftwood.sources.files import (
-    STAGED_PREFIX, csv_name, list_staged, pending_against, pending_files)
+    STAGED_PREFIX, csv_name, list_staged, list_staged_files, pending_against, pending_files)
 
 # Columns of a readings file, in the order staged output uses; files may hold
 # any subset in any order.
@@ -202,7 +204,6 @@ def warehouse_rows(staged: DataFrame) -> DataFrame:
     declared types (whole-valued decimals such as '4.0' count as integers,
     unreadable text becomes NULL) and ``loaded_at`` stamps the run.
     """
-    from driftwood.plans.listings import whole_long
     typed = {c: (whole_long(F.col(c)) if t == "long" else F.col(c).try_cast(t)).alias(c)
              for c, t in WAREHOUSE_TYPES}
     return staged.select(
@@ -227,7 +228,6 @@ def publish_staged(spark, staged_root: str, target_root: str) -> DataFrame:
     Only the file listing passes through the driver; the bytes are copied by
     the executors.
     """
-    from driftwood.sources.files import list_staged_files
     files = list_staged_files(spark, staged_root)
     pairs = files.select(F.col("path").alias("source"),
                          F.concat(F.lit(f"{target_root.rstrip('/')}/data/"), F.col("file_name"),
@@ -242,7 +242,6 @@ def load_and_refresh_job(lines: DataFrame, warehouse_path: str, store_root: str,
     append the files not loaded yet to the warehouse, register the
     ``pm25_features`` view over it and bring the station snapshot forward to
     ``end``.  Returns the new snapshot."""
-    from driftwood.plans import feature_store
     spark = lines.sparkSession
     if staged_root and publish_root:
         failed = publish_staged(spark, staged_root, publish_root).where(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwood.plans import (
     car_features, feature_store, links, listings, models, quality, readings)
 from driftwood.operators import encoding
-from driftwood.sources import files
+from driftwood.sources import files, sinks
 from driftwood.session import work_dir
 from driftwood.sources.tables import read_table
 
@@ -72,7 +72,6 @@ def clean_readings(spark: SparkSession, root: str) -> DataFrame:
 def write_staged_csv(spark: SparkSession, root: str) -> DataFrame:
     """Stage the clean rows of the pending readings files, one CSV per file,
     and count each staged file's rows as read back from storage."""
-    from driftwood.sources import sinks
     base = work_dir(spark, "staged_readings")
     clean = readings.clean_readings_full(
         _t(spark, root, "reading_lines"),
@@ -172,7 +171,6 @@ def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def read_csv_strict(spark: SparkSession, root: str) -> DataFrame:
     """Car files staged gzip-compressed, then re-read strictly with inferred types."""
-    from driftwood.sources import sinks
     base = work_dir(spark, "strict_read")
     rows = listings.prepare_listings(_t(spark, root, "car_listing_lines"))
     sinks.write_staged_csv(rows, f"{base}/staged", compression="gzip")
