@@ -76,6 +76,24 @@ def scale_features(listings: DataFrame) -> DataFrame:
                       features.scale_array(features.feature_array(), moments).alias("scaled"))
 
 
+def brand_year_prices(listings: DataFrame, low: int = 1000, high: int = 100000) -> DataFrame:
+    """Per brand label (exact) and model year: listings, those with a
+    plausible price (``low`` to ``high``), and the mean, lowest and highest
+    plausible price and mean mileage.  Placeholder prices such as 1 or
+    9999999 are left out of the statistics, not out of the count.  One
+    partial aggregate: each task ships at most one row per brand and year.
+    """
+    ok = F.col("price").between(low, high)
+    price = F.when(ok, F.col("price"))
+    return (listings.groupBy("brand", "year")
+            .agg(F.count(F.lit(1)).alias("n_listings"),
+                 F.count(price).alias("n_priced"),
+                 F.avg(price).alias("mean_price"),
+                 F.min(price).alias("min_price"),
+                 F.max(price).alias("max_price"),
+                 F.avg(F.when(ok, F.col("mileage"))).alias("mean_mileage")))
+
+
 def holdout_split(listings: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     return listings.select("listing_id",
                            features.holdout_side(F.col("listing_id"), test_fraction).alias("split"))
@@ -221,3 +239,13 @@ FROM (SELECT listing_id,
              CAST(((listing_id % 4294967296) + 4294967296) % 4294967296 AS DOUBLE) AS k
       FROM car_listings)
 """
+
+BRAND_YEAR_PRICES_SQL = """
+SELECT brand, year, count(*) AS n_listings,
+       count(CASE WHEN price BETWEEN 1000 AND 100000 THEN price END) AS n_priced,
+       avg(CASE WHEN price BETWEEN 1000 AND 100000 THEN price END) AS mean_price,
+       min(CASE WHEN price BETWEEN 1000 AND 100000 THEN price END) AS min_price,
+       max(CASE WHEN price BETWEEN 1000 AND 100000 THEN price END) AS max_price,
+       avg(CASE WHEN price BETWEEN 1000 AND 100000 THEN mileage END) AS mean_mileage
+FROM car_listings GROUP BY brand, year
+"""

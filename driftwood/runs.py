@@ -244,6 +244,11 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
     return car_features.scale_features(_t(spark, root, "car_listings"))
 
 
+def brand_year_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Plausible-price statistics per brand and model year."""
+    return car_features.brand_year_prices(_t(spark, root, "car_listings"))
+
+
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Training or test side of each listing."""
     return car_features.holdout_split(_t(spark, root, "car_listings"))
