@@ -8,6 +8,7 @@ so one bad file or row never fails a run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,20 +134,29 @@ def staged_rows(lines: DataFrame) -> DataFrame:
     return clean.withColumn("source_file", F.concat(F.lit(STAGED_PREFIX), "source_file"))
 
 
+def new_staged_files(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Raw '.csv' file names whose staged name is not among the ``source_file``
+    values of ``loaded`` (one row per file, broadcast behind a size check)."""
+    done = broadcast_if_small(loaded.select("source_file").distinct())
+    names = (csv_lines_only(lines).select("file_name").distinct()
+             .withColumn("source_file", F.concat(F.lit(STAGED_PREFIX), "file_name")))
+    return names.join(done, "source_file", "left_anti").select("file_name")
+
+
+def staged_rows_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Clean rows of the listed raw files, keyed by their staged file name."""
+    clean = clean_readings_full(lines, files)
+    return clean.withColumn("source_file", F.concat(F.lit(STAGED_PREFIX), "source_file"))
+
+
 def rows_to_load(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Staged rows of files the warehouse table has not loaded yet.
 
     A staged file counts as loaded when any warehouse row carries its
-    ``source_file``.  The test runs on file names first (the loaded-file set
-    has one row per file and is broadcast behind a size check), so files
-    already loaded are never parsed.
+    ``source_file``.  The test runs on file names first, so files already
+    loaded are never parsed.
     """
-    loaded = broadcast_if_small(warehouse.select("source_file").distinct())
-    names = (csv_lines_only(lines).select("file_name").distinct()
-             .withColumn("source_file", F.concat(F.lit(STAGED_PREFIX), "file_name")))
-    new = names.join(loaded, "source_file", "left_anti").select("file_name")
-    clean = clean_readings_full(lines, new)
-    return clean.withColumn("source_file", F.concat(F.lit(STAGED_PREFIX), "source_file"))
+    return staged_rows_of(lines, new_staged_files(lines, warehouse))
 
 
 def load_readings(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -192,6 +202,10 @@ def clean_readings_job(lines: DataFrame, staged_root: str, rejects_root: str,
     return clean.select(*CLEAN_COLUMNS)
 
 
+WAREHOUSE_SCHEMA = ("reading_id long, source_file string, station_id string, name_th string, "
+                    "name_en string, area_th string, area_en string, station_type string, "
+                    "lat double, long double, date date, time string, pm25_color_id long, "
+                    "pm25_aqi long, pm25_value double, loaded_at timestamp")
 WAREHOUSE_TYPES = [("lat", "double"), ("long", "double"), ("pm25_color_id", "long"),
                    ("pm25_aqi", "long"), ("pm25_value", "double")]
 
@@ -215,10 +229,25 @@ def warehouse_rows(staged: DataFrame) -> DataFrame:
 
 def load_readings_job(lines: DataFrame, warehouse_path: str) -> DataFrame:
     """Append the staged rows of files the warehouse has not loaded, in the
-    warehouse schema; each file loads once, so a second run appends nothing.
-    Returns the rows appended by this run."""
-    return sinks.append_new_files(warehouse_rows(staged_rows(lines)), warehouse_path,
-                                  "source_file")
+    warehouse schema, and return them.
+
+    Each file loads once: new files are found by name before anything is
+    parsed, and a run that brings no rows writes nothing at all, so a second
+    run neither appends rows nor touches the table.
+    """
+    spark = lines.sparkSession
+    if sinks.path_exists(spark, warehouse_path):
+        loaded = spark.read.parquet(warehouse_path).select("source_file")
+    else:
+        loaded = spark.createDataFrame([], "source_file string")
+    rows = warehouse_rows(staged_rows_of(lines, new_staged_files(lines, loaded)))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    if rows.isEmpty():
+        rows.unpersist()
+        return spark.createDataFrame([], WAREHOUSE_SCHEMA)
+    appended = sinks.append_rows(rows, warehouse_path)
+    rows.unpersist()
+    return appended
 
 
 def publish_staged(spark, staged_root: str, target_root: str) -> DataFrame:

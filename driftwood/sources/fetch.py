@@ -18,6 +18,7 @@ import urllib.request
 import uuid
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ def fetch_pages(urls: DataFrame, tasks: int | None = None,
             .mapInPandas(_fetch_pages(timeout), PAGE_SCHEMA))
 
 
-def _download(landing: str, timeout: float):
+def _download(landing: str, timeout: float, skip_existing: bool):
     def run(batches):
         dfs, root = file_system(landing)
         for pdf in batches:
@@ -82,6 +83,11 @@ def _download(landing: str, timeout: float):
             for name, url in zip(pdf["file_name"], pdf["url"]):
                 target = f"{root.rstrip('/')}/{name}"
                 tmp = f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}.part"
+                if skip_existing:
+                    info = dfs.get_file_info(target)
+                    if info.type != pafs.FileType.NotFound:
+                        out.append((name, url, None, info.size, target, "already landed"))
+                        continue
                 try:
                     resp, status = _open(url, timeout)
                     with resp:
@@ -107,16 +113,18 @@ def _download(landing: str, timeout: float):
 
 
 def download_files(links: DataFrame, landing: str, tasks: int | None = None,
-                   timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+                   timeout: float = DEFAULT_TIMEOUT, skip_existing: bool = True) -> DataFrame:
     """Download each ``file_name, url`` row into ``landing/<file_name>``.
 
     Returns the manifest ``file_name, url, http_status, size_bytes, path,
-    error``; ``path`` is set only for saved (2xx) bodies.  Links should be one
-    per name (as the harvest produces), so two tasks never race on a target.
+    error``; ``path`` is set for saved (2xx) bodies and for files already in
+    the landing folder, which ``skip_existing`` leaves alone (so a rerun
+    downloads nothing already landed).  Links should be one per name (as the
+    harvest produces), so two tasks never race on a target.
     """
     n = tasks or int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (links.select("file_name", "url").repartition(n, "file_name")
-            .mapInPandas(_download(landing, timeout), MANIFEST_SCHEMA))
+            .mapInPandas(_download(landing, timeout, skip_existing), MANIFEST_SCHEMA))
 
 
 def saved(manifest: DataFrame) -> DataFrame:

@@ -144,8 +144,15 @@ def append_new_files(rows: DataFrame, table_path: str, file_col: str = "source_f
     if path_exists(spark, table_path):
         done = broadcast_if_small(loaded_files(spark.read.parquet(table_path), file_col))
         new = rows.join(done, file_col, "left_anti")
+    return append_rows(new, table_path)
+
+
+def append_rows(rows: DataFrame, table_path: str) -> DataFrame:
+    """Append ``rows`` to the table at ``table_path`` and return exactly the
+    rows this call wrote (tagged with a run id, read back from storage)."""
+    spark = rows.sparkSession
     batch = uuid.uuid4().hex
-    new.withColumn("load_batch", F.lit(batch)).write.mode("append").parquet(table_path)
+    rows.withColumn("load_batch", F.lit(batch)).write.mode("append").parquet(table_path)
     return (spark.read.parquet(table_path).where(F.col("load_batch") == batch)
             .drop("load_batch"))
 

@@ -59,3 +59,20 @@ def test_read_csv_strict_types_gzip_and_failfast(spark, scratch):
         fh.write('a,b\n1,2\n3,4,5\n')
     with pytest.raises(Exception):
         sinks.read_csv_strict(spark, bad).where(F.lit(True)).collect()
+
+
+def test_download_rerun_skips_landed_files(spark, scratch):
+    src = f"{scratch}/remote"
+    os.makedirs(src)
+    with open(f"{src}/a.csv", "wb") as fh:
+        fh.write(b"x\n")
+    links = spark.createDataFrame([("a.csv", f"file://{src}/a.csv")], "file_name string, url string")
+    landing = f"{scratch}/landing"
+    first = fetch.download_files(links, landing).first()
+    assert first.http_status == 200 and first.error is None
+    with open(f"{src}/a.csv", "wb") as fh:
+        fh.write(b"changed upstream\n")
+    again = fetch.download_files(links, landing).first()
+    assert again.error == "already landed" and again.size_bytes == 2
+    with open(f"{landing}/a.csv", "rb") as fh:
+        assert fh.read() == b"x\n"

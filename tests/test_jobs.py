@@ -50,7 +50,9 @@ def test_load_readings_job_loads_each_file_once(spark, scratch):
     table = f"{scratch}/warehouse"
     first = readings.load_readings_job(lines, table)
     assert first.count() == 4
+    before = sorted(os.listdir(table))
     assert readings.load_readings_job(lines, table).count() == 0
+    assert sorted(os.listdir(table)) == before
     more = dict(READINGS)
     more["r3.csv"] = ["date", "2024-03-01", "2024-03-01"]
     assert readings.load_readings_job(lines_df(spark, more), table).count() == 2
