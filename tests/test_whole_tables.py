@@ -158,3 +158,41 @@ def test_prepare_listings_and_rejects_whole_table(spark, data_root, folder):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows, key=repr)
     got_rejects = listings.listing_rejects(lines).collect()
     assert sorted(map(tuple, got_rejects), key=repr) == sorted(rejects, key=repr)
+
+
+UNION_COLUMNS = readings.READING_COLUMNS
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_union_by_header_and_dates_whole_table(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "reading_lines.parquet")
+    pdf = pd.read_parquet(path).sort_values(["file_name", "line_no"])
+    wide, dated = [], []
+    for name, grp in pdf.groupby("file_name"):
+        lines = list(zip(grp.line_no, grp.line))
+        for no, _names, cells in _parse(lines):
+            if cells is None or cells == "long":
+                continue
+            wide.append((name, no, *[cells.get(c) for c in UNION_COLUMNS]))
+            d = _date(cells.get("date"))
+            if d is not None:
+                dated.append((name, no, cells.get("date"), d))
+    lines_df = spark.read.parquet(path)
+    got = readings.union_by_header(lines_df).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(wide, key=repr)
+    got_dates = readings.parse_reading_dates(lines_df).collect()
+    assert sorted(map(tuple, got_dates), key=repr) == sorted(dated, key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_normalise_listing_headers_whole_table(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "car_listing_lines.parquet")
+    pdf = pd.read_parquet(path).sort_values(["file_name", "line_no"])
+    want = []
+    for name, grp in pdf.groupby("file_name"):
+        raw = next(csv.reader([grp.line.iloc[0]]))
+        norm = ["car_doors" if h.lower() == "doors" else h.lower() for h in raw]
+        collides = len(set(norm)) != len(norm)
+        want += [(name, i, r, n, collides) for i, (r, n) in enumerate(zip(raw, norm))]
+    got = listings.normalise_listing_headers(spark.read.parquet(path)).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
