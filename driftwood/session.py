@@ -20,6 +20,32 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per shuffle partition after adaptive coalescing; a partition
+# of this size sorts and aggregates in executor memory without spilling
+# much on common executor sizes.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, cores: int,
+                partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and scan settings for a run over ``input_bytes`` of input on
+    ``cores`` task slots.
+
+    The initial shuffle partition count covers the input at
+    ``partition_bytes`` each (at least two waves of tasks), and adaptive
+    execution coalesces the small ones and splits skewed ones, so the same
+    job suits a test table and a 100 TB scan.
+    """
+    parts = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "driftwood", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings."""

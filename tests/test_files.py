@@ -63,3 +63,11 @@ def test_spread_only_under_split_tables(spark, scratch):
     assert spread(tiny, max_partitions=4).rdd.getNumPartitions() == 1
     many = spark.read.parquet(f"{scratch}/big").repartition(6)
     assert spread(many, max_partitions=4).rdd.getNumPartitions() == 6
+
+
+def test_sizing_conf_scales_with_input():
+    from driftwood.session import sizing_conf
+    small = sizing_conf(10 * 1024 * 1024, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = sizing_conf(100 * 1024 ** 4, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
