@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.dates import event_time
 from driftwood.operators.latest import latest_per_key
-from driftwood.sources.sinks import path_exists
+from driftwood.sources.sinks import path_exists, write_version_path
 
 FEATURE_VIEW = "pm25_features"
 ENTITY = "station"
@@ -90,47 +90,43 @@ def materialize_station_features(readings: DataFrame, snapshot: DataFrame, runs:
 
 
 RUN_SCHEMA = ("run_id long, feature_view string, entity string, status string, "
-              "start_ts timestamp, end_ts timestamp, finished_at timestamp")
-
-
-def _version_name(end: dt.datetime) -> str:
-    return end.strftime("end=%Y%m%dT%H%M%S%f")
+              "start_ts timestamp, end_ts timestamp, finished_at timestamp, snapshot string")
+SNAPSHOT_SCHEMA = ("station_id string, event_timestamp timestamp, pm25_color_id long, "
+                   "pm25_aqi long, pm25_value double")
 
 
 def materialize_job(readings: DataFrame, store_root: str, end: dt.datetime,
                     view: str = FEATURE_VIEW) -> DataFrame:
     """Bring the stored snapshot forward to ``end`` and record the run.
 
-    The store holds ``runs`` (the refresh history) and ``snapshots/<end>``
-    (one immutable version per successful run).  The merged snapshot is
-    written as a new version first; the run record that makes it current is
-    appended last, so a failure in between leaves the previous version in
-    force.  A rerun with an ``end`` that already succeeded changes nothing
-    and returns that version.
+    The store holds ``runs`` (the refresh history, each successful run
+    naming its snapshot) and ``snapshots`` (one folder per attempt, never
+    rewritten).  The merged snapshot is written first; the run record that
+    makes it current is appended last, so a failure in between leaves the
+    previous snapshot in force.  A rerun with an ``end`` that already
+    succeeded changes nothing and returns that snapshot.
     """
     spark = readings.sparkSession
     runs_path = f"{store_root}/runs"
-    version = f"{store_root}/snapshots/{_version_name(end)}"
     runs = (spark.read.parquet(runs_path) if path_exists(spark, runs_path)
             else spark.createDataFrame([], RUN_SCHEMA))
     ok = runs.where((F.col("feature_view") == view) & (F.col("status") == "success"))
-    if not ok.where(F.col("end_ts") == F.lit(end)).isEmpty():
-        return spark.read.parquet(version)
-    prev_end = ok.agg(F.max("end_ts")).first()[0]
-    if prev_end is not None:
-        snapshot = spark.read.parquet(f"{store_root}/snapshots/{_version_name(prev_end)}")
+    same = ok.where(F.col("end_ts") == F.lit(end)).select("snapshot").first()
+    if same is not None:
+        return spark.read.parquet(same["snapshot"])
+    last = ok.orderBy(F.desc("end_ts")).select("end_ts", "snapshot").first()
+    if last is not None:
+        snapshot = spark.read.parquet(last["snapshot"])
     else:
-        snapshot = spark.createDataFrame(
-            [], "station_id string, event_timestamp timestamp, pm25_color_id long, "
-                "pm25_aqi long, pm25_value double")
+        snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA)
     merged = materialize_station_features(readings, snapshot, runs, end)
-    merged.write.mode("overwrite").parquet(version)
+    path = write_version_path(merged, f"{store_root}/snapshots")
     run_id = int(end.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     record = spark.createDataFrame(
-        [(run_id, view, ENTITY, "success", prev_end, end,
-          dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], RUN_SCHEMA)
+        [(run_id, view, ENTITY, "success", last["end_ts"] if last else None, end,
+          dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), path)], RUN_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(runs_path)
-    return spark.read.parquet(version)
+    return spark.read.parquet(path)
 
 
 _FEATURE_ROWS_CTE = """

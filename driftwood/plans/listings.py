@@ -136,27 +136,28 @@ def prepare_listings_job(lines: DataFrame, staged_root: str, listings_path: str,
     """Normalise all raw car files, stage one CSV per file, replace the
     listings table once with every file's rows and quarantine the rejects.
 
-    With no '.csv' file in ``lines`` nothing is written and the current
-    table (if any) is returned unchanged.  The classified lines are written
-    once to the shared checkpoint folder and feed all three outputs.
+    The replacement is a new version of the table at ``listings_path``;
+    earlier versions are kept.  With no '.csv' file in ``lines`` nothing is
+    written and the current table is returned unchanged.  The classified
+    lines are written once to the shared checkpoint folder and feed all
+    three outputs.
     """
     spark = lines.sparkSession
     csv_files = lines.where(csv_name(F.col("file_name")))
     if csv_files.isEmpty():
-        if sinks.path_exists(spark, listings_path):
-            return spark.read.parquet(listings_path)
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in LISTING_TABLE_TYPES))
+        return sinks.read_current(spark, listings_path, LISTING_TABLE_SCHEMA)
     ensure_checkpoint_root(spark)
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     classified = materialize(classified_listing_lines(lines), "classified_listings")
     rows = conformed_rows(classified, now)
     sinks.write_staged_csv(rows, staged_root)
-    rows.write.mode("overwrite").parquet(listings_path)
+    table = sinks.write_version(rows, listings_path)
     rejects = (classified.where(F.col("reason").isNotNull())
                .select("file_name", "line_no", "reason", "column"))
     sinks.write_quarantine(rejects, rejects_root)
-    return spark.read.parquet(listings_path)
+    return table
 
 
 LISTING_TABLE_TYPES = [("source_file", "string"), ("line_no", "long"), *LISTING_SCHEMA,
                        ("price_per_mile", "double"), ("event_timestamp", "timestamp")]
+LISTING_TABLE_SCHEMA = ", ".join(f"{c} {t}" for c, t in LISTING_TABLE_TYPES)

@@ -31,6 +31,7 @@ from driftwood.functions.cars import DEFAULT_AS_OF_YEAR, remaining_useful_life
 from driftwood.operators import encoding, features
 from driftwood.operators.features import FEATURES
 from driftwood.session import ensure_checkpoint_root
+from driftwood.sources import sinks
 
 PRICE = "price"
 LIFE = "remaining_useful_life"
@@ -194,37 +195,55 @@ def score_life(model: CarForest, listings: DataFrame, strict: bool = True) -> Da
             .select(*LIFE_OUTPUT))
 
 
-def save(model: CarForest, path: str) -> None:
-    """Store forest, scaler and encoders under ``path``, replacing them."""
+COMMITTED = "committed"
+
+
+def save(model: CarForest, path: str) -> str:
+    """Store forest, scaler and encoders as a new version under ``path`` and
+    return its folder.  The newest complete version is the one
+    :func:`load` restores; earlier versions are kept."""
     spark = model.codes.sparkSession
-    model.codes.write.mode("overwrite").parquet(f"{path}/encoders")
+    base = f"{path.rstrip('/')}/version={sinks.new_run_id()}"
+    model.codes.write.parquet(f"{base}/encoders")
     rows = [(f, m, s, model.target, model.as_of) for f, (m, s) in zip(FEATURES, model.moments)]
-    (spark.createDataFrame(rows, "feature string, mean double, std double, target string, as_of long")
-     .coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler"))
-    model.forest.write().overwrite().save(f"{path}/forest")
+    (spark.createDataFrame(rows, "feature string, mean double, std double, target string, "
+                                 "as_of long")
+     .coalesce(1).write.parquet(f"{base}/scaler"))
+    model.forest.write().save(f"{base}/forest")
+    spark.createDataFrame([(base,)], "version string").coalesce(1).write.parquet(
+        f"{base}/{COMMITTED}")
+    return base
+
+
+def _current_model(spark: SparkSession, path: str) -> str:
+    base = sinks.current_version_path(spark, path, f"{COMMITTED}/_SUCCESS")
+    if base is None:
+        raise FileNotFoundError(f"no stored model under {path}")
+    return base
 
 
 def load(spark: SparkSession, path: str) -> CarForest:
-    """Restore a model stored by :func:`save`."""
-    codes = spark.read.parquet(f"{path}/encoders")
-    scaler = {r["feature"]: r for r in spark.read.parquet(f"{path}/scaler").collect()}
+    """Restore the newest model stored by :func:`save` under ``path``."""
+    base = _current_model(spark, path)
+    codes = spark.read.parquet(f"{base}/encoders")
+    scaler = {r["feature"]: r for r in spark.read.parquet(f"{base}/scaler").collect()}
     moments = [(scaler[f]["mean"], scaler[f]["std"]) for f in FEATURES]
     first = scaler[FEATURES[0]]
-    forest = RandomForestRegressionModel.load(f"{path}/forest")
+    forest = RandomForestRegressionModel.load(f"{base}/forest")
     return CarForest(first["target"], codes, moments, forest, int(first["as_of"]))
 
 
 def price_model_job(listings: DataFrame, model_path: str | None = None,
                     predictions_path: str | None = None, **forest) -> DataFrame:
     """Train the price forest, store it, score every listing and replace the
-    predictions table (when paths are given); returns the predictions."""
+    predictions table with a new version (when paths are given); returns the
+    predictions."""
     model = fit(listings, PRICE, **forest)
     if model_path:
         save(model, model_path)
     out = score_prices(model, listings)
     if predictions_path:
-        out.write.mode("overwrite").parquet(predictions_path)
-        out = listings.sparkSession.read.parquet(predictions_path)
+        out = sinks.write_version(out, predictions_path)
     return out
 
 
@@ -237,8 +256,7 @@ def life_model_job(listings: DataFrame, model_path: str | None = None,
         save(model, model_path)
     out = score_life(model, listings)
     if predictions_path:
-        out.write.mode("overwrite").parquet(predictions_path)
-        out = listings.sparkSession.read.parquet(predictions_path)
+        out = sinks.write_version(out, predictions_path)
     return out
 
 
@@ -401,13 +419,26 @@ def score_draft_unit(unit: PipelineModel, listings: DataFrame, target: str = PRI
     return unit.transform(listings).select(*out)
 
 
+def save_draft_unit(spark: SparkSession, unit: PipelineModel, path: str) -> str:
+    """Store a fitted draft unit as a new version under ``path``."""
+    base = f"{path.rstrip('/')}/version={sinks.new_run_id()}"
+    unit.write().save(f"{base}/unit")
+    spark.createDataFrame([(base,)], "version string").coalesce(1).write.parquet(
+        f"{base}/{COMMITTED}")
+    return base
+
+
+def load_draft_unit(spark: SparkSession, path: str) -> PipelineModel:
+    """Restore the newest draft unit stored under ``path``."""
+    return PipelineModel.load(f"{_current_model(spark, path)}/unit")
+
+
 def draft_unit_job(listings: DataFrame, target: str, unit_path: str,
                    predictions_path: str, **forest) -> DataFrame:
-    """Fit the draft unit, store it (replacing any earlier one), reload it,
-    score every listing and replace the predictions table."""
+    """Fit the draft unit, store it as a new version, reload it, score every
+    listing and write the predictions as a new version of their table."""
     spark = listings.sparkSession
     unit = fit_draft_unit(listings, target, **forest)
-    unit.write().overwrite().save(unit_path)
-    reloaded = PipelineModel.load(unit_path)
-    score_draft_unit(reloaded, listings, target).write.mode("overwrite").parquet(predictions_path)
-    return spark.read.parquet(predictions_path)
+    save_draft_unit(spark, unit, unit_path)
+    reloaded = load_draft_unit(spark, unit_path)
+    return sinks.write_version(score_draft_unit(reloaded, listings, target), predictions_path)

@@ -181,21 +181,28 @@ def clean_readings_job(lines: DataFrame, staged_root: str, rejects_root: str,
 
     A file is pending when no staged output ``transformed_<name>`` exists,
     either under ``staged_root`` or among the ``staged`` names
-    (``file_name`` column) the caller knows of.  Each pending file is parsed
+    (``file_name`` column) the caller knows of, and no quarantine record
+    under ``rejects_root`` names it (a file with no clean rows, such as one
+    without a date column, is done once its rejects are recorded).  Each pending file is parsed
     once: the classified lines are checkpointed to the session's shared
     checkpoint folder, then the clean rows are staged as one headed CSV per
-    input file and the rejects written, each replacing only this run's
-    files.  A rerun finds nothing pending and writes nothing.  Returns the
-    clean rows of this run.
+    input file and the rejects written.  A rerun finds nothing pending and
+    writes nothing.  Returns the clean rows of this run.
     """
     spark = lines.sparkSession
     ensure_checkpoint_root(spark)
-    done = list_staged(spark, staged_root)
+    quarantined = sinks.latest_runs(spark, rejects_root, "file_name").select(
+        F.concat(F.lit(STAGED_PREFIX), "file_name").alias("file_name"))
+    done = list_staged(spark, staged_root).unionByName(quarantined)
     if staged is not None:
         done = done.unionByName(staged.select("file_name"))
     names = csv_lines_only(lines).select("file_name").distinct()
-    files = pending_against(names, done)
+    files = pending_against(names, done).persist(StorageLevel.MEMORY_AND_DISK)
+    if files.isEmpty():
+        files.unpersist()
+        return spark.createDataFrame([], CLEAN_SCHEMA)
     classified = materialize(classified_lines(lines, files), "classified_readings")
+    files.unpersist()
     clean = _clean_from_classified(classified)
     sinks.write_staged_csv(clean, staged_root)
     sinks.write_quarantine(reject_rows(classified), rejects_root)
@@ -290,11 +297,11 @@ def partitioned_readings(readings: DataFrame) -> DataFrame:
 
 
 def write_partitioned_readings(readings: DataFrame, path: str) -> DataFrame:
-    """Rewrite the warehouse as a table partitioned by year and month and
-    report each written partition's row count (read from the written table)."""
-    sinks.write_partitioned(partitioned_readings(readings), path, ["year", "month"],
-                            order=["station_id", "reading_id"])
-    written = readings.sparkSession.read.parquet(path)
+    """Write the warehouse as a new version of a table partitioned by year and
+    month and report each written partition's row count (read from what was
+    written)."""
+    written = sinks.write_partitioned(partitioned_readings(readings), path, ["year", "month"],
+                                      order=["station_id", "reading_id"])
     return (written.groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.col("year").cast("long"), F.col("month").cast("long"), "n_rows"))

@@ -7,12 +7,11 @@ staged name is in the target.  All tests are joins over small per-file tables.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators.joins import broadcast_if_small
+from driftwood.sources import sinks
 
 STAGED_PREFIX = "transformed_"
 PUBLISH_PREFIX = "data/"
@@ -79,31 +78,24 @@ def pending_against(raw: DataFrame, staged: DataFrame) -> DataFrame:
 def list_staged(spark: SparkSession, staged_root: str) -> DataFrame:
     """Staged file names present under ``staged_root`` (``file_name``).
 
-    Staged files are folders ``staged_name=<name>`` (with Spark's %XX
-    escaping of special characters undone); only the folder names are
-    listed, no file is read.  An absent root lists nothing.
+    Only the file listing is read, never file contents.  An absent root
+    lists nothing.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(staged_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("staged_name="):
-                names.append((unquote(name[len("staged_name="):]),))
-    return spark.createDataFrame(names, "file_name string")
+    return sinks.latest_runs(spark, staged_root, sinks.STAGED_NAME).select(
+        F.col(sinks.STAGED_NAME).alias("file_name"))
 
 
 def list_staged_files(spark: SparkSession, staged_root: str) -> DataFrame:
-    """Every data file of the staged folders: ``file_name`` (the staged
-    name), ``part`` (the file's own name) and ``path``.
+    """Every data file of the current staged files: ``file_name`` (the staged
+    name), ``part`` (the data file's own name) and ``path``.
 
     The listing is Spark's parallel file index; file bodies are not read.
     """
-    files = spark.read.format("binaryFile").load(staged_root)
-    return files.select(F.col("staged_name").alias("file_name"),
-                        F.substring_index("path", "/", -1).alias("part"), "path")
+    files = sinks.file_runs(spark, staged_root, sinks.STAGED_NAME)
+    current = sinks.latest_runs(spark, staged_root, sinks.STAGED_NAME)
+    return (files.join(current, [sinks.STAGED_NAME, sinks.RUN], "left_semi")
+            .select(F.col(sinks.STAGED_NAME).alias("file_name"),
+                    F.substring_index("path", "/", -1).alias("part"), "path"))
 
 
 def pending_raw_files(listing: DataFrame) -> DataFrame:

@@ -1,14 +1,25 @@
 """Writers: staged CSV drops, quarantine tables, partitioned warehouse tables and
 byte-identical file copies.
 
-Every writer is idempotent under task and job retries: outputs are keyed by
-file name (or partition) and replaced as a whole with dynamic partition
-overwrite, so a rerun replaces exactly what it wrote before and leaves every
-other file alone.
+Every writer only adds: nothing already stored is deleted or rewritten, so a
+path handed in by a caller never loses data, and every writer is safe under
+task and job retries.
+
+* Per-file outputs (staged CSVs, quarantine rows, stream rows) go to a new
+  folder ``run=<id>/<file column>=<name>/`` for each run; a file written again
+  by a later run supersedes the earlier output, and readers take each file's
+  newest run.
+* Table replacements are new folders ``version=<id>/``; the newest version
+  whose write completed (Spark's ``_SUCCESS`` marker, written last) is
+  current.
+
+Run and version ids are zero-padded clock readings plus a random suffix, so
+they sort in creation order.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 import pandas as pd
@@ -30,26 +41,130 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false"}
 
 STAGED_NAME = "staged_name"
+RUN = "run"
+
+
+def new_run_id() -> str:
+    """A sortable id for one run: nanosecond clock, then a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its (Hadoop-compatible) file system."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def write_by_file(df: DataFrame, root: str, file_col: str, fmt: str = "parquet",
-                  options: dict | None = None) -> None:
-    """Write ``df`` below ``root`` with one folder per value of ``file_col``,
-    replacing only the folders this write produces.
+                  options: dict | None = None) -> str:
+    """Write ``df`` below ``root`` in a new run folder with one folder per
+    value of ``file_col``; returns the run id.
 
     Rows are range-partitioned on ``(file_col, line_no)`` when a line number
     is present: a file holding a third of all rows is split over several
     consecutive tasks, while small files share a task, so neither skew nor
     small-file explosion follows from the file sizes.
     """
+    run = new_run_id()
     order = [file_col, "line_no"] if "line_no" in df.columns else [file_col]
     writer = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy(file_col))
+              .write.mode("errorifexists").partitionBy(file_col))
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    writer.format(fmt).save(root)
+    writer.format(fmt).save(f"{root.rstrip('/')}/{RUN}={run}")
+    return run
+
+
+def file_runs(spark: SparkSession, root: str, file_col: str) -> DataFrame:
+    """Every data file below a per-file output root: ``file_col``, ``run`` and
+    ``path``.  Only the file listing is read, never file contents."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], f"{file_col} string, {RUN} string, path string")
+    listed = spark.read.format("binaryFile").load(root)
+    return listed.select(F.col(file_col).cast("string").alias(file_col),
+                         F.col(RUN).cast("string").alias(RUN), "path")
+
+
+def latest_runs(spark: SparkSession, root: str, file_col: str) -> DataFrame:
+    """The newest run of each file name below ``root``: ``file_col, run``."""
+    return (file_runs(spark, root, file_col).groupBy(file_col)
+            .agg(F.max(RUN).alias(RUN)))
+
+
+def read_by_file(spark: SparkSession, root: str, file_col: str, fmt: str = "parquet",
+                 options: dict | None = None, schema: str | None = None) -> DataFrame:
+    """Current rows of a per-file output: each file's rows from its newest run.
+
+    The newest runs come from the file listing and select partitions, so
+    superseded runs are pruned rather than read.
+    """
+    if not path_exists(spark, root):
+        if schema is None:
+            raise FileNotFoundError(root)
+        return spark.createDataFrame([], schema)
+    reader = spark.read.options(**(options or {}))
+    if schema:
+        reader = reader.schema(f"{schema}, {file_col} string, {RUN} string")
+    rows = reader.format(fmt).load(root)
+    rows = (rows.withColumn(file_col, F.col(file_col).cast("string"))
+            .withColumn(RUN, F.col(RUN).cast("string")))
+    current = broadcast_if_small(latest_runs(spark, root, file_col))
+    return rows.join(current, [file_col, RUN], "left_semi").drop(RUN)
+
+
+def write_version_path(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                       fmt: str = "parquet", max_records_per_file: int | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``; returns the
+    version's folder.  Earlier versions stay as they are."""
+    path = f"{root.rstrip('/')}/version={new_run_id()}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.format(fmt).save(path)
+    return path
+
+
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                  fmt: str = "parquet", max_records_per_file: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``root`` and return it
+    read back.  Earlier versions stay as they are."""
+    path = write_version_path(df, root, partition_by, fmt, max_records_per_file)
+    return df.sparkSession.read.format(fmt).load(path)
+
+
+def current_version_path(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """Folder of the newest complete version below ``root`` (one whose
+    ``marker`` exists), or None."""
+    if not path_exists(spark, root):
+        return None
+    fs, hpath = _hadoop_fs(spark, root)
+    jvm = spark.sparkContext._jvm
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+                done.append(name)
+    return f"{root.rstrip('/')}/{max(done)}" if done else None
+
+
+def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """The current version of a versioned table (empty with ``schema`` when
+    there is none yet)."""
+    path = current_version_path(spark, root)
+    if path is None:
+        if schema is None:
+            raise FileNotFoundError(root)
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
 
 
 def write_staged_csv(clean: DataFrame, staged_root: str, source_col: str = "source_file",
@@ -70,11 +185,9 @@ def write_staged_csv(clean: DataFrame, staged_root: str, source_col: str = "sour
 
 
 def read_staged_csv(spark: SparkSession, staged_root: str, schema: str | None = None) -> DataFrame:
-    """Read staged CSV folders back: one row per staged row plus ``staged_name``."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    if schema:
-        reader = reader.schema(f"{schema}, {STAGED_NAME} string")
-    return reader.csv(staged_root)
+    """Read the current staged CSVs back: one row per staged row plus
+    ``staged_name`` (each staged file from its newest run)."""
+    return read_by_file(spark, staged_root, STAGED_NAME, "csv", CSV_READ_OPTIONS, schema)
 
 
 def read_csv_strict(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -95,15 +208,22 @@ def read_csv_strict(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             .withColumn("file_path", F.col("_metadata.file_path")))
 
 
-def write_quarantine(rejects: DataFrame, root: str, file_col: str = "file_name") -> None:
-    """Write reject rows as Parquet, one folder per source file, replacing the
-    folders of the files in this run."""
-    write_by_file(rejects, root, file_col)
+def write_quarantine(rejects: DataFrame, root: str, file_col: str = "file_name") -> str:
+    """Write reject rows as Parquet in a new run folder, one folder per source
+    file; a file's newest run holds its current rejects."""
+    return write_by_file(rejects, root, file_col)
+
+
+def read_quarantine(spark: SparkSession, root: str, file_col: str = "file_name") -> DataFrame:
+    """Current reject rows: each source file's rows from its newest run."""
+    return read_by_file(spark, root, file_col)
 
 
 def write_partitioned(df: DataFrame, root: str, partition_cols: list[str],
-                      order: list[str] | None = None, max_records_per_file: int = 5_000_000) -> None:
-    """Replace the table at ``root`` with ``df`` partitioned by ``partition_cols``.
+                      order: list[str] | None = None,
+                      max_records_per_file: int = 5_000_000) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``root`` partitioned by
+    ``partition_cols``; returns the version read back.
 
     A range shuffle on the partition columns (then ``order``) balances the
     tasks: a large partition spreads over several tasks and each task writes
@@ -111,11 +231,8 @@ def write_partitioned(df: DataFrame, root: str, partition_cols: list[str],
     writing a small file into every partition.
     """
     keys = partition_cols + (order or [])
-    (df.repartitionByRange(*keys)
-     .write.mode("overwrite")
-     .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*partition_cols)
-     .parquet(root))
+    return write_version(df.repartitionByRange(*keys), root, partition_cols,
+                         max_records_per_file=max_records_per_file)
 
 
 def loaded_files(table: DataFrame, file_col: str = "source_file") -> DataFrame:
@@ -123,14 +240,6 @@ def loaded_files(table: DataFrame, file_col: str = "source_file") -> DataFrame:
     return table.select(file_col).distinct()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def append_new_files(rows: DataFrame, table_path: str, file_col: str = "source_file") -> DataFrame:
     """Append the rows of files the table at ``table_path`` has not loaded yet.
 

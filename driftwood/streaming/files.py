@@ -56,7 +56,8 @@ def readings_file_stream(spark: SparkSession, landing: str, root: str,
     drops.run_available(stream, readings_batch(root), paths["checkpoint"])
     if not sinks.path_exists(spark, paths["rows"]):
         return spark.createDataFrame([], readings.CLEAN_SCHEMA)
-    return spark.read.parquet(paths["rows"]).select(*readings.CLEAN_COLUMNS)
+    return sinks.read_by_file(spark, paths["rows"], "source_file").select(
+        *readings.CLEAN_COLUMNS)
 
 
 def listings_batch(root: str, now: dt.datetime | None):
@@ -83,9 +84,8 @@ def listings_batch(root: str, now: dt.datetime | None):
 def _listings_table(spark: SparkSession, path: str) -> DataFrame:
     cols = [c for c, _ in listings.LISTING_TABLE_TYPES]
     if not sinks.path_exists(spark, path):
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in
-                                                   listings.LISTING_TABLE_TYPES))
-    return spark.read.parquet(path).select(*cols)
+        return spark.createDataFrame([], listings.LISTING_TABLE_SCHEMA)
+    return sinks.read_by_file(spark, path, "source_file").select(*cols)
 
 
 def listings_file_stream(spark: SparkSession, landing: str, root: str,
@@ -120,7 +120,7 @@ def refresh_batch(root: str, now: dt.datetime | None, forest: dict):
         model = models.fit(table, models.PRICE, key=REFRESH_KEY, **forest)
         models.save(model, paths["model"])
         scored = models.score_prices(model, table, key=REFRESH_KEY)
-        scored.write.mode("overwrite").parquet(paths["predictions"])
+        sinks.write_version(scored, paths["predictions"])
 
     return handle
 
@@ -136,6 +136,4 @@ def refresh_on_arrival(spark: SparkSession, landing: str, root: str,
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stream = drops.read_drops(spark, landing, max_files_per_trigger=max_files_per_trigger)
     drops.run_available(stream, refresh_batch(root, now, forest), paths["checkpoint"])
-    if not sinks.path_exists(spark, paths["predictions"]):
-        return spark.createDataFrame([], models.REFRESH_SCHEMA)
-    return spark.read.parquet(paths["predictions"])
+    return sinks.read_current(spark, paths["predictions"], models.REFRESH_SCHEMA)

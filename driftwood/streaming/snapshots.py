@@ -22,30 +22,31 @@ from driftwood.operators.joins import broadcast_if_small
 from driftwood.operators.latest import latest_per_key
 from driftwood.plans import feature_store, links
 from driftwood.session import ensure_checkpoint_root, materialize
-from driftwood.sources.sinks import path_exists
+from driftwood.sources.sinks import new_run_id, path_exists
 from driftwood.streaming.drops import run_available
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed snapshot version, if any."""
+    """Folder of the newest committed snapshot version, if any."""
     commits = f"{root}/commits"
     if not path_exists(spark, commits):
         return None
-    last = spark.read.parquet(commits).agg(F.max("batch_id")).first()[0]
-    return None if last is None else f"{root}/versions/batch={last}"
+    last = (spark.read.parquet(commits)
+            .orderBy(F.desc("batch_id"), F.desc("committed_at")).first())
+    return None if last is None else last["path"]
 
 
-def write_version(root: str, merged: DataFrame, batch_id: int) -> DataFrame:
-    """Write a batch's snapshot (replacing an earlier attempt of the same
-    batch) and return it read back."""
-    path = f"{root}/versions/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(path)
-    return merged.sparkSession.read.parquet(path)
+def write_batch_version(root: str, merged: DataFrame, batch_id: int) -> str:
+    """Write a batch's snapshot to a folder of its own (a replayed batch
+    writes a new one) and return the folder."""
+    path = f"{root}/versions/batch={batch_id}-{new_run_id()}"
+    merged.write.mode("errorifexists").parquet(path)
+    return path
 
 
-def commit_version(spark: SparkSession, root: str, batch_id: int) -> None:
+def commit_version(spark: SparkSession, root: str, batch_id: int, path: str) -> None:
     """Make a written version current: the commit row is the last write."""
-    (spark.createDataFrame([(batch_id,)], "batch_id long")
+    (spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{root}/commits"))
 
@@ -61,10 +62,10 @@ def merging_handler(root: str, candidates: Callable[[DataFrame], DataFrame],
         version = current_version(spark, root)
         state = spark.read.parquet(version) if version else initial(spark)
         merged = latest_per_key(state.unionByName(candidates(batch)), keys, order, payload)
-        written = write_version(root, merged.select(*keys, *payload), batch_id)
-        commit_version(spark, root, batch_id)
+        path = write_batch_version(root, merged.select(*keys, *payload), batch_id)
+        commit_version(spark, root, batch_id, path)
         if after is not None:
-            after(written, state, batch_id)
+            after(spark.read.parquet(path), state, batch_id)
 
     return handle
 

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from driftwood.operators import features
@@ -48,7 +47,7 @@ def test_life_holdout_leak_makes_error_small(spark, cars):
 
 def test_draft_unit_reload_is_identical(spark, cars, scratch):
     out = models.draft_unit_job(cars, models.PRICE, f"{scratch}/unit", f"{scratch}/pred")
-    reloaded = models.score_draft_unit(PipelineModel.load(f"{scratch}/unit"), cars).select(
+    reloaded = models.score_draft_unit(models.load_draft_unit(spark, f"{scratch}/unit"), cars).select(
         "listing_id", F.col("predicted_price").alias("again"))
     diff = reloaded.join(out, "listing_id").where(
         ~F.col("predicted_price").eqNullSafe(F.col("again")))
