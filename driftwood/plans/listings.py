@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.cars import price_per_mile
 from driftwood.functions.numbers import whole_long
 from driftwood.functions.text import split_csv_line, unquote_field
-from driftwood.operators.joins import broadcast_if_small
+from driftwood.operators.joins import broadcast_if_small, release_measured
 from driftwood.session import ensure_checkpoint_root, materialize
 from driftwood.sources import csv_lines, sinks
 from driftwood.sources.files import csv_name
@@ -155,6 +155,7 @@ def prepare_listings_job(lines: DataFrame, staged_root: str, listings_path: str,
     rejects = (classified.where(F.col("reason").isNotNull())
                .select("file_name", "line_no", "reason", "column"))
     sinks.write_quarantine(rejects, rejects_root)
+    release_measured()
     return table
 
 

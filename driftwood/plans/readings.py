@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.dates import date_parts, parse_strict_date
 from driftwood.functions.numbers import whole_long
 from driftwood.functions.readings import pm25_category
-from driftwood.operators.joins import broadcast_if_small
+from driftwood.operators.joins import broadcast_if_small, release_measured
 from driftwood.plans import feature_store
 from driftwood.session import ensure_checkpoint_root, materialize
 from driftwood.sources import csv_lines, sinks
@@ -206,6 +206,7 @@ def clean_readings_job(lines: DataFrame, staged_root: str, rejects_root: str,
     clean = _clean_from_classified(classified)
     sinks.write_staged_csv(clean, staged_root)
     sinks.write_quarantine(reject_rows(classified), rejects_root)
+    release_measured()
     return clean.select(*CLEAN_COLUMNS)
 
 
@@ -254,6 +255,7 @@ def load_readings_job(lines: DataFrame, warehouse_path: str) -> DataFrame:
         return spark.createDataFrame([], WAREHOUSE_SCHEMA)
     appended = sinks.append_rows(rows, warehouse_path)
     rows.unpersist()
+    release_measured()
     return appended
 
 

@@ -25,8 +25,12 @@ LINES_SCHEMA = "file_name string, line_no long, line string"
 
 def read_drops(spark: SparkSession, landing: str, schema: str = LINES_SCHEMA,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of drop rows with the path of the drop each row came from."""
-    reader = spark.readStream.schema(schema)
+    """Stream of drop rows with the path of the drop each row came from.
+
+    Drops may land as files or as folders of files anywhere below
+    ``landing``.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing).withColumn("drop_path", F.col("_metadata.file_path"))

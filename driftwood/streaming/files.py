@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.operators.joins import release_measured
 from driftwood.plans import listings, models, readings
 from driftwood.session import ensure_checkpoint_root, materialize
 from driftwood.sources import sinks
@@ -42,6 +43,7 @@ def readings_batch(root: str):
         sinks.write_quarantine(readings.reject_rows(classified), paths["rejects"])
         drops.record(names, paths["ledger"], batch_id)
         names.unpersist()
+        release_measured()
 
     return handle
 
@@ -77,6 +79,7 @@ def listings_batch(root: str, now: dt.datetime | None):
         sinks.write_quarantine(rejects, paths["rejects"])
         drops.record(names, paths["ledger"], batch_id)
         names.unpersist()
+        release_measured()
 
     return handle
 
@@ -121,6 +124,7 @@ def refresh_batch(root: str, now: dt.datetime | None, forest: dict):
         models.save(model, paths["model"])
         scored = models.score_prices(model, table, key=REFRESH_KEY)
         sinks.write_version(scored, paths["predictions"])
+        release_measured()
 
     return handle
 

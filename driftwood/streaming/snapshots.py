@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.operators.joins import broadcast_if_small
+from driftwood.operators.joins import broadcast_if_small, release_measured
 from driftwood.operators.latest import latest_per_key
 from driftwood.plans import feature_store, links
 from driftwood.session import ensure_checkpoint_root, materialize
@@ -66,6 +66,7 @@ def merging_handler(root: str, candidates: Callable[[DataFrame], DataFrame],
         commit_version(spark, root, batch_id, path)
         if after is not None:
             after(spark.read.parquet(path), state, batch_id)
+        release_measured()
 
     return handle
 
@@ -97,7 +98,7 @@ def station_features_stream(spark: SparkSession, readings_dir: str, initial: Dat
     stored versions and dropped from the result.
     """
     ensure_checkpoint_root(spark)
-    reader = spark.readStream.schema(READINGS_SCHEMA)
+    reader = spark.readStream.schema(READINGS_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(readings_dir)
@@ -164,7 +165,7 @@ def catalogue_link_stream(spark: SparkSession, pages_dir: str, landed: DataFrame
                               lambda s: s.createDataFrame([], empty), ["file_name"],
                               ["fetched_at", "page_id", "pos"], ["fetched_at", "page_id", "pos", "url"],
                               after=emit)
-    reader = spark.readStream.schema(PAGES_SCHEMA)
+    reader = spark.readStream.schema(PAGES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     run_available(reader.parquet(pages_dir), handler, f"{root}/checkpoint")

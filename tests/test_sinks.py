@@ -31,3 +31,12 @@ def test_versions_accumulate_and_newest_complete_is_current(spark, scratch):
     os.makedirs(f"{root}/version=99999999999999999999-zzzzzzzz")
     assert sinks.read_current(spark, root).count() == 5
     assert len([d for d in os.listdir(root) if d.startswith("version=")]) == 3
+
+
+def test_measured_side_never_answers_a_later_read(spark, scratch):
+    from driftwood.operators.joins import broadcast_if_small
+    path = f"{scratch}/ledger"
+    spark.range(3).write.parquet(path)
+    assert broadcast_if_small(spark.read.parquet(path)).count() == 3
+    spark.range(2).write.mode("append").parquet(path)
+    assert broadcast_if_small(spark.read.parquet(path)).count() == 5
