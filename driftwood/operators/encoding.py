@@ -9,10 +9,11 @@ Unicode form all matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.operators.joins import broadcast_if_small
+from driftwood.operators.ranking import number_within
 
 CATEGORY_COLUMNS = ["brand", "model", "fuel_type", "transmission"]
 
@@ -39,18 +40,16 @@ def label_counts(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFr
 def label_codes(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Sorted-label encoder: each column's distinct labels coded 0, 1, ... in
     ascending code-point order (Spark compares strings by UTF-8 bytes, which
-    orders by code point)."""
-    w = Window.partitionBy("column_name").orderBy("label")
-    return (category_vocabulary(df, columns)
-            .withColumn("code", (F.row_number().over(w) - 1).cast("long")))
+    orders by code point).  The numbering is distributed: no column's
+    vocabulary is gathered in one task."""
+    return number_within(category_vocabulary(df, columns), "column_name", [F.col("label")])
 
 
 def frequency_codes(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Frequency encoder: most common label first, ties by label; code k (the
     label count) is left for unseen labels and NULL."""
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("label"))
-    return (label_counts(df, columns)
-            .withColumn("code", (F.row_number().over(w) - 1).cast("long"))
+    return (number_within(label_counts(df, columns), "column_name",
+                          [F.col("n").desc(), F.col("label").asc()])
             .select("column_name", "label", "code", "n"))
 
 

@@ -84,3 +84,20 @@ def test_holdout_split_is_a_function_of_the_key(spark):
     odd = spark.createDataFrame([(v,) for v in [-5, 0, 2**40, -(2**62)]], "listing_id long")
     assert {r.s for r in odd.select(features.holdout_side(F.col("listing_id")).alias("s"))
             .collect()} <= {"train", "test"}
+
+
+def test_number_within_matches_sorted_ranks_across_partitions(spark):
+    import random
+
+    from driftwood.operators.ranking import number_within
+    rng = random.Random(7)
+    rows = [(g, f"l{rng.randrange(10**6):06d}-{i}", rng.randrange(5))
+            for g in ["a", "b", "c"] for i in range(700)]
+    df = spark.createDataFrame(rows, "g string, label string, n long").repartition(5)
+    got = {(r.g, r.label): r.code for r in number_within(
+        df, "g", [F.col("n").desc(), F.col("label").asc()]).collect()}
+    want = {}
+    for g in ["a", "b", "c"]:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        want.update({(g, r[1]): i for i, r in enumerate(members)})
+    assert got == want
