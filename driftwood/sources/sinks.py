@@ -208,6 +208,46 @@ def read_csv_strict(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             .withColumn("file_path", F.col("_metadata.file_path")))
 
 
+def inferred_types(rows: DataFrame, file_col: str) -> DataFrame:
+    """Type of every column in every file, inferred from its text cells:
+    ``file_col, column_name, type``.
+
+    A column is ``bigint`` when all its non-NULL cells read as whole numbers,
+    else ``double`` when all read as numbers, else ``timestamp`` when all read
+    as timestamps, else ``string`` (also for a column with no values).  All
+    files are inferred in one partial aggregate: no job per file.
+    """
+    cols = [c for c in rows.columns if c != file_col]
+    aggs = []
+    for c in cols:
+        text = F.col(c).cast("string")
+        present = text.isNotNull()
+        for kind in ("long", "double", "timestamp"):
+            ok = ~present | text.try_cast(kind).isNotNull()
+            aggs.append(F.bool_and(ok).alias(f"{c}__{kind}"))
+        aggs.append(F.count(text).alias(f"{c}__n"))
+    wide = rows.groupBy(file_col).agg(*aggs)
+
+    def kind(c):
+        some = F.col(f"{c}__n") > 0
+        return (F.when(some & F.col(f"{c}__long"), F.lit("bigint"))
+                .when(some & F.col(f"{c}__double"), F.lit("double"))
+                .when(some & F.col(f"{c}__timestamp"), F.lit("timestamp"))
+                .otherwise(F.lit("string")))
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), kind(c).alias("type"))
+                      for c in cols])
+    return wide.select(file_col, F.inline(pairs))
+
+
+def staged_column_types(spark: SparkSession, staged_root: str) -> DataFrame:
+    """Per staged file, the type of each column inferred from that file alone."""
+    rows = (spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false")
+            .csv(staged_root))
+    rows = rows.drop(RUN) if RUN in rows.columns else rows
+    return inferred_types(rows, STAGED_NAME)
+
+
 def write_quarantine(rejects: DataFrame, root: str, file_col: str = "file_name") -> str:
     """Write reject rows as Parquet in a new run folder, one folder per source
     file; a file's newest run holds its current rejects."""

@@ -76,3 +76,18 @@ def test_download_rerun_skips_landed_files(spark, scratch):
     assert again.error == "already landed" and again.size_bytes == 2
     with open(f"{landing}/a.csv", "rb") as fh:
         assert fh.read() == b"x\n"
+
+
+def test_types_are_inferred_per_file(spark, scratch):
+    a = spark.createDataFrame([("a.csv", 2, "1", "2.5"), ("a.csv", 3, "2", "3")],
+                              "source_file string, line_no long, x string, y string")
+    b = spark.createDataFrame([("b.csv", 2, "x1", None), ("b.csv", 3, "3", None)],
+                              "source_file string, line_no long, x string, y string")
+    sinks.write_staged_csv(a.unionByName(b), f"{scratch}/staged")
+    got = {(r.staged_name, r.column_name): r.type
+           for r in sinks.staged_column_types(spark, f"{scratch}/staged").collect()}
+    assert got[("transformed_a.csv", "x")] == "bigint"
+    assert got[("transformed_a.csv", "y")] == "double"
+    assert got[("transformed_b.csv", "x")] == "string"
+    assert got[("transformed_b.csv", "y")] == "string"
+    assert got[("transformed_a.csv", "source_file")] == "string"
