@@ -27,3 +27,36 @@ def test_reused_name_is_ignored_and_restart_adds_nothing(spark, scratch):
     assert sorted((r.source_file, r.station_id) for r in again.collect()) == got
     rejects = spark.read.parquet(f"{out}/rejects").collect()
     assert [(r.file_name, r.line_no, r.reason) for r in rejects] == [("b.csv", 3, "bad_date")]
+
+
+def test_link_stream_emits_each_name_once(spark, scratch):
+    import datetime as dt
+
+    from driftwood.streaming import snapshots
+    pages_dir, out = f"{scratch}/pages", f"{scratch}/links"
+    schema = "page_id long, url string, fetched_at timestamp, http_status long, html string"
+
+    def land(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{pages_dir}/{name}")
+
+    # Made-up catalogue pages for the test.
+    land("p1", [(1, "https://h/a", dt.datetime(2024, 1, 1), 200,
+                 "<a href='/d/x.csv'>x</a><a href='/d/y.csv'>y</a>")])
+    landed = spark.createDataFrame([("y.csv",)], "file_name string")
+    emitted = []
+    first = snapshots.catalogue_link_stream(spark, pages_dir, landed, out,
+                                            download=lambda df: emitted.extend(
+                                                r.file_name for r in df.collect()))
+    assert [(r.file_name, r.page_id) for r in first.collect()] == [("x.csv", 1)]
+    land("p2", [(2, "https://h/b", dt.datetime(2024, 2, 1), 200,
+                 "<a href='/e/x.csv'>x</a><a href='/e/z.csv'>z</a>"),
+                (3, "https://h/c", dt.datetime(2024, 3, 1), 503, "<a href='/f/w.csv'>w</a>")])
+    second = snapshots.catalogue_link_stream(spark, pages_dir, landed, out,
+                                             download=lambda df: emitted.extend(
+                                                 r.file_name for r in df.collect()))
+    got = sorted((r.file_name, r.url, r.page_id) for r in second.collect())
+    assert got == [("x.csv", "https://h/e/x.csv", 2), ("z.csv", "https://h/e/z.csv", 2)]
+    snapshots.catalogue_link_stream(spark, pages_dir, landed, out,
+                                    download=lambda df: emitted.extend(
+                                        r.file_name for r in df.collect()))
+    assert sorted(emitted) == ["x.csv", "z.csv"]
