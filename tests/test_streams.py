@@ -60,3 +60,35 @@ def test_link_stream_emits_each_name_once(spark, scratch):
                                     download=lambda df: emitted.extend(
                                         r.file_name for r in df.collect()))
     assert sorted(emitted) == ["x.csv", "z.csv"]
+
+
+def test_feature_stream_ignores_arrival_order(spark, scratch):
+    import datetime as dt
+
+    from driftwood.streaming import snapshots
+    schema = snapshots.READINGS_SCHEMA
+    t0 = dt.datetime(2024, 1, 1)
+
+    def reading(rid, station, day, time, color):
+        return (rid, "f", station, None, None, None, None, None, None, None,
+                dt.date(2024, 1, day), time, color, color * 10, float(color), t0)
+
+    rows = [reading(1, "s1", 2, "07:00", 1), reading(2, "s1", 2, "7:00", 2),
+            reading(3, "s1", 1, "09:00", 3), reading(4, "s2", 1, "07:00", 4),
+            reading(5, "s2", 1, "bad", 5), reading(6, "s3", 3, "00:00", 1)]
+    initial = spark.createDataFrame(
+        [("s2", dt.datetime(2024, 1, 1, 7, 0), 9, 90, 9.0, t0),
+         ("s4", dt.datetime(2023, 1, 1), 1, 10, None, t0)],
+        "station_id string, event_timestamp timestamp, pm25_color_id long, pm25_aqi long, "
+        "pm25_value double, materialized_at timestamp")
+    results = []
+    for k, order in enumerate([[0, 1, 2, 3, 4, 5], [5, 4, 3, 2, 1, 0]]):
+        folder = f"{scratch}/r{k}"
+        for i, j in enumerate(order):
+            spark.createDataFrame([rows[j]], schema).write.parquet(f"{folder}/d{i}")
+        snap = snapshots.station_features_stream(spark, folder, initial, f"{scratch}/s{k}",
+                                                 max_files_per_trigger=2 + k)
+        results.append(sorted((r.station_id, r.pm25_color_id) for r in snap.collect()))
+    # s1: two readings tie on time, the greater reading id wins; s2: the
+    # reading ties with the stored row and wins; s4 keeps its stored row.
+    assert results[0] == results[1] == [("s1", 2), ("s2", 4), ("s3", 1), ("s4", 1)]
