@@ -250,7 +250,8 @@ def price_model_job(listings: DataFrame, model_path: str | None = None,
 def life_model_job(listings: DataFrame, model_path: str | None = None,
                    predictions_path: str | None = None, **forest) -> DataFrame:
     """Train the remaining-life forest, store it apart from the price model,
-    score every listing and replace the life predictions table."""
+    score every listing and replace the life predictions table with a new
+    version."""
     model = fit(listings, LIFE, **forest)
     if model_path:
         save(model, model_path)
