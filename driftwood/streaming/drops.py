@@ -5,8 +5,9 @@ drop holds every line of the raw files it carries.  A ledger table records
 each processed file name with the batch that processed it.  A batch handles
 only names missing from the ledger, writes its outputs keyed by file name in
 a new run folder (readers take each file's newest run, so a replayed batch
-supersedes its earlier attempt) and records the names last.  A later drop that reuses a processed name is
-ignored; a restart resumes from the stream checkpoint.
+supersedes its earlier attempt) and records the names last.  A later drop
+that reuses a processed name is ignored; a restart resumes from the stream
+checkpoint.
 """
 
 from __future__ import annotations
