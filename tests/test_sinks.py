@@ -40,3 +40,13 @@ def test_measured_side_never_answers_a_later_read(spark, scratch):
     assert broadcast_if_small(spark.read.parquet(path)).count() == 3
     spark.range(2).write.mode("append").parquet(path)
     assert broadcast_if_small(spark.read.parquet(path)).count() == 5
+
+
+def test_materialize_writes_under_the_checkpoint_root(spark):
+    from driftwood.session import checkpoint_root, materialize
+    from driftwood.sources.sinks import local_path
+    df = spark.range(10).selectExpr("id", "id * 2 AS twice")
+    out = materialize(df, "materialize_check")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
+    root = local_path(checkpoint_root(spark))
+    assert all(local_path(f).startswith(root) for f in out.inputFiles())
