@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.llm import exact_dedup, mixing
 from driftwood.llm import personal_data as pii
 
 
@@ -31,3 +32,19 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *map(count, pii.BASE_KINDS),
                         F.sha2(_listed(base), 256).alias("base_sha256"),
                         _listed(spans).alias("spans"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, repeated or left out so that the sources reach their
+    target shares, in random order; ``copy`` numbers a document's copies."""
+    return mixing.mix(table(spark, root, "documents"), copy="copy")
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Exact duplicates among all documents: the lower half of the id range is
+    the snapshot, the upper half the batch that comes in."""
+    docs = table(spark, root, "documents")
+    first, last = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    middle = ((first or 0) + (last or 0)) // 2
+    return exact_dedup.dedup(docs.where(F.coalesce("doc_id", F.lit(middle)) <= middle),
+                             docs.where(F.col("doc_id") > middle))
