@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import exact_dedup, mixing
+from driftwood.llm import exact_dedup, mixing, packing, token_files
 from driftwood.llm import personal_data as pii
 
 
@@ -13,6 +15,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _listed(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.array_join(F.transform(
@@ -48,3 +55,17 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     middle = ((first or 0) + (last or 0)) // 2
     return exact_dedup.dedup(docs.where(F.coalesce("doc_id", F.lit(middle)) <= middle),
                              docs.where(F.col("doc_id") > middle))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens."""
+    return packing.pack(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def token_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of each document's ids in token files that
+    hold the whole corpus, read back from the files."""
+    folder = token_files.new_folder(spark)
+    manifest = token_files.write_token_files(
+        table(spark, root, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, folder, manifest)
