@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import exact_dedup, mixing, packing, token_files
+from driftwood.llm import exact_dedup, language, mixing, packing, simhash, token_files
 from driftwood.llm import personal_data as pii
 
 
@@ -69,3 +69,18 @@ def token_offsets(spark: SparkSession, root: str) -> DataFrame:
     manifest = token_files.write_token_files(
         table(spark, root, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_token_files(spark, folder, manifest)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of each document."""
+    return simhash.near_duplicates(table(spark, root, "documents"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document. A quarter of the documents, drawn
+    by a checksum of their ids, is held out of the training."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit(docs.where(~held_out))
+    return language.predict(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
