@@ -7,8 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import exact_dedup, language, mixing, packing, simhash, token_files
+from driftwood.llm import (
+    exact_dedup,
+    fingerprints,
+    language,
+    line_dedup,
+    mixing,
+    packing,
+    simhash,
+    token_files,
+    url_filter,
+)
 from driftwood.llm import personal_data as pii
+from driftwood.llm.frames import text_or_empty
+from driftwood.operators.joins import broadcast_if_small
+from driftwood.session import materialize
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,3 +97,49 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     return language.predict(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+# What is known of some hosts and paths: the most specific rule that fits counts.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document, and how alike it is to the fingerprints of
+    an edited text and of the next document.
+
+    The edited text has the second half of the document replaced by as many
+    characters of the next document, in descending order of ids.
+    """
+    docs = table(spark, root, "documents").select("doc_id", text_or_empty().alias("text"))
+    lexicon = fingerprints.build_lexicon(docs)
+    own = materialize(docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), fingerprints.fingerprint(
+        F.col("text"), lexicon).alias("fingerprint")), "fingerprints")
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    order = materialize(fingerprints.with_next(own.select("doc_id", "n_chars"), "doc_id"), "next-documents")
+    # Only the two halves that make up an edited text are shuffled.
+    sizes = order.select("doc_id", "next_key", half.alias("half"))
+    starts = docs.join(broadcast_if_small(sizes.select("doc_id", "half", "next_key")), "doc_id").select(
+        "doc_id", "next_key", F.expr("left(text, length(text) - half)").alias("start"))
+    ends = (docs.withColumnRenamed("doc_id", "next_key")
+            .join(broadcast_if_small(sizes), "next_key").select("doc_id", F.expr("left(text, half)").alias("end")))
+    edited = starts.join(ends, "doc_id").select("doc_id", "next_key", F.concat("start", "end").alias("edited"))
+    made = edited.select("doc_id", "next_key", F.sha2("edited", 256).alias("edited_sha256"),
+                         fingerprints.fingerprint(F.col("edited"), lexicon).alias("edited_fingerprint"))
+    after = own.select(F.col("doc_id").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
+    return materialize(made, "edited").join(own, "doc_id").join(after, "next_key").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed: by the most specific rule that
+    fits it, else by trees trained on the addresses that rules decide."""
+    pages = table(spark, root, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier one."""
+    return line_dedup.dedup_lines(table(spark, root, "documents"))
