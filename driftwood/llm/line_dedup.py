@@ -91,12 +91,16 @@ def line_table(rows: DataFrame, similarity: float) -> DataFrame:
                                   " prefix array<struct<word:long,at:int>>")
 
 
-def candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of classes ``a``, earlier, and ``b`` that prefix, length and
-    position filters leave."""
-    entries = classes.select("words_id", "n", "first", F.inline("prefix"))
-    a, b = (entries.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("words_id", "n", "first", "at")])
-            for side in "ab")
+def entries(classes: DataFrame) -> DataFrame:
+    """A row for each prefix word of each class."""
+    return classes.select("words_id", "n", "first", F.inline("prefix"))
+
+
+def candidates(earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a class ``a`` of the entries ``earlier`` and a class ``b``, after
+    it, of the entries ``later`` that prefix, length and position filters leave."""
+    a, b = (side.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("words_id", "n", "first", "at")])
+            for side, name in ((earlier, "a"), (later, "b")))
     lengths = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
     most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     needed = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-9
@@ -104,16 +108,24 @@ def candidates(classes: DataFrame, similarity: float) -> DataFrame:
             .select(F.col("words_id_a").alias("a"), F.col("words_id_b").alias("b")).distinct())
 
 
-def _words(line: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(line, " "), lambda w: w != ""))
+def word_sets(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """``words_id`` and the hashed distinct ``words`` of the classes whose first
+    lines ``places`` names; each text is split once."""
+    wanted = places.groupBy("id").agg(F.collect_list(F.struct("line", "words_id")).alias("wanted"))
+
+    def words(line: Column) -> Column:
+        return F.array_distinct(F.transform(F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.xxhash64(w)))
+
+    found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("wanted", lambda p: F.struct(
+        p["words_id"].alias("words_id"), words(F.get(lines, p["line"])).alias("words"))))[0]
+    return rows.join(broadcast_if_small(wanted), "id").select(F.inline(found)).dropDuplicates(["words_id"])
 
 
 def matches(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """The classes ``words_id`` that match an earlier class, verified on the words."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("words_id")).distinct()
     places = classes.join(wanted, "words_id", "left_semi").select("words_id", "first.*")
-    texts = materialize(rows.join(broadcast_if_small(places), "id").select(
-        "words_id", _words(F.split("text", "\n")[F.col("line")]).alias("words")), "candidate-lines")
+    texts = materialize(word_sets(places, rows), "candidate-lines")
     both = (pairs.join(texts.select(F.col("words_id").alias("a"), F.col("words").alias("words_a")), "a")
             .join(texts.select(F.col("words_id").alias("b"), F.col("words").alias("words_b")), "b"))
     shared = F.size(F.array_intersect("words_a", "words_b"))
@@ -121,14 +133,30 @@ def matches(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: f
     return both.where(shared >= similarity * union - 1e-9).select(F.col("b").alias("words_id")).distinct()
 
 
+def later_classes(classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """All classes that match an earlier one.
+
+    Each class is first compared with the earliest one that shares a prefix
+    word, which settles the members of a large group of near copies one by one.
+    Only classes without a match so far are compared with all earlier ones.
+    """
+    every = entries(classes)
+    heads = every.groupBy("word").agg(F.min(F.struct("first", "words_id", "n", "at")).alias("head")).select(
+        "word", "head.*")
+    pairs = materialize(candidates(heads, every, similarity), "line-pairs")
+    settled = materialize(matches(pairs, classes, rows, similarity), "later-lines")
+    rest = entries(classes.join(settled, "words_id", "left_anti"))
+    pairs = materialize(candidates(every, rest, similarity).join(pairs, ["a", "b"], "left_anti"), "line-pairs")
+    return settled.unionByName(matches(pairs, classes, rows, similarity))
+
+
 def repeated_lines(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``id`` and ``lines``, the numbers (from zero) of the lines to remove."""
     lines = materialize(line_table(rows, similarity), "lines")
     classes = materialize(lines.groupBy("words_id").agg(
         F.min(F.struct("id", "line")).alias("first"), F.first("n").alias("n"),
         F.first("prefix").alias("prefix")), "line-classes")
-    pairs = materialize(candidates(classes, similarity), "line-pairs")
-    later = matches(pairs, classes, rows, similarity).withColumn("later", F.lit(True))
+    later = later_classes(classes, rows, similarity).withColumn("later", F.lit(True))
     judged = classes.select("words_id", "first").join(later, "words_id", "left")
     gone = lines.select("id", "line", "words_id").join(judged, "words_id").where(
         F.col("later").isNotNull() | (F.struct("id", "line") != F.col("first")))
