@@ -28,7 +28,7 @@ LOW_SHARE, HIGH_SHARE = 0.001, 0.05
 SUBSETS = 32
 SEED = 7
 # The lexicon is a table of one byte per slot; terms are told apart by a hash.
-SLOT_BITS = 20
+SLOT_BITS = 18
 BLOCK_BITS = 10
 PART_DIGITS = 8
 
