@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.cars import car_age, mileage_per_year, price_per_mile, remaining_useful_life
 from driftwood.functions.dates import event_time, parse_strict_date
+from driftwood.functions.html import attr_value, tags
+from driftwood.functions.numbers import number
 from driftwood.functions.readings import pm25_category
+from driftwood.functions.urls import resolve_url
 
 
 def test_pm25_category_bands(spark):
@@ -81,3 +84,24 @@ def test_broadcast_if_small_checks_rows_and_bytes(spark):
     assert hinted(broadcast_if_small(df))
     assert not hinted(broadcast_if_small(df, max_rows=10))
     assert not hinted(broadcast_if_small(df, max_bytes=1000))
+
+
+def test_links_behind_scripts_and_tight_attributes(spark):
+    html = ("<script>if (a <!-- b) {}</script><a class=\"c\"href=\"x.csv\">1</a><!-- <script> -->"
+            "<a href='y.csv'id=1>2</a><a title=x>3</a>")
+    tag = F.explode(tags(F.lit(html), "a")).alias("t")
+    rows = spark.range(1).select(tag).select(attr_value(F.col("t"), "href").alias("h")).collect()
+    assert [r.h for r in rows] == ["x.csv", "y.csv", None]
+
+
+def test_absolute_links_stay_as_they_are(spark):
+    refs = ["HTTP://Example.com/A?", "https://a.org/b#", "mailto:x", "c.csv?"]
+    rows = spark.createDataFrame([(r,) for r in refs], "r string").select(
+        resolve_url(F.lit("http://h.org/p/"), F.col("r"))["url"].alias("u")).collect()
+    assert [r.u for r in rows][:3] == refs[:3]
+
+
+def test_numbers_have_no_type_suffix(spark):
+    texts = ["2d", "2f", "2", " 4.0 ", "-1e3", ".5", "NaN", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(number(F.col("t")).alias("n")).collect()
+    assert [r.n for r in rows] == [None, None, 2.0, 4.0, -1000.0, 0.5, None, None, None]
