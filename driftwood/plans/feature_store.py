@@ -77,12 +77,18 @@ def materialize_station_features(readings: DataFrame, snapshot: DataFrame, runs:
     """The snapshot brought forward to ``end`` (default: now).
 
     Readings count when their event time lies in (last successful end, end];
-    with no successful run every reading up to ``end`` counts.
+    with no successful run every reading up to ``end`` counts.  The window
+    also bounds the readings' date, which prunes the scan; a day is added on
+    each side, as event times follow from date and time.
     """
     end_col = F.lit(end) if end is not None else F.current_timestamp()
     # The run history is a handful of rows; its one aggregate value becomes a
     # literal, so the time filter prunes rows before the shuffle.
     last_end = last_successful_end(runs).first()["last_end"]
+    day = F.date_add(F.to_date(end_col), 1)
+    readings = readings.where(F.col("date") <= day)
+    if last_end is not None:
+        readings = readings.where(F.col("date") >= F.date_sub(F.to_date(F.lit(last_end)), 1))
     rows = feature_rows(readings).where(F.col("event_timestamp") <= end_col)
     if last_end is not None:
         rows = rows.where(F.col("event_timestamp") > F.lit(last_end))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions.dates import date_parts, parse_strict_date
-from driftwood.functions.numbers import whole_long
+from driftwood.functions.numbers import number, whole_long
 from driftwood.functions.readings import pm25_category
 from driftwood.operators.joins import broadcast_if_small, release_measured
 from driftwood.plans import feature_store
@@ -77,7 +77,7 @@ def classified_lines(lines: DataFrame, files: DataFrame | None = None,
                        csv_lines.has_column("pm25_color_id").alias("has_color"),
                        *cells)
     date = parse_strict_date(F.col("date"))
-    color_num = F.expr("try_cast(pm25_color_id AS DOUBLE)")
+    color_num = number(F.col("pm25_color_id"))
     reason = (F.when(~F.col("has_date"), F.lit(NO_DATE_COLUMN))
               .when(F.col("too_long"), F.lit(TOO_MANY_FIELDS))
               .when(date.isNull(), F.lit(BAD_DATE))
@@ -287,7 +287,10 @@ def load_and_refresh_job(lines: DataFrame, warehouse_path: str, store_root: str,
         if not failed.isEmpty():
             raise RuntimeError(f"publishing failed for {failed.count()} files")
     load_readings_job(lines, warehouse_path)
-    warehouse = spark.read.parquet(warehouse_path)
+    if sinks.path_exists(spark, warehouse_path):
+        warehouse = spark.read.parquet(warehouse_path)
+    else:  # no file has been loaded yet
+        warehouse = spark.createDataFrame([], WAREHOUSE_SCHEMA)
     feature_store.register_feature_view(spark, warehouse)
     return feature_store.materialize_job(warehouse, store_root, end)
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators.joins import broadcast_if_small
+from driftwood.session import materialize
 
 # CSV options for staged files: RFC 4180 quoting (a quote inside a quoted
 # field is doubled), text kept exactly as it is (no trimming), a header row.
@@ -298,12 +299,15 @@ def append_new_files(rows: DataFrame, table_path: str, file_col: str = "source_f
 
 def append_rows(rows: DataFrame, table_path: str) -> DataFrame:
     """Append ``rows`` to the table at ``table_path`` and return exactly the
-    rows this call wrote (tagged with a run id, read back from storage)."""
-    spark = rows.sparkSession
-    batch = uuid.uuid4().hex
-    rows.withColumn("load_batch", F.lit(batch)).write.mode("append").parquet(table_path)
-    return (spark.read.parquet(table_path).where(F.col("load_batch") == batch)
-            .drop("load_batch"))
+    rows this call wrote.
+
+    The rows are computed once into the shared work folder and appended from
+    there, so the table gets no extra column, is not read back, and stays as
+    it was if computing them fails.
+    """
+    ready = materialize(rows, "append")
+    ready.write.mode("append").parquet(table_path)
+    return ready
 
 
 # --- byte-identical copies ------------------------------------------------------

@@ -1,7 +1,10 @@
 """File-drop streams with exactly-once processing per file name.
 
-Raw drops land as Parquet line tables ``(file_name, line_no, line)``; one
-drop holds every line of the raw files it carries.  A ledger table records
+Raw drops land as Parquet line tables ``(file_name, line_no, line)``.  A drop
+is a folder that is moved into place whole; it holds every line of the raw
+files it carries, in any number of part files.  The stream announces part
+files, and the first one that names a raw file brings in all of its lines, read
+from the drop's folder, however the parts fall into batches.  A ledger table records
 each processed file name with the batch that processed it.  A batch handles
 only names missing from the ledger, writes its outputs keyed by file name in
 a new run folder (readers take each file's newest run, so a replayed batch
@@ -13,12 +16,14 @@ checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.operators.joins import broadcast_if_small
+from driftwood.session import materialize
 from driftwood.sources.sinks import path_exists
 
 LINES_SCHEMA = "file_name string, line_no long, line string"
@@ -43,20 +48,26 @@ def ledger_names(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.createDataFrame([], "file_name string")
 
 
-def one_drop_per_name(batch: DataFrame) -> DataFrame:
-    """Keep, for each file name, only the lines of one drop (the first by
-    path), so two drops reusing a name in one batch never mix."""
-    first = batch.groupBy("file_name").agg(F.min("drop_path").alias("drop_path"))
-    return batch.join(broadcast_if_small(first), ["file_name", "drop_path"], "left_semi")
-
-
 def unprocessed(batch: DataFrame, ledger: str) -> DataFrame:
-    """Lines of the batch whose file name the ledger does not hold yet."""
+    """All lines of the raw files that the batch announces and the ledger does
+    not hold yet.
+
+    If several drops carry a name, the lines of the first by folder count, so
+    two drops that reuse a name never mix.
+    """
     spark = batch.sparkSession
-    lines = one_drop_per_name(batch)
-    new = (lines.select("file_name").distinct()
-           .join(broadcast_if_small(ledger_names(spark, ledger)), "file_name", "left_anti"))
-    return lines.join(broadcast_if_small(new), "file_name", "left_semi")
+    folder = F.regexp_replace("drop_path", "/[^/]*$", "")
+    first = batch.groupBy("file_name").agg(F.min(folder).alias("folder"))
+    new = materialize(first.join(broadcast_if_small(ledger_names(spark, ledger)), "file_name", "left_anti"),
+                      "new-drops")
+    folders = [unquote(r["folder"]) for r in new.select("folder").distinct().collect()]
+    lines = [f.name for f in batch.schema if f.name != "drop_path"]
+    if not folders:
+        return batch.limit(0).select(*lines)
+    schema = batch.select(*lines).schema
+    landed = spark.read.schema(schema).parquet(*folders).withColumn(
+        "folder", F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+    return landed.join(broadcast_if_small(new), ["file_name", "folder"], "left_semi").select(*lines)
 
 
 def record(names: DataFrame, ledger: str, batch_id: int) -> None:

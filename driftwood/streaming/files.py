@@ -25,7 +25,7 @@ from driftwood.streaming import drops
 
 def _layout(root: str) -> dict[str, str]:
     return {k: f"{root}/{k}" for k in
-            ["staged", "rows", "rejects", "ledger", "checkpoint", "model", "predictions"]}
+            ["staged", "rows", "rejects", "ledger", "checkpoint", "model", "predictions", "refreshed"]}
 
 
 def readings_batch(root: str):
@@ -108,22 +108,29 @@ REFRESH_KEY = ["source_file", "line_no"]
 
 
 def refresh_batch(root: str, now: dt.datetime | None, forest: dict):
+    """Load a batch, then refresh the model if the table holds files that no
+    finished refresh has seen.
+
+    The files are recorded after the predictions are written: a run that stops
+    while it fits finds them again and fits then.
+    """
     paths = _layout(root)
     load = listings_batch(root, now)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = drops.unprocessed(batch, paths["ledger"]).select("file_name", "line_no", "line")
-        fresh = listings.conformed_rows(listings.classified_listing_lines(lines), now)
-        arrived = not fresh.isEmpty()
         load(batch, batch_id)
-        if not arrived:
-            return
         table = _listings_table(spark, paths["rows"])
+        files = table.select(F.col("source_file").alias("file_name")).distinct()
+        fresh = materialize(files.join(drops.ledger_names(spark, paths["refreshed"]), "file_name",
+                                       "left_anti"), "files-to-refresh")
+        if fresh.isEmpty():
+            return
         model = models.fit(table, models.PRICE, key=REFRESH_KEY, **forest)
         models.save(model, paths["model"])
         scored = models.score_prices(model, table, key=REFRESH_KEY)
         sinks.write_version(scored, paths["predictions"])
+        drops.record(fresh, paths["refreshed"], batch_id)
         release_measured()
 
     return handle

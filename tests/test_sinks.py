@@ -50,3 +50,12 @@ def test_materialize_writes_under_the_checkpoint_root(spark):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, df.collect()))
     root = local_path(checkpoint_root(spark))
     assert all(local_path(f).startswith(root) for f in out.inputFiles())
+
+
+def test_append_to_a_table_of_other_origin(spark, scratch):
+    path = f"{scratch}/warehouse"
+    spark.createDataFrame([(1, "old")], "id long, v string").write.parquet(path)
+    new = spark.createDataFrame([(2, "new")], "id long, v string")
+    assert [tuple(r) for r in sinks.append_rows(new, path).collect()] == [(2, "new")]
+    assert spark.read.parquet(path).columns == ["id", "v"]
+    assert spark.read.parquet(path).count() == 2

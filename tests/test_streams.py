@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from driftwood.streaming import files as file_streams
 from tests.helpers import line_rows
 
@@ -92,3 +94,36 @@ def test_feature_stream_ignores_arrival_order(spark, scratch):
     # s1: two readings tie on time, the greater reading id wins; s2: the
     # reading ties with the stored row and wins; s4 keeps its stored row.
     assert results[0] == results[1] == [("s1", 2), ("s2", 4), ("s3", 1), ("s4", 1)]
+
+
+def test_file_spread_over_parts_and_triggers_arrives_whole(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    # Made-up raw lines for the test.
+    lines = ["date,station_id", *[f"2024-01-{d:02d},s{d}" for d in range(1, 29)]]
+    spark.createDataFrame(line_rows({"a.csv": lines, "b.csv": lines[:9]}),
+                          "file_name string, line_no long, line string") \
+        .repartition(5).write.parquet(f"{landing}/drop1")
+    for _ in range(2):  # the second run adds nothing
+        rows = file_streams.readings_file_stream(spark, landing, out, max_files_per_trigger=2)
+        got = sorted((r.source_file, r.station_id) for r in rows.collect())
+        assert got == sorted([("a.csv", f"s{d}") for d in range(1, 29)]
+                             + [("b.csv", f"s{d}") for d in range(1, 9)])
+
+
+def test_refresh_survives_a_failed_fit(spark, scratch, monkeypatch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    header = "Brand,Model,Year,Engine_Size,Fuel_Type,Transmission,Mileage,Doors,Owner_Count,Price"
+    # Made-up cars for the test.
+    cars = [f"Kia,Rio,{2000 + i % 20},1.{i % 5},Petrol,Manual,{9000 + 31 * i},4,{i % 4},{5000 + 17 * i}"
+            for i in range(40)]
+    _drop(spark, landing, "drop1", {"c.csv": [header, *cars]})
+    fit = file_streams.models.fit
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped while fitting")
+
+    monkeypatch.setattr(file_streams.models, "fit", stopped)
+    with pytest.raises(Exception, match="stopped while fitting"):
+        file_streams.refresh_on_arrival(spark, landing, out)
+    monkeypatch.setattr(file_streams.models, "fit", fit)
+    assert file_streams.refresh_on_arrival(spark, landing, out).count() == 40
