@@ -8,7 +8,9 @@ faster than encoding every text.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from tokenizers import Tokenizer
 
 # Words remembered by a process, about 250 bytes each; beyond it the memory
 # starts afresh.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 500_000
 END_ID = 0
 
 
@@ -37,13 +39,24 @@ class WordEncoder:
         """Ids of one text as unsigned 32-bit integers."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def word(self, text: str) -> bytes:
-        ids = self.known.get(text)
-        if ids is None:
-            if len(self.known) >= self.memory_words:
-                self.known.clear()
-            ids = self.known[text] = self.whole(text)
-        return ids
+    def words(self, texts: list[str]) -> list[bytes]:
+        """Ids of each word. Closing marks are encoded apart from a word that
+        ends in a letter, as the tokenizers do, so a word counts once however
+        it is punctuated."""
+        parts = [self.split(t) for t in texts]
+        new = {p for pair in parts for p in pair if p not in self.known}
+        if len(self.known) + len(new) > self.memory_words:
+            self.known.clear()
+            new = {p for pair in parts for p in pair}
+        listed = list(new)
+        found = self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)
+        self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(listed, found, strict=True))
+        return [self.known[a] + self.known[b] for a, b in parts]
+
+    @staticmethod
+    def split(word: str) -> tuple[str, str]:
+        core = word.rstrip(punctuation)
+        return (core, word[len(core):]) if core and core[-1].isalpha() else (word, "")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by the end id, and the start of
@@ -58,9 +71,9 @@ class WordEncoder:
         words = parts.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         first = words.take(pa.array(starts[:-1])).to_pylist()
-        heads = [self.whole(t.as_py()) if o else self.word(f)
-                 for t, o, f in zip(texts, odd, first, strict=True)]
-        pieces = [*[self.word(" " + w) for w in distinct], *heads, np.array([END_ID], "<u4").tobytes()]
+        pieces = [*self.words([" " + w for w in distinct] + first), np.array([END_ID], "<u4").tobytes()]
+        for i in np.flatnonzero(odd).tolist():
+            pieces[len(distinct) + i] = self.whole(texts[i].as_py())
         # Piece numbers of every text: its head, its other words, the end id.
         order = np.asarray(words.indices).astype(np.int64)
         order[starts[:-1]] = len(distinct) + np.arange(n)
@@ -70,7 +83,8 @@ class WordEncoder:
         lengths = sizes[order]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if n else 0
-        ids = pool[np.repeat(at[order] - (ends - lengths), lengths) + np.arange(total)]
+        shift = (at[order] - (ends - lengths)).astype(np.int32)
+        ids = pool[np.repeat(shift, lengths) + np.arange(total, dtype=np.int32)]
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], starts[1:] + np.arange(1, n + 1)])]
         return ids, bounds
 
