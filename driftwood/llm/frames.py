@@ -25,9 +25,10 @@ def free_name(df: DataFrame, base: str) -> str:
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str,
-             limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+             limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``limit`` bytes of ``column``
-    (one row at least), so that memory follows the bytes, not the row count."""
+    (one row at least), so that memory follows the bytes, not the row count.
+    At the end, memory that Arrow holds in reserve goes back to the system."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).to_pylist()
         start = held = 0
@@ -38,3 +39,4 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str,
             held += size or 0
         if start < batch.num_rows:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()

@@ -34,7 +34,7 @@ BUCKET_BITS = 15
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS = 400
 RIDGE = 1e-2
-BATCH_TEXTS = 256
+BATCH_TEXTS = 128
 
 
 @dataclass(frozen=True)
