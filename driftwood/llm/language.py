@@ -75,12 +75,20 @@ def normalised(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
+def unpacked(bits: np.ndarray) -> np.ndarray:
+    """Normalised vectors from packed presence bits, a row each."""
+    return normalised(np.unpackbits(bits, axis=1).astype(np.float32))
+
+
 def solve(rows: np.ndarray, labels: list[str], landmarks: int = LANDMARKS,
           ridge: float = RIDGE) -> Model:
-    """Ridge regression in the span of evenly drawn landmarks, a language against the rest."""
+    """Ridge regression in the span of evenly drawn landmarks, a language against
+    the rest. ``rows`` holds packed presence bits, unpacked a few at a time."""
     names = sorted(set(labels))
-    marks = rows[np.unique(np.linspace(0, len(rows) - 1, landmarks).astype(int))]
-    inner, outer = (marks @ marks.T).astype(float), (rows @ marks.T).astype(float)
+    marks = unpacked(rows[np.unique(np.linspace(0, len(rows) - 1, landmarks).astype(int))])
+    inner = (marks @ marks.T).astype(float)
+    outer = np.concatenate([unpacked(rows[i:i + BATCH_TEXTS]) @ marks.T
+                            for i in range(0, len(rows), BATCH_TEXTS)]).astype(float)
     goal = np.where(np.array(labels)[:, None] == names, 1.0, -1.0)
     share = (goal > 0).mean(axis=0)  # each language weighs as much as the rest together
     weight = np.where(goal > 0, 0.5 / share, 0.5 / np.maximum(1 - share, 1e-9))
@@ -119,8 +127,8 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang",
     rows = sorted(sample(docs, text, lang, per_language).collect(), key=lambda r: (r.draw, r.lang))
     if not rows:
         return Model([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
-    bits = np.unpackbits(np.stack([np.frombuffer(r.bits, np.uint8) for r in rows]), axis=1)
-    return solve(normalised(bits.astype(np.float32)), [r.lang for r in rows])
+    bits = np.stack([np.frombuffer(r.bits, np.uint8) for r in rows])
+    return solve(bits, [r.lang for r in rows])
 
 
 def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
