@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.dates import event_time
 from driftwood.operators.latest import latest_per_key
+from driftwood.operators.running import running_max
 from driftwood.sources.sinks import path_exists, write_version_path
 
 FEATURE_VIEW = "pm25_features"
@@ -25,11 +26,12 @@ FEATURES = ["pm25_color_id", "pm25_aqi", "pm25_value"]
 SNAPSHOT_COLUMNS = [ENTITY_KEY, "event_timestamp", *FEATURES]
 
 
-def feature_rows(readings: DataFrame) -> DataFrame:
-    """Readings usable as features: a station, a date and a readable time."""
+def feature_rows(readings: DataFrame, *more: str) -> DataFrame:
+    """Readings usable as features: a station, a date and a readable time;
+    ``more`` names further columns to keep."""
     ts = event_time(F.col("date"), F.col("time"))
     return (readings.where(F.col(ENTITY_KEY).isNotNull() & F.col("date").isNotNull())
-            .select("reading_id", ENTITY_KEY, ts.alias("event_timestamp"), *FEATURES)
+            .select("reading_id", ENTITY_KEY, ts.alias("event_timestamp"), *FEATURES, *more)
             .where(F.col("event_timestamp").isNotNull()))
 
 
@@ -95,6 +97,26 @@ def materialize_station_features(readings: DataFrame, snapshot: DataFrame, runs:
     return merge_snapshot(rows, snapshot)
 
 
+def point_in_time_features(readings: DataFrame,
+                           lead: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Each reading's value with the station features known ``lead`` before it.
+
+    A reading is known once it has both happened and been loaded. The newest
+    one known counts, however old; of repeated loads the last one known by
+    then. What became known later never changes a row.
+    """
+    rows = feature_rows(readings, "loaded_at")
+    known = rows.select(ENTITY_KEY, F.greatest("event_timestamp", "loaded_at").alias("at"), F.lit(0).alias("asks"),
+                        F.struct("event_timestamp", "loaded_at", "reading_id", *FEATURES).alias("known"))
+    asked = rows.select(ENTITY_KEY, (F.col("event_timestamp") - F.lit(lead)).alias("at"), F.lit(1).alias("asks"),
+                        F.struct("reading_id", "event_timestamp", "pm25_value").alias("row"))
+    both = known.unionByName(asked, allowMissingColumns=True)
+    return running_max(both, ENTITY_KEY, ["at", "asks"], F.col("known"), "newest").where("asks = 1").select(
+        "row.reading_id", ENTITY_KEY, "row.event_timestamp", F.col("row.pm25_value").alias("target_value"),
+        F.col("newest.reading_id").alias("feature_reading_id"),
+        F.col("newest.event_timestamp").alias("feature_timestamp"), *[f"newest.{c}" for c in FEATURES])
+
+
 RUN_SCHEMA = ("run_id long, feature_view string, entity string, status string, "
               "start_ts timestamp, end_ts timestamp, finished_at timestamp, snapshot string")
 SNAPSHOT_SCHEMA = ("station_id string, event_timestamp timestamp, pm25_color_id long, "
@@ -135,7 +157,7 @@ def materialize_job(readings: DataFrame, store_root: str, end: dt.datetime,
     return spark.read.parquet(path)
 
 
-_FEATURE_ROWS_CTE = """
+FEATURE_ROWS_CTE = """
 WITH r AS (
   SELECT reading_id, station_id,
          CAST(date AS TIMESTAMP)
@@ -153,7 +175,7 @@ WITH r AS (
 )
 """
 
-LATEST_READING_SQL = _FEATURE_ROWS_CTE + """
+LATEST_READING_SQL = FEATURE_ROWS_CTE + """
 SELECT station_id, reading_id, event_timestamp, pm25_color_id, pm25_aqi, pm25_value
 FROM (SELECT *, row_number() OVER (PARTITION BY station_id
                                    ORDER BY event_timestamp DESC, reading_id DESC) AS rn
@@ -161,11 +183,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY station_id
 WHERE rn = 1
 """
 
-FEATURE_VIEW_SQL = _FEATURE_ROWS_CTE + """
+FEATURE_VIEW_SQL = FEATURE_ROWS_CTE + """
 SELECT reading_id, station_id, event_timestamp, pm25_color_id, pm25_aqi, pm25_value FROM r
 """
 
-MATERIALIZE_SQL = _FEATURE_ROWS_CTE + """
+MATERIALIZE_SQL = FEATURE_ROWS_CTE + """
 , last AS (SELECT max(end_ts) AS e FROM feature_runs
            WHERE feature_view = 'pm25_features' AND status = 'success'),
 cand AS (
@@ -185,3 +207,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY station_id
       FROM cand)
 WHERE rn = 1
 """
+
+POINT_IN_TIME_SQL = FEATURE_ROWS_CTE + """
+, loads AS (SELECT r.*, s.loaded_at FROM r JOIN station_readings s USING (reading_id)),
+pairs AS (
+  SELECT a.reading_id, a.station_id, a.event_timestamp, a.pm25_value AS target_value,
+         b.reading_id AS feature_reading_id, b.event_timestamp AS feature_timestamp,
+         b.pm25_color_id, b.pm25_aqi, b.pm25_value,
+         row_number() OVER (PARTITION BY a.reading_id
+                            ORDER BY b.event_timestamp DESC NULLS LAST, b.loaded_at DESC, b.reading_id DESC) AS n
+  FROM loads a LEFT JOIN loads b
+    ON a.station_id = b.station_id
+   AND greatest(b.event_timestamp, b.loaded_at) <= a.event_timestamp - INTERVAL 24 HOUR)
+SELECT * EXCLUDE (n) FROM pairs WHERE n = 1
+"""

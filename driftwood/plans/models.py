@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from driftwood.functions.cars import DEFAULT_AS_OF_YEAR, remaining_useful_life
 from driftwood.operators import encoding, features
 from driftwood.operators.features import FEATURES
+from driftwood.operators.joins import broadcast_if_small
 from driftwood.session import ensure_checkpoint_root
 from driftwood.sources import sinks
 
@@ -173,24 +175,23 @@ def predict(model: CarForest, listings: DataFrame, strict: bool = True) -> DataF
             .drop("features"))
 
 
-def _decode_names(scored: DataFrame, codes: DataFrame) -> DataFrame:
-    return encoding.decode(scored, codes, {"brand": "brand_name", "model": "model_name"})
+def _named(listings: DataFrame) -> DataFrame:
+    """Keep the brand and model labels beside the codes that replace them."""
+    return listings.withColumns({"brand_name": F.col("brand"), "model_name": F.col("model")})
 
 
 def score_prices(model: CarForest, listings: DataFrame, strict: bool = True,
                  key: list[str] | None = None) -> DataFrame:
     """Price predictions with codes and names: the predictions table, keyed
     by ``key`` (default ``listing_id``)."""
-    scored = predict(model, listings, strict)
-    return (_decode_names(scored, model.codes)
+    return (predict(model, _named(listings), strict)
             .withColumn("predicted_price", F.col("prediction"))
             .select(*(key or ["listing_id"]), *PRICE_OUTPUT[1:]))
 
 
 def score_life(model: CarForest, listings: DataFrame, strict: bool = True) -> DataFrame:
     """Remaining-life predictions, in a column named ``predicted_car_age``."""
-    scored = predict(model, listings, strict)
-    return (_decode_names(scored, model.codes)
+    return (predict(model, _named(listings), strict)
             .withColumn("predicted_car_age", F.col("prediction"))
             .select(*LIFE_OUTPUT))
 
@@ -326,20 +327,71 @@ def holdout_evaluation(listings: DataFrame, target: str = PRICE,
 
 # --- scoring later listings with a stored model -------------------------------
 
-def score_with_saved_model(listings: DataFrame, cutoff: dt.datetime, model_path: str,
-                           **forest) -> DataFrame:
-    """Train on listings stamped before ``cutoff``, store the model, reload it
-    and score the listings stamped at or after ``cutoff``.
+REJECT, FAIL = "reject", "fail"
 
-    Codes and moments come from the earlier listings only, so a later label
-    the model never saw fails the job.
+
+def unseen_labels(listings: DataFrame, codes: DataFrame) -> DataFrame:
+    """The category labels of ``listings`` that ``codes`` lacks: ``listing_id``,
+    ``column_name`` and ``label``."""
+    labels = listings.unpivot(["listing_id"], encoding.CATEGORY_COLUMNS, "column_name", "label")
+    known = broadcast_if_small(codes.select("column_name", "label"))
+    return labels.where(F.col("label").isNotNull()).join(known, ["column_name", "label"], "left_anti").select(
+        "listing_id", "column_name", "label")
+
+
+def score_with_saved_model(listings: DataFrame, model_path: str, predictions_path: str,
+                           rejects_path: str, cutoff: dt.datetime | None = None,
+                           on_unseen: str = REJECT, **forest) -> DataFrame:
+    """Train on listings stamped before ``cutoff``, store the model, reload it,
+    score the listings stamped at or after ``cutoff`` and write the predictions.
+
+    ``cutoff`` defaults to the start of the newest listing's day. Codes and
+    moments come from the earlier listings only. Labels they lack are written
+    to ``rejects_path``, one row per listing and column. Such a listing keeps
+    its row, with its names as given but neither that label's code nor a
+    price; with ``on_unseen="fail"`` the job raises ``UnseenLabelError``
+    instead and writes no predictions.
     """
+    if on_unseen not in (REJECT, FAIL):
+        raise ValueError(f"on_unseen must be {REJECT!r} or {FAIL!r}, not {on_unseen!r}")
     spark = listings.sparkSession
-    earlier = listings.where(F.col("event_timestamp") < F.lit(cutoff))
-    later = listings.where(F.col("event_timestamp") >= F.lit(cutoff))
-    model = fit(earlier, PRICE, codes=encoding.label_codes(earlier), **forest)
-    save(model, model_path)
-    return score_prices(load(spark, model_path), later, strict=True)
+    stamp = F.col("event_timestamp")
+    start = F.lit(cutoff) if cutoff is not None else F.lit(
+        listings.agg(F.date_trunc("day", F.max(stamp))).first()[0]).cast("timestamp")
+    earlier, later = listings.where(stamp < start), listings.where(stamp >= start)
+    save(fit(earlier, PRICE, **forest), model_path)
+    model = load(spark, model_path)
+    rejects = sinks.write_version(unseen_labels(later, model.codes), rejects_path)
+    first = rejects.first() if on_unseen == FAIL else None
+    if first is not None:
+        raise encoding.UnseenLabelError(f"unseen label in {first['column_name']}: {first['label']}")
+    return sinks.write_version(score_prices(model, later, strict=False), predictions_path)
+
+
+# --- asking prices against models that never saw the car ------------------------
+
+# What makes two listings the same car.
+CAR = ["brand", "model", "year", "engine_size", "fuel_type", "transmission", "mileage",
+       "car_doors", "owner_count"]
+
+
+def asking_price_check(listings: DataFrame, folds: int = 2, **forest) -> DataFrame:
+    """Each listing's price beside an estimate by a forest that never saw the car.
+
+    Cars are dealt to ``folds`` by a hash of all that describes them, so every
+    listing of a car is in one fold. A fold is scored by the forest trained on
+    the other folds. Listings with a missing or infinite feature get no
+    estimate; ``price_gap`` is the price less the estimate.
+    """
+    codes = encoding.label_codes(listings)
+    fold = F.pmod(F.xxhash64(*CAR), F.lit(folds))
+    scored = []
+    for number in range(folds):
+        model = fit(listings.where(fold != number), PRICE, codes=codes, **forest)
+        scored.append(predict(model, _named(listings.where(fold == number)), strict=False).select(
+            "listing_id", F.col("brand_name").alias("brand"), F.col("model_name").alias("model"), "price",
+            F.col("prediction").alias("estimated_price")))
+    return reduce(DataFrame.unionByName, scored).withColumn("price_gap", F.col("price") - F.col("estimated_price"))
 
 
 # --- the all-in-one draft unit -------------------------------------------------

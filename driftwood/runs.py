@@ -7,21 +7,15 @@ are thin: the work lives in :mod:`driftwood.plans` and friends.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.plans import (
-    car_features, feature_store, links, listings, models, quality, readings)
+    car_features, episodes, feature_store, links, listings, models, quality, readings)
 from driftwood.operators import encoding
 from driftwood.sources import files, sinks
 from driftwood.session import work_dir
 from driftwood.sources.tables import read_table
 
-# Listings stamped from this instant on are scored by a model trained on the
-# earlier ones: the start of the last weekly drop.
-DEFAULT_SCORING_CUTOFF = dt.datetime(2025, 2, 3)
-
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -337,12 +331,28 @@ def draft_life_unit(spark: SparkSession, root: str) -> DataFrame:
                                  f"{base}/unit", f"{base}/predictions")
 
 
-def score_with_saved_model(spark: SparkSession, root: str,
-                           cutoff: dt.datetime = DEFAULT_SCORING_CUTOFF) -> DataFrame:
-    """Later listings scored by a stored model trained on earlier ones."""
+def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """The newest day's listings scored by a stored model trained on earlier ones."""
     base = work_dir(spark, "scored_later")
-    return models.score_with_saved_model(_t(spark, root, "car_listings"), cutoff,
-                                         f"{base}/model")
+    return models.score_with_saved_model(_t(spark, root, "car_listings"), f"{base}/model",
+                                         f"{base}/predictions", f"{base}/rejects")
+
+
+def asking_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Asking prices against estimates by models that never saw the car."""
+    return models.asking_price_check(_t(spark, root, "car_listings"))
+
+
+# --- station histories --------------------------------------------------------
+
+def bad_air_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's episodes of very high PM2.5."""
+    return episodes.bad_air_episodes(_t(spark, root, "station_readings"))
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with the station features known a day before it."""
+    return feature_store.point_in_time_features(_t(spark, root, "station_readings"))
 
 
 # --- reading quality ----------------------------------------------------------

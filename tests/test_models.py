@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from driftwood.operators import features
+from driftwood.operators import encoding, features
 from driftwood.plans import car_features, models
+from driftwood.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +57,30 @@ def test_draft_unit_reload_is_identical(spark, cars, scratch):
     assert _median_error_share(scored, "predicted_price") <= 0.15
 
 
-def test_saved_model_fails_on_unseen_label(spark, cars, scratch):
-    with pytest.raises(Exception, match="unseen label"):
-        models.score_with_saved_model(cars, dt.datetime(2025, 1, 20), f"{scratch}/m1").collect()
-    late = models.score_with_saved_model(cars, dt.datetime(2030, 1, 1), f"{scratch}/m2")
-    assert late.count() == 0
+def test_saved_model_scores_later_listings_and_rejects_unseen_labels(spark, cars, scratch):
+    cutoff = dt.datetime(2025, 1, 20)
+    paths = [f"{scratch}/{name}" for name in ("model", "predictions", "rejects")]
+    later = cars.where(F.col("event_timestamp") >= F.lit(cutoff))
+    out = models.score_with_saved_model(cars, *paths, cutoff=cutoff)
+    known = {c: {r[0] for r in cars.where(F.col("event_timestamp") < F.lit(cutoff)).select(c).distinct().collect()}
+             for c in ("brand", "model", "fuel_type", "transmission")}
+    rows = {r.listing_id: r for r in later.collect()}
+    got = {r.listing_id: r for r in out.collect()}
+    assert got.keys() == rows.keys()
+    unseen = {(i, c, r[c]) for i, r in rows.items() for c in known if r[c] is not None and r[c] not in known[c]}
+    assert unseen == {tuple(r) for r in spark.read.parquet(sinks.current_version_path(spark, paths[2])).collect()}
+    for i, c, _ in unseen:
+        assert got[i].predicted_price is None and (c not in ("brand", "model") or got[i][c] is None)
+    assert all((got[i].brand_name, got[i].model_name) == (r.brand, r.model) for i, r in rows.items())
+    assert _median_error_share(out.join(later.select("listing_id", "price"), "listing_id"), "predicted_price") <= 0.3
+    with pytest.raises(encoding.UnseenLabelError, match="unseen label"):
+        models.score_with_saved_model(cars, *[f"{p}-strict" for p in paths], cutoff=cutoff, on_unseen="fail")
+    assert not os.path.exists(f"{paths[1]}-strict")
+
+
+def test_asking_prices_are_judged_by_models_that_never_saw_the_car(cars):
+    out = models.asking_price_check(cars).cache()
+    assert out.count() == out.select("listing_id").distinct().count() == cars.count()
+    ready = car_features.encoded_features(cars).select("listing_id", features.usable().alias("ok"))
+    assert out.join(ready, "listing_id").where(F.col("ok") != F.col("estimated_price").isNotNull()).count() == 0
+    assert _median_error_share(out, "estimated_price") <= 0.3  # few cars to learn from
