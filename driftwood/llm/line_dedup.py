@@ -11,9 +11,9 @@ the same words form one class from the start, so copies are never paired.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,50 +25,91 @@ SIMILARITY = 0.8
 # Words are counted by a hash in a table of fixed size; any order of the words
 # gives the same matches, a truer one gives fewer candidates.
 SLOT_BITS = 22
+BLOCKS = 64
+
+
+def hashed(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each word, zero for the empty one."""
+    found = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    return np.where(np.asarray(pc.binary_length(words)) > 0, found, np.uint64(0))
+
+
+def slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
 
 
 def rarity(rows: DataFrame) -> np.ndarray:
-    """Occurrences (up to 255, on a logarithmic scale above 16) by word slot."""
-    words = rows.select(F.explode(F.split("text", "[ \n]")).alias("word")).where("word != ''")
-    slot = F.xxhash64("word").bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int").alias("slot")
-    level = F.when(F.col("count") > 16, 16 + F.floor(8 * F.log2(F.col("count") / 16))).otherwise(F.col("count"))
-    found = words.groupBy(slot).count().where("count > 1").select(
-        "slot", F.least(level, F.lit(255)).cast("short").alias("level")).toPandas()
-    table = np.ones(1 << SLOT_BITS, np.uint8)
-    table[found["slot"].to_numpy(np.int64)] = found["level"].to_numpy(np.uint8)
-    return table
+    """Occurrences (up to 255, on a logarithmic scale above 16) by word slot.
+
+    Each task counts all slots in one array and hands it on in blocks, which
+    are added up one after another."""
+
+    def count(batches):
+        seen = np.zeros(1 << SLOT_BITS, "<u4")
+        for batch in by_bytes(batches, "text", 4 << 20):
+            spaced = pc.replace_substring(batch.column("text"), "\n", " ")
+            words = pc.split_pattern(spaced, " ").flatten().dictionary_encode()
+            times = np.bincount(np.asarray(words.indices), minlength=len(words.dictionary))
+            hashes = hashed(words.dictionary)
+            np.add.at(seen, slots(hashes[hashes != 0]), times[hashes != 0].astype("<u4"))
+        blocks = seen.reshape(BLOCKS, -1)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)), pa.array([blocks[i].tobytes() for i in used], pa.binary())], ["block", "n"])
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for block, n in zip(*(c.to_pylist() for c in batch.columns)):
+                total[block] = total.get(block, 0) + np.frombuffer(n, "<u4").astype(np.int64)
+        for block, n in total.items():
+            level = np.where(n > 16, 16 + 8 * np.log2(np.maximum(n, 16) / 16), np.maximum(n, 1))
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
+                                              "level": [np.minimum(level, 255).astype(np.uint8).tobytes()]})
+
+    counts = rows.select("text").mapInArrow(count, "block int, n binary")
+    table = np.ones((BLOCKS, (1 << SLOT_BITS) // BLOCKS), np.uint8)
+    for block, level in counts.repartition("block").mapInArrow(add, "block int, level binary").collect():
+        table[block] = np.frombuffer(level, np.uint8)
+    return table.reshape(-1)
 
 
 def prefixes(lines: pa.Array, table: np.ndarray, similarity: float) -> pa.RecordBatch:
-    """``words_id`` (a hash of the line's set of words), ``n`` (its size) and
-    ``prefix`` for each line; words that no other line has are not in the prefix,
-    but count for the positions."""
+    """``words_id`` (a hash of the line's set of words), ``n`` (its size),
+    ``sketch`` (64 bits, each the parity of the words that fall on it) and
+    ``prefix`` for each line. Words that no other line has are not in the
+    prefix, but count for the positions."""
     parts = pc.split_pattern(lines, " ")
     words = parts.flatten().dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w, 42) if w else 0 for w in words.dictionary.to_pylist()], np.uint64)
-    level = table[(hashes & np.uint64(len(table) - 1)).astype(np.int64)]
+    hashes = hashed(words.dictionary)
+    level = table[slots(hashes)]
     order = np.lexsort((hashes, level))
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     line = np.repeat(np.arange(len(lines)), np.diff(np.asarray(parts.offsets)))
     index = np.asarray(words.indices)
     real = hashes[index] != 0
-    own = np.unique(line[real] << 32 | place[index[real]])  # distinct words of each line, rare first
+    own = np.sort(line[real] << 32 | place[index[real]])  # words of each line, rare first
+    own = own[np.diff(own, prepend=-1) != 0]
     line, word = own >> 32, order[own & 0xFFFFFFFF]
     n = np.bincount(line, minlength=len(lines))
-    at = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
-    mixed = (hashes[word] ^ (hashes[word] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-    total = np.concatenate([[np.uint64(0)], np.cumsum(mixed, dtype=np.uint64)])
     ends = np.cumsum(n)
+    at = np.arange(len(own)) - np.repeat(ends - n, n)
+    mixed = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mixed[word], dtype=np.uint64)])
+    bit = np.uint64(1) << (hashes >> np.uint64(58))
+    parity = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(bit[word])])
     length = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
-    chosen = (at < length[line]) & (level[word] > 1)
+    chosen = np.flatnonzero(at < np.repeat(length, n))
+    chosen = chosen[level[word[chosen]] > 1]
     sizes = np.bincount(line[chosen], minlength=len(lines))
     entry = pa.StructArray.from_arrays(
         [pa.array(hashes[word[chosen]].view(np.int64)), pa.array(at[chosen].astype(np.int32))], ["word", "at"])
     return pa.RecordBatch.from_arrays(
         [pa.array((total[ends] - total[ends - n]).view(np.int64)), pa.array(n.astype(np.int32)),
+         pa.array((parity[ends] ^ parity[ends - n]).view(np.int64)),
          pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), entry)],
-        ["words_id", "n", "prefix"])
+        ["words_id", "n", "sketch", "prefix"])
 
 
 def line_table(rows: DataFrame, similarity: float) -> DataFrame:
@@ -87,24 +128,32 @@ def line_table(rows: DataFrame, similarity: float) -> DataFrame:
                  pa.array(number.astype(np.int32)), *found.columns], ["id", "line", *found.schema.names])
             yield whole.filter(pc.greater(whole.column("n"), 0))
 
-    return rows.mapInArrow(split, f"id {kind}, line int, words_id long, n int,"
+    return rows.mapInArrow(split, f"id {kind}, line int, words_id long, n int, sketch long,"
                                   " prefix array<struct<word:long,at:int>>")
 
 
 def entries(classes: DataFrame) -> DataFrame:
     """A row for each prefix word of each class."""
-    return classes.select("words_id", "n", "first", F.inline("prefix"))
+    return classes.select("words_id", "n", "sketch", "first", F.inline("prefix"))
 
 
 def candidates(earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
     """Pairs of a class ``a`` of the entries ``earlier`` and a class ``b``, after
-    it, of the entries ``later`` that prefix, length and position filters leave."""
-    a, b = (side.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("words_id", "n", "first", "at")])
+    it, of the entries ``later`` that prefix, length and position filters leave.
+
+    A word that only one of two lines has changes one bit between their
+    sketches, so pairs whose sketches differ in more bits than the similarity
+    allows words to differ are left out too.
+    """
+    a, b = (side.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("words_id", "n", "sketch", "first", "at")])
             for side, name in ((earlier, "a"), (later, "b")))
     lengths = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
-    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    needed = (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 1e-9
-    return (a.join(b, "word").where((F.col("first_a") < F.col("first_b")) & lengths & (most >= needed))
+    most = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    both = F.col("n_a") + F.col("n_b")
+    needed = both * (similarity / (1 + similarity)) - 1e-9
+    apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
+    return (a.join(b, "word")
+            .where((F.col("first_a") < F.col("first_b")) & lengths & (most >= needed) & (apart <= both - 2 * needed))
             .select(F.col("words_id_a").alias("a"), F.col("words_id_b").alias("b")).distinct())
 
 
@@ -141,7 +190,7 @@ def later_classes(classes: DataFrame, rows: DataFrame, similarity: float) -> Dat
     Only classes without a match so far are compared with all earlier ones.
     """
     every = entries(classes)
-    heads = every.groupBy("word").agg(F.min(F.struct("first", "words_id", "n", "at")).alias("head")).select(
+    heads = every.groupBy("word").agg(F.min(F.struct("first", "words_id", "n", "sketch", "at")).alias("head")).select(
         "word", "head.*")
     pairs = materialize(candidates(heads, every, similarity), "line-pairs")
     settled = materialize(matches(pairs, classes, rows, similarity), "later-lines")
@@ -154,7 +203,7 @@ def repeated_lines(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """``id`` and ``lines``, the numbers (from zero) of the lines to remove."""
     lines = materialize(line_table(rows, similarity), "lines")
     classes = materialize(lines.groupBy("words_id").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.first("n").alias("n"),
+        F.min(F.struct("id", "line")).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch"),
         F.first("prefix").alias("prefix")), "line-classes")
     later = later_classes(classes, rows, similarity).withColumn("later", F.lit(True))
     judged = classes.select("words_id", "first").join(later, "words_id", "left")
