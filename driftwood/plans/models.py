@@ -7,7 +7,7 @@ A fitted model is three artifacts, stored side by side and reloaded together:
 * ``forest``: an MLlib random-forest regressor over the scaled features.
 
 Scoring re-derives the features, encodes with the stored codes (an unseen
-label fails the job), scales with the stored moments and predicts; rows with
+label fails the job or leaves its listing without a price), scales with the stored moments and predicts; rows with
 a NULL or infinite feature get a NULL prediction.  Fitting and scoring are
 distributed: two small aggregates fit the encoders and scaler, MLlib grows
 the trees across executors, and scoring is a map-only pass plus broadcast
