@@ -10,12 +10,15 @@ the same words form one class from the start, so copies are never paired.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from driftwood.llm.frames import by_bytes, free_name, text_or_empty
 from driftwood.operators.joins import broadcast_if_small
@@ -26,6 +29,14 @@ SIMILARITY = 0.8
 # gives the same matches, a truer one gives fewer candidates.
 SLOT_BITS = 22
 BLOCKS = 64
+# Prefix entries compared in one go, about 40 bytes each.
+BLOCK_ENTRIES = 300_000
+# One word of a line's prefix: the word's hash, the line's class and size, the
+# word's position, the key of the line's document if it is a whole number, and
+# whether the class is known to match an earlier one. Entries of a split word
+# are of side 1 or 2 and only meet the other side.
+ENTRY = np.dtype([("word", "<u8"), ("words_id", "<i8"), ("place", "<i8"), ("sketch", "<u8"),
+                  ("n", "<i4"), ("at", "<i4"), ("side", "u1"), ("settled", "?")])
 
 
 def hashed(words: pa.StringArray) -> np.ndarray:
@@ -34,11 +45,33 @@ def hashed(words: pa.StringArray) -> np.ndarray:
     return np.where(np.asarray(pc.binary_length(words)) > 0, found, np.uint64(0))
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes whose sum tells sets of words apart."""
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
 
 
-def rarity(rows: DataFrame) -> np.ndarray:
+def text_words(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words of texts, and how often each occurs."""
+    for batch in by_bytes(batches, "text", 4 << 20):
+        spaced = pc.replace_substring(batch.column("text"), "\n", " ")
+        words = pc.split_pattern(spaced, " ").flatten().dictionary_encode()
+        times = np.bincount(np.asarray(words.indices), minlength=len(words.dictionary))
+        hashes = hashed(words.dictionary)
+        yield hashes[hashes != 0], times[hashes != 0]
+
+
+def prefix_words(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words in prefixes."""
+    for batch in batches:
+        words = np.asarray(batch.column("prefix").flatten().flatten()[0]).view(np.uint64)
+        yield words, np.ones(len(words), np.int64)
+
+
+def levels(rows: DataFrame, words: Callable) -> np.ndarray:
     """Occurrences (up to 255, on a logarithmic scale above 16) by word slot.
 
     Each task counts all slots in one array and hands it on in blocks, which
@@ -46,12 +79,8 @@ def rarity(rows: DataFrame) -> np.ndarray:
 
     def count(batches):
         seen = np.zeros(1 << SLOT_BITS, "<u4")
-        for batch in by_bytes(batches, "text", 4 << 20):
-            spaced = pc.replace_substring(batch.column("text"), "\n", " ")
-            words = pc.split_pattern(spaced, " ").flatten().dictionary_encode()
-            times = np.bincount(np.asarray(words.indices), minlength=len(words.dictionary))
-            hashes = hashed(words.dictionary)
-            np.add.at(seen, slots(hashes[hashes != 0]), times[hashes != 0].astype("<u4"))
+        for hashes, times in words(batches):
+            np.add.at(seen, slots(hashes), times.astype("<u4"))
         blocks = seen.reshape(BLOCKS, -1)
         used = np.flatnonzero(blocks.any(axis=1))
         yield pa.RecordBatch.from_arrays(
@@ -67,7 +96,7 @@ def rarity(rows: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
                                               "level": [np.minimum(level, 255).astype(np.uint8).tobytes()]})
 
-    counts = rows.select("text").mapInArrow(count, "block int, n binary")
+    counts = rows.mapInArrow(count, "block int, n binary")
     table = np.ones((BLOCKS, (1 << SLOT_BITS) // BLOCKS), np.uint8)
     for block, level in counts.repartition("block").mapInArrow(add, "block int, level binary").collect():
         table[block] = np.frombuffer(level, np.uint8)
@@ -95,8 +124,7 @@ def prefixes(lines: pa.Array, table: np.ndarray, similarity: float) -> pa.Record
     n = np.bincount(line, minlength=len(lines))
     ends = np.cumsum(n)
     at = np.arange(len(own)) - np.repeat(ends - n, n)
-    mixed = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-    total = np.concatenate([[np.uint64(0)], np.cumsum(mixed[word], dtype=np.uint64)])
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(hashes)[word], dtype=np.uint64)])
     bit = np.uint64(1) << (hashes >> np.uint64(58))
     parity = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(bit[word])])
     length = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
@@ -114,7 +142,7 @@ def prefixes(lines: pa.Array, table: np.ndarray, similarity: float) -> pa.Record
 
 def line_table(rows: DataFrame, similarity: float) -> DataFrame:
     """A row for each line of ``rows`` (``id``, ``text``) that has a word."""
-    shared = rows.sparkSession.sparkContext.broadcast(rarity(rows))
+    shared = rows.sparkSession.sparkContext.broadcast(levels(rows.select("text"), text_words))
     kind = rows.schema["id"].dataType.simpleString()
 
     def split(batches):
@@ -132,88 +160,199 @@ def line_table(rows: DataFrame, similarity: float) -> DataFrame:
                                   " prefix array<struct<word:long,at:int>>")
 
 
-def entries(classes: DataFrame) -> DataFrame:
-    """A row for each prefix word of each class."""
-    return classes.select("words_id", "n", "sketch", "first", F.inline("prefix"))
+def entries(batch: pa.RecordBatch, level: np.ndarray, block_entries: int, heads: bool) -> np.ndarray:
+    """An ``ENTRY`` for each prefix word of the lines in ``batch`` that another
+    prefix may hold too.
 
-
-def candidates(earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a class ``a`` of the entries ``earlier`` and a class ``b``, after
-    it, of the entries ``later`` that prefix, length and position filters leave.
+    A word of more than ``block_entries`` entries is split: its lines fall into
+    shares, and each pair of shares is a word of its own, for which an entry is
+    repeated. For ``heads`` each share only meets itself.
+    """
+    prefix = batch.column("prefix")
+    words, at = (np.asarray(c) for c in prefix.flatten().flatten())
+    words = words.view(np.uint64)
+    line = np.repeat(np.arange(len(prefix)), np.diff(np.asarray(prefix.offsets)))
+    count = level[slots(words)].astype(np.int64)
+    used = np.flatnonzero(count > 1)
+    most = np.where(count > 16, 16 * 2 ** ((count - 15) / 8), count)[used]
+    shares = np.ceil(most / block_entries).astype(np.int64)
+    ids = np.asarray(batch.column("words_id"))
+    own = (ids.view(np.uint64)[line[used]] >> np.uint64(8)).astype(np.int64) % shares
+    times = np.ones_like(shares) if heads else shares
+    row = np.repeat(np.arange(len(used)), times)
+    other = own if heads else np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    own, line, at = own[row], line[used][row], at[used][row]
+    pair = np.minimum(own, other) * shares[row] + np.maximum(own, other)
+    out = np.empty(len(row), ENTRY)
+    out["word"] = mixed(words[used][row] + pair.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    out["side"] = np.where(own == other, 0, np.where(own < other, 1, 2))
+    out["at"] = at
+    for name in ("words_id", "place", "sketch", "n", "settled"):
+        out[name] = np.asarray(batch.column(name).to_numpy(zero_copy_only=False))[line]
+    return out
+
+
+def likely(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of entries of one word the length, position and sketch
+    filters leave.
 
     A word that only one of two lines has changes one bit between their
-    sketches, so pairs whose sketches differ in more bits than the similarity
-    allows words to differ are left out too.
+    sketches, so they differ in no more bits than the lines do in words.
     """
-    a, b = (side.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("words_id", "n", "sketch", "first", "at")])
-            for side, name in ((earlier, "a"), (later, "b")))
-    lengths = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
-    most = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    both = F.col("n_a") + F.col("n_b")
+    n_a, n_b, at_a, at_b = a["n"], b["n"], a["at"], b["at"]
+    both = n_a.astype(np.int64) + n_b
     needed = both * (similarity / (1 + similarity)) - 1e-9
-    apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
-    return (a.join(b, "word")
-            .where((F.col("first_a") < F.col("first_b")) & lengths & (most >= needed) & (apart <= both - 2 * needed))
-            .select(F.col("words_id_a").alias("a"), F.col("words_id_b").alias("b")).distinct())
+    apart = np.bitwise_count(a["sketch"] ^ b["sketch"])
+    return ((apart <= both - 2 * needed) & (np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b) - 1e-9)
+            & (np.minimum(at_a, at_b) + np.minimum(n_a - at_a, n_b - at_b) >= needed))
+
+
+def pairs_within(found: np.ndarray, similarity: float, heads: bool) -> np.ndarray:
+    """Likely pairs (``words_id`` of each) among the entries of whole words:
+    with the first line of each word if ``heads``, else all others, save those
+    whose later line is settled."""
+    found = found[np.lexsort((found["place"], found["words_id"], found["word"]))]
+    new = (np.diff(found["word"], prepend=0) != 0) | (np.diff(found["words_id"], prepend=0) != 0)
+    new[:1] = True
+    found = found[new]  # copies of a line count once
+    found = found[np.lexsort((found["words_id"], found["place"], found["word"]))]
+    starts = np.flatnonzero(np.concatenate([[True], found["word"][1:] != found["word"][:-1]]))
+    sizes = np.diff(np.append(starts, len(found)))
+    first, end = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
+    at = np.arange(len(found))
+    if heads:
+        b = at[at > first]
+        ok = likely(found[first[b]], found[b], similarity)
+        return np.stack([found["words_id"][first[b][ok]], found["words_id"][b[ok]]])
+    out = [np.empty((2, 0), np.int64)]
+    a, step = at[(at > first) | (found["side"] > 0)], 1
+    while len(a := a[a + step < end[a]]):
+        for part in np.array_split(a, 1 + len(a) // 500_000):
+            x, y = found[part], found[part + step]
+            open_ = ~y["settled"] | ((x["place"] == y["place"]) & ~x["settled"])
+            apart = (x["side"] == 0) | (x["side"] != y["side"])
+            ok = open_ & apart & likely(x, y, similarity)
+            out.append(np.stack([x["words_id"][ok], y["words_id"][ok]]))
+        step += 1
+    return np.concatenate(out, axis=1)
+
+
+def candidates(lines: DataFrame, similarity: float, block_entries: int, heads: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that share a prefix word and may match.
+
+    Entries travel packed, to blocks of about ``block_entries``.
+    """
+    shared = lines.sparkSession.sparkContext.broadcast(levels(lines.select("prefix"), prefix_words))
+    blocks = 1 + (lines.agg(F.sum(F.size("prefix"))).first()[0] or 0) // block_entries
 
+    def deal(batches):
+        for batch in batches:
+            found = entries(batch, shared.value, block_entries, heads)
+            block = (found["word"] >> np.uint64(20)) % np.uint64(blocks)
+            order = np.argsort(block, kind="stable")
+            used, starts = np.unique(block[order], return_index=True)
+            packed = [part.tobytes() for part in np.split(found[order], starts[1:])] if len(used) else []
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(packed, pa.binary())],
+                                             ["block", "entries"])
 
-def word_sets(places: DataFrame, rows: DataFrame) -> DataFrame:
-    """``words_id`` and the hashed distinct ``words`` of the classes whose first
-    lines ``places`` names; each text is split once."""
-    wanted = places.groupBy("id").agg(F.collect_list(F.struct("line", "words_id")).alias("wanted"))
+    def meet(table: pa.Table) -> pa.Table:
+        found = np.frombuffer(b"".join(table.column("entries").to_pylist()), ENTRY)
+        a, b = np.unique(pairs_within(found, similarity, heads), axis=1)
+        return pa.table({"a": a, "b": b})
 
-    def words(line: Column) -> Column:
-        return F.array_distinct(F.transform(F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return (lines.select("prefix", "words_id", "place", "sketch", "n", "settled")
+            .mapInArrow(deal, "block long, entries binary")
+            .groupBy("block").applyInArrow(meet, "a long, b long").distinct())
 
-    found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("wanted", lambda p: F.struct(
-        p["words_id"].alias("words_id"), words(F.get(lines, p["line"])).alias("words"))))[0]
-    return rows.join(broadcast_if_small(wanted), "id").select(F.inline(found)).dropDuplicates(["words_id"])
+
+def word_sets(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """``words_id`` and the hashed distinct ``words``, packed, of the classes whose
+    first lines ``places`` names."""
+    wanted = places.groupBy("id").agg(F.collect_list("line").alias("lines"), F.collect_list("words_id").alias("ids"))
+
+    def words(batches):
+        for batch in by_bytes(batches, "text", 4 << 20):
+            ids, sets = [], []
+            for text, lines, own in zip(*(batch.column(c).to_pylist() for c in ("text", "lines", "ids"))):
+                parts = text.split("\n")
+                known = [(parts[i], k) for i, k in zip(lines, own) if i < len(parts)]
+                split = pc.split_pattern(pa.array([p for p, _ in known], pa.string()), " ")
+                ends = np.asarray(split.offsets)
+                hashes = hashed(split.flatten())
+                for (_, k), i, j in zip(known, ends, ends[1:]):
+                    found = np.unique(hashes[i:j])
+                    found = found[found != 0]
+                    # Another text under the same key is not the one meant.
+                    if mixed(found).sum(dtype=np.uint64).view(np.int64) == k:
+                        ids.append(k)
+                        sets.append(found.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())],
+                                             ["words_id", "words"])
+
+    return rows.join(broadcast_if_small(wanted), "id").select("text", "lines", "ids").mapInArrow(
+        words, "words_id long, words binary")
 
 
 def matches(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """The classes ``words_id`` that match an earlier class, verified on the words."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("words_id")).distinct()
-    places = classes.join(wanted, "words_id", "left_semi").select("words_id", "first.*")
-    texts = materialize(word_sets(places, rows), "candidate-lines")
-    both = (pairs.join(texts.select(F.col("words_id").alias("a"), F.col("words").alias("words_a")), "a")
-            .join(texts.select(F.col("words_id").alias("b"), F.col("words").alias("words_b")), "b"))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    union = F.size("words_a") + F.size("words_b") - shared
-    return both.where(shared >= similarity * union - 1e-9).select(F.col("b").alias("words_id")).distinct()
-
-
-def later_classes(classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    places = materialize(classes.join(wanted, "words_id", "left_semi"), "candidate-places")
+    sets = word_sets(places.select("words_id", "first.*"), rows)
+    texts = materialize(sets.join(places, "words_id"), "candidate-lines")
+    a, b = (texts.select(*[F.col(c).alias(f"{c}_{side}") for c in texts.columns]) for side in "ab")
+    both = pairs.join(a, F.col("a") == F.col("words_id_a")).join(b, F.col("b") == F.col("words_id_b")).select(
+        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("words_id"),
+        "words_a", "words_b")
+
+    def verify(batches):
+        for batch in by_bytes(batches, "words_a", 4 << 20):
+            sides = [batch.column(c) for c in ("words_a", "words_b")]
+            sizes = [np.asarray(pc.binary_length(c)) // 8 for c in sides]
+            words = np.concatenate([np.frombuffer(b"".join(c.to_pylist()), np.uint64) for c in sides])
+            pair = np.concatenate([np.repeat(np.arange(len(n)), n) for n in sizes])
+            order = np.lexsort((words, pair))
+            words, pair = words[order], pair[order]
+            twice = (words[1:] == words[:-1]) & (pair[1:] == pair[:-1])
+            shared = np.bincount(pair[1:][twice], minlength=batch.num_rows)
+            ok = shared >= similarity * (sizes[0] + sizes[1] - shared) - 1e-9
+            yield pa.RecordBatch.from_arrays([batch.column("words_id").filter(pa.array(ok))], ["words_id"])
+
+    return both.mapInArrow(verify, "words_id long").distinct()
+
+
+def later_classes(lines: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float,
+                  block_entries: int) -> DataFrame:
     """All classes that match an earlier one.
 
     Each class is first compared with the earliest one that shares a prefix
     word, which settles the members of a large group of near copies one by one.
     Only classes without a match so far are compared with all earlier ones.
     """
-    every = entries(classes)
-    heads = every.groupBy("word").agg(F.min(F.struct("first", "words_id", "n", "sketch", "at")).alias("head")).select(
-        "word", "head.*")
-    pairs = materialize(candidates(heads, every, similarity), "line-pairs")
+    place = F.col("id").cast("long") if isinstance(lines.schema["id"].dataType, IntegralType) else F.lit(0)
+    placed = lines.withColumn("place", place.cast("long"))
+    pairs = materialize(candidates(placed.withColumn("settled", F.lit(False)), similarity, block_entries, True),
+                        "line-pairs")
     settled = materialize(matches(pairs, classes, rows, similarity), "later-lines")
-    rest = entries(classes.join(settled, "words_id", "left_anti"))
-    pairs = materialize(candidates(every, rest, similarity).join(pairs, ["a", "b"], "left_anti"), "line-pairs")
-    return settled.unionByName(matches(pairs, classes, rows, similarity))
+    marked = placed.join(broadcast_if_small(settled.withColumn("met", F.lit(True))), "words_id", "left").withColumn(
+        "settled", F.col("met").isNotNull())
+    pairs = materialize(candidates(marked, similarity, block_entries, False), "line-pairs")
+    return settled.unionByName(matches(pairs, classes, rows, similarity)).distinct()
 
 
-def repeated_lines(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def repeated_lines(rows: DataFrame, similarity: float = SIMILARITY,
+                   block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """``id`` and ``lines``, the numbers (from zero) of the lines to remove."""
     lines = materialize(line_table(rows, similarity), "lines")
-    classes = materialize(lines.groupBy("words_id").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch"),
-        F.first("prefix").alias("prefix")), "line-classes")
-    later = later_classes(classes, rows, similarity).withColumn("later", F.lit(True))
-    judged = classes.select("words_id", "first").join(later, "words_id", "left")
+    classes = materialize(lines.groupBy("words_id").agg(F.min(F.struct("id", "line")).alias("first")), "line-classes")
+    later = later_classes(lines, classes, rows, similarity, block_entries).withColumn("later", F.lit(True))
+    judged = classes.join(later, "words_id", "left")
     gone = lines.select("id", "line", "words_id").join(judged, "words_id").where(
         F.col("later").isNotNull() | (F.struct("id", "line") != F.col("first")))
     return gone.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                similarity: float = SIMILARITY) -> DataFrame:
+                similarity: float = SIMILARITY, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """``docs`` without the lines that match an earlier one, in order of keys,
     then line numbers.
 
@@ -225,7 +364,7 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
     name, lines = free_name(docs, "line_key"), free_name(docs, "gone_lines")
-    gone = materialize(repeated_lines(rows, similarity), "repeated-lines").select(
+    gone = materialize(repeated_lines(rows, similarity, block_entries), "repeated-lines").select(
         F.col("id").alias(name), F.col("lines").alias(lines))
     kept = F.array_join(F.filter(F.transform(F.split(text, "\n"), lambda s, i: F.when(
         ~F.array_contains(lines, i), s)), lambda s: s.isNotNull()), "\n")
