@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -237,12 +238,13 @@ def pairs_within(found: np.ndarray, similarity: float, heads: bool) -> np.ndarra
     return np.concatenate(out, axis=1)
 
 
-def candidates(lines: DataFrame, similarity: float, block_entries: int, heads: bool) -> DataFrame:
+def candidates(lines: DataFrame, shared: Broadcast, similarity: float, block_entries: int,
+               heads: bool) -> DataFrame:
     """Pairs ``a``, ``b`` of classes that share a prefix word and may match.
 
-    Entries travel packed, to blocks of about ``block_entries``.
+    Entries travel packed, to blocks of about ``block_entries``; ``shared``
+    holds the levels of the prefix words.
     """
-    shared = lines.sparkSession.sparkContext.broadcast(levels(lines.select("prefix"), prefix_words))
     blocks = 1 + (lines.agg(F.sum(F.size("prefix"))).first()[0] or 0) // block_entries
 
     def deal(batches):
@@ -330,12 +332,13 @@ def later_classes(lines: DataFrame, classes: DataFrame, rows: DataFrame, similar
     """
     place = F.col("id").cast("long") if isinstance(lines.schema["id"].dataType, IntegralType) else F.lit(0)
     placed = lines.withColumn("place", place.cast("long"))
-    pairs = materialize(candidates(placed.withColumn("settled", F.lit(False)), similarity, block_entries, True),
-                        "line-pairs")
+    shared = lines.sparkSession.sparkContext.broadcast(levels(lines.select("prefix"), prefix_words))
+    pairs = materialize(candidates(placed.withColumn("settled", F.lit(False)), shared, similarity, block_entries,
+                                   True), "line-pairs")
     settled = materialize(matches(pairs, classes, rows, similarity), "later-lines")
     marked = placed.join(broadcast_if_small(settled.withColumn("met", F.lit(True))), "words_id", "left").withColumn(
         "settled", F.col("met").isNotNull())
-    pairs = materialize(candidates(marked, similarity, block_entries, False), "line-pairs")
+    pairs = materialize(candidates(marked, shared, similarity, block_entries, False), "line-pairs")
     return settled.unionByName(matches(pairs, classes, rows, similarity)).distinct()
 
 
