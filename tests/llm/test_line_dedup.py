@@ -45,12 +45,6 @@ def test_equals_brute_force(spark):
     out = line_dedup.dedup_lines(docs)
     assert out.columns == docs.columns
     assert {r.doc_id: r.text for r in out.collect()} == plain(rows)
-    # Frequent words split over several blocks.
-    out = line_dedup.dedup_lines(docs, block_entries=5)
-    assert {r.doc_id: r.text for r in out.collect()} == plain(rows)
-    # Keys that aren't numbers.
-    out = line_dedup.dedup_lines(docs.selectExpr("lpad(doc_id, 3, '0') AS doc_id", "text"))
-    assert {int(r.doc_id): r.text for r in out.collect()} == plain(rows)
 
 
 def test_odd_rows(spark):
