@@ -88,7 +88,8 @@ def classified_lines(lines: DataFrame, files: DataFrame | None = None,
             .withColumn("pm25_category", category))
 
 
-def _clean_from_classified(classified: DataFrame) -> DataFrame:
+def clean_rows(classified: DataFrame) -> DataFrame:
+    """Clean rows among classified lines, with every reading column."""
     return (classified.where(F.col("reason").isNull())
             .select(F.col("file_name").alias("source_file"), "line_no",
                     *[c for c in READING_COLUMNS],
@@ -98,7 +99,7 @@ def _clean_from_classified(classified: DataFrame) -> DataFrame:
 def clean_readings_full(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Clean rows with every reading column (text cells, parsed date, date
     parts and band); ``source_file`` is the raw file name."""
-    return _clean_from_classified(classified_lines(lines, files))
+    return clean_rows(classified_lines(lines, files))
 
 
 def clean_readings(lines: DataFrame, file_listing: DataFrame | None = None) -> DataFrame:
@@ -203,7 +204,7 @@ def clean_readings_job(lines: DataFrame, staged_root: str, rejects_root: str,
         return spark.createDataFrame([], CLEAN_SCHEMA)
     classified = materialize(classified_lines(lines, files), "classified_readings")
     files.unpersist()
-    clean = _clean_from_classified(classified)
+    clean = clean_rows(classified)
     sinks.write_staged_csv(clean, staged_root)
     sinks.write_quarantine(reject_rows(classified), rejects_root)
     release_measured()

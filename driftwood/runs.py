@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.plans import (
-    car_features, episodes, feature_store, links, listings, models, quality, readings)
+    car_features, episodes, feature_store, ingest, links, listings, models, quality, readings)
 from driftwood.operators import encoding
 from driftwood.sources import files, sinks
 from driftwood.session import work_dir
@@ -291,6 +291,12 @@ def resolve_links(spark: SparkSession, root: str) -> DataFrame:
     return links.resolve_links(_t(spark, root, "catalogue_pages"))
 
 
+def catalogue_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that one run of the whole air-quality ingest appends."""
+    names = ("catalogue_pages", "file_listing", "linked_files", "station_readings", "station_features", "feature_runs")
+    return ingest.ingest_catalogue(*[_t(spark, root, name) for name in names], work_dir(spark, "ingest"))
+
+
 # --- models -------------------------------------------------------------------
 
 def price_model_job(spark: SparkSession, root: str) -> DataFrame:

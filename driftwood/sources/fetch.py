@@ -56,7 +56,7 @@ def _fetch_pages(timeout: float):
                         body = resp.read()
                     out.append((url, status, body.decode("utf-8", errors="replace"), now, None))
                 except (OSError, ValueError) as exc:
-                    out.append((url, None, None, now, f"{type(exc).__name__}: {exc}"[:500]))
+                    out.append((url, None, None, now, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["url", "http_status", "html", "fetched_at",
                                              "error"])
     return run
@@ -106,7 +106,7 @@ def _download(landing: str, timeout: float, skip_existing: bool):
                     dfs.move(tmp, target)
                     out.append((name, url, status, size, target, None))
                 except (OSError, ValueError) as exc:
-                    out.append((name, url, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                    out.append((name, url, None, None, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["file_name", "url", "http_status", "size_bytes",
                                              "path", "error"])
     return run
@@ -127,6 +127,23 @@ def download_files(links: DataFrame, landing: str, tasks: int | None = None,
             .mapInPandas(_download(landing, timeout, skip_existing), MANIFEST_SCHEMA))
 
 
+def save_bodies(files: DataFrame, landing: str) -> DataFrame:
+    """Save each ``body`` as ``landing/<file_name>``, whole or not at all, and
+    return the file names."""
+    def run(batches):
+        dfs, root = file_system(landing)
+        dfs.create_dir(root, recursive=True)
+        for pdf in batches:
+            for name, body in zip(pdf["file_name"], pdf["body"]):
+                tmp = f"{root}/.{name}.{uuid.uuid4().hex}.part"
+                with dfs.open_output_stream(tmp) as out:
+                    out.write(body.encode("utf-8"))
+                dfs.move(tmp, f"{root}/{name}")
+            yield pdf[["file_name"]]
+
+    return files.select("file_name", "body").mapInPandas(run, "file_name string")
+
+
 def saved(manifest: DataFrame) -> DataFrame:
     """Manifest rows of files that were saved."""
     return manifest.where(F.col("path").isNotNull())

@@ -360,7 +360,7 @@ def _copy_batches(batches):
                 dfs.move(tmp, dpath)
                 out.append((src, dst, size, "copied"))
             except (OSError, ValueError) as exc:
-                out.append((src, dst, None, f"failed: {type(exc).__name__}: {exc}"[:500]))
+                out.append((src, dst, None, f"failed: {type(exc).__name__}: {exc}"))
         yield pd.DataFrame(out, columns=["source", "target", "size_bytes", "status"])
 
 
