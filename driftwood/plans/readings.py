@@ -261,17 +261,16 @@ def load_readings_job(lines: DataFrame, warehouse_path: str) -> DataFrame:
 
 
 def publish_staged(spark, staged_root: str, target_root: str) -> DataFrame:
-    """Copy every staged file to ``<target_root>/data/<staged name>/``,
-    replacing objects of the same name; returns the copy manifest.
+    """Copy every staged file to the one object ``<target_root>/data/<staged
+    name>``, replacing it whole if it exists; returns the copy manifest.
 
     Only the file listing passes through the driver; the bytes are copied by
     the executors.
     """
     files = list_staged_files(spark, staged_root)
-    pairs = files.select(F.col("path").alias("source"),
-                         F.concat(F.lit(f"{target_root.rstrip('/')}/data/"), F.col("file_name"),
-                                  F.lit("/"), F.col("part")).alias("target"))
-    return sinks.copy_files(pairs)
+    parts = files.groupBy("file_name").agg(F.sort_array(F.collect_list("path")).alias("sources"))
+    return sinks.join_files(parts.select(
+        "sources", F.concat(F.lit(f"{target_root.rstrip('/')}/data/"), F.col("file_name")).alias("target")))
 
 
 def load_and_refresh_job(lines: DataFrame, warehouse_path: str, store_root: str, end,

@@ -333,7 +333,8 @@ COPY_SCHEMA = "source string, target string, size_bytes long, status string"
 
 
 def _copy_batches(batches):
-    """Copy each ``source`` file to ``target`` on the executor that holds the row.
+    """Copy each row's ``sources`` into one ``target``, on the executor that holds
+    the row. Sources after the first leave out their header line.
 
     The bytes stream from file system to file system in chunks and never
     pass through the Spark driver.  The copy lands under a temporary name and
@@ -342,21 +343,25 @@ def _copy_batches(batches):
     """
     for pdf in batches:
         out = []
-        for src, dst in zip(pdf["source"], pdf["target"]):
+        for sources, dst in zip(pdf["sources"], pdf["target"]):
+            src = sources[0]
             try:
-                sfs, spath = file_system(src)
                 dfs, dpath = file_system(dst)
                 parent = dpath.rsplit("/", 1)[0]
                 dfs.create_dir(parent, recursive=True)
                 tmp = f"{parent}/.{dpath.rsplit('/', 1)[-1]}.{uuid.uuid4().hex}.tmp"
                 size = 0
-                with sfs.open_input_stream(spath) as fin, dfs.open_output_stream(tmp) as fout:
-                    while True:
-                        chunk = fin.read(8 << 20)
-                        if not chunk:
-                            break
-                        fout.write(chunk)
-                        size += len(chunk)
+                with dfs.open_output_stream(tmp, compression=None) as fout:
+                    for number, part in enumerate(sources):
+                        sfs, spath = file_system(part)
+                        with sfs.open_input_stream(spath, compression=None) as fin:
+                            chunk = fin.read(8 << 20)
+                            if number:
+                                chunk = chunk.partition(b"\n")[2] or fin.read(8 << 20)
+                            while chunk:
+                                fout.write(chunk)
+                                size += len(chunk)
+                                chunk = fin.read(8 << 20)
                 dfs.move(tmp, dpath)
                 out.append((src, dst, size, "copied"))
             except (OSError, ValueError) as exc:
@@ -371,6 +376,13 @@ def copy_files(pairs: DataFrame, tasks: int | None = None) -> DataFrame:
     The list is spread over ``tasks`` tasks (default: the session's shuffle
     partition count), so large sets copy in parallel.
     """
+    return join_files(pairs.select(F.array("source").alias("sources"), "target"), tasks)
+
+
+def join_files(pairs: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Write the CSV files in each row's ``sources`` as one file ``target`` with
+    one header, replacing a target of the same name; returns a manifest row per
+    target, which names its first source."""
     n = tasks or int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (pairs.select("source", "target").repartition(n, "target")
+    return (pairs.select("sources", "target").repartition(n, "target")
             .mapInPandas(_copy_batches, COPY_SCHEMA))

@@ -165,6 +165,27 @@ def test_publish_staged_copies_every_part(spark, scratch):
                                                             "transformed_r2.csv"]
 
 
+def test_publish_staged_replaces_whole_files(spark, scratch):
+    rows = "source_file string, line_no long, v string"
+    for values in (["a", "b", "c"], ["d"]):
+        staged = spark.createDataFrame([("r.csv", i, v) for i, v in enumerate(values)], rows)
+        sinks.write_staged_csv(staged, f"{scratch}/restaged")
+        readings.publish_staged(spark, f"{scratch}/restaged", f"{scratch}/shop").collect()
+        with open(f"{scratch}/shop/data/transformed_r.csv") as text:
+            assert [line.strip().split(",")[-1] for line in text] == ["v", *values]
+
+
+def test_join_files_keeps_one_header(spark, scratch):
+    for name in "ab":
+        with open(f"{scratch}/{name}.part", "w") as out:
+            out.write(f"h\n{name}\n")
+    pairs = spark.createDataFrame([([f"{scratch}/a.part", f"{scratch}/b.part"], f"{scratch}/ab.csv")],
+                                  "sources array<string>, target string")
+    assert sinks.join_files(pairs).first().size_bytes == 6
+    with open(f"{scratch}/ab.csv") as text:
+        assert text.read() == "h\na\nb\n"
+
+
 def test_load_and_refresh_job(spark, scratch):
     files = {"r.csv": ["station_id,date,time,pm25_color_id,pm25_aqi,pm25_value",
                        "s1,2024-01-01,07:00,2,50,12.5", "s1,2024-01-02,07:00,4.0,90,40",
