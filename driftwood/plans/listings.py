@@ -36,6 +36,7 @@ RENAMES = {"doors": "car_doors"}
 
 TOO_MANY_FIELDS = "too_many_fields"
 BAD_VALUE = "bad_value"
+COLLIDING_NAMES = "colliding_names"
 
 
 def normalised_name(raw: Column) -> Column:
@@ -154,7 +155,11 @@ def prepare_listings_job(lines: DataFrame, staged_root: str, listings_path: str,
     table = sinks.write_version(rows, listings_path)
     rejects = (classified.where(F.col("reason").isNotNull())
                .select("file_name", "line_no", "reason", "column"))
-    sinks.write_quarantine(rejects, rejects_root)
+    # A file whose header names collide is refused whole.
+    refused = normalise_listing_headers(csv_files).where("collides").select(
+        "file_name", F.lit(None).cast("long").alias("line_no"), F.lit(COLLIDING_NAMES).alias("reason"),
+        F.lit(None).cast("string").alias("column")).distinct()
+    sinks.write_quarantine(rejects.unionByName(refused), rejects_root)
     release_measured()
     return table
 

@@ -39,7 +39,7 @@ def read_records(spark: SparkSession, folder: str, files: DataFrame) -> tuple[Da
     """
     text = spark.read.text(folder, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", "^﻿", "").alias("line"))
+        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", "^\ufeff", "").alias("line"))
     text = text.join(broadcast_if_small(files.select("file_name")), "file_name", "left_semi")
     lines = materialize(text.withColumn("quotes", F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))),
                         "csv-lines")

@@ -8,7 +8,7 @@ from driftwood.plans import ingest, readings
 from driftwood.sources import sinks
 
 PAGE = "".join(f'<a href="/f/{n}.csv">x</a>' for n in ("good", "open", "gone", "old"))
-GOOD = ('﻿station_id,area_en,date,time,pm25_color_id\r\n01t,"Two\r\nlines, ""quoted""",2024-03-07,01:00,2\r\n'
+GOOD = ('\ufeffstation_id,area_en,date,time,pm25_color_id\r\n01t,"Two\r\nlines, ""quoted""",2024-03-07,01:00,2\r\n'
         '\r\n02t,NA,2024-13-01,01:00,1\r\n03t,Plain,2024-3-8,02:00,4')
 
 

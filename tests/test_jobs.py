@@ -72,7 +72,8 @@ def test_partitioned_write_round_trip(spark, odd_dir, scratch):
 
 def test_prepare_listings_job_no_files_leaves_table(spark, scratch):
     cars = {"c1.csv": ["Brand,Model,Year,Doors,Price,Mileage", "A,m1,2016.0,4,1000,0",
-                       "B,m2,x,2,2000,10", "C,m3,2019,4,3000,30"]}
+                       "B,m2,x,2,2000,10", "C,m3,2019,4,3000,30"],
+            "c2.csv": ["Brand,BRAND,Year", "A,B,2016"]}
     paths = (f"{scratch}/staged", f"{scratch}/cars", f"{scratch}/rejects")
     now = dt.datetime(2025, 1, 1, 12, 0)
     out = listings.prepare_listings_job(lines_df(spark, cars), *paths, now=now)
@@ -81,7 +82,8 @@ def test_prepare_listings_job_no_files_leaves_table(spark, scratch):
     assert got[2].year == 2016 and got[2].car_doors == 4 and got[2].price_per_mile == float("inf")
     assert got[4].price_per_mile == 100.0 and got[4].event_timestamp == now
     rej = spark.read.parquet(paths[2]).collect()
-    assert [(r.line_no, r.reason, r.column) for r in rej] == [(3, "bad_value", "year")]
+    assert {(r.file_name, r.line_no, r.reason, r.column) for r in rej} == {
+        ("c1.csv", 3, "bad_value", "year"), ("c2.csv", None, "colliding_names", None)}
     empty = lines_df(spark, {"notes.txt": ["a,b", "1,2"]})
     again = listings.prepare_listings_job(empty, *paths, now=now)
     assert again.count() == 2
