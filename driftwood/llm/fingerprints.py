@@ -19,9 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.llm.frames import text_or_empty
+from driftwood.operators.joins import broadcast_if_small
 from driftwood.operators.ranking import number_within
+from driftwood.session import materialize
 
-# Shares of all documents that a lexicon term occurs in. The lower bound also
+# Shares of all distinct texts that a lexicon term occurs in. The lower bound also
 # bounds the lexicon: with d distinct terms to a document on average, at most
 # d / LOW_SHARE terms can be that frequent, whatever the size of the corpus.
 LOW_SHARE, HIGH_SHARE = 0.001, 0.05
@@ -52,11 +55,16 @@ def build_lexicon(docs: DataFrame, text: str = "text", low: float = LOW_SHARE,
                   high: float = HIGH_SHARE) -> bytes:
     """The lexicon of a corpus: a one for each slot whose terms are in the band.
 
-    Document frequencies are counted over all documents; the table's size is
-    fixed.
+    Document frequencies are counted over all distinct texts, so that the terms
+    of a text with many copies stay in the band; the table's size is fixed.
     """
-    total = docs.count()
-    counts = docs.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
+    rows = docs.select(text_or_empty(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    copies = materialize(rows.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
+    total = copies.count()
+    # Each of n copies counts as 1/n, which needs no shuffle of the texts.
+    weighed = rows.join(broadcast_if_small(copies.where("copies > 1")), "text_hash", "left").select(
+        F.explode(terms(F.col("text"))).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    counts = weighed.groupBy("term").agg(F.round(F.sum("share")).alias("count"))
     slots = counts.where(F.col("count").between(low * total, high * total)).select(
         _slot(F.col("term")).alias("slot")).distinct()
     size = 1 << BLOCK_BITS

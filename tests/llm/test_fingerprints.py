@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -22,6 +23,19 @@ def test_lexicon_is_the_band(spark):
     assert not any(fp.build_lexicon(docs.limit(0)))
 
 
+def test_copies_count_once(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{n}" for n in rng.sample(range(3000), 60)) for _ in range(300)]
+    copied, other = texts[0].split(), texts[1].split()
+    distinct = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    copies = spark.createDataFrame([(i, texts[0], "") for i in range(300, 450)], DOCS)
+    lexicon = fp.build_lexicon(distinct.unionByName(copies))
+    assert lexicon == fp.build_lexicon(distinct)
+    edited = spark.createDataFrame([(texts[0], " ".join(copied[:30] + other[:30]))], "text string, edited string")
+    near = fp.likeness(*(fp.fingerprint(F.col(c), lexicon) for c in edited.columns))
+    assert edited.select(near.alias("near")).first().near > 0.15
+
+
 def test_likeness_follows_shared_terms(spark):
     words = [f"w{n}" for n in range(200)]
     texts = {"all": words, "again": words[::-1] + words[:5], "most": words[:180], "half": words[:100],
