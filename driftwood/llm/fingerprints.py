@@ -30,8 +30,11 @@ from driftwood.session import materialize
 LOW_SHARE, HIGH_SHARE = 0.001, 0.05
 SUBSETS = 32
 SEED = 7
-# The lexicon is a table of one byte per slot; terms are told apart by a hash.
-SLOT_BITS = 18
+# The lexicon is a table of bits; terms are told apart by a hash, and one outside
+# the band counts as listed if it shares its bit with one inside. Each byte holds
+# seven bits, as Spark reads the number of a byte only from an ASCII character.
+TABLE_BITS = 18
+BYTE_SLOTS = 7
 BLOCK_BITS = 10
 PART_DIGITS = 8
 
@@ -47,13 +50,22 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _slot(term: Column) -> Column:
-    return term.bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")
+def _slot(term: Column) -> tuple[Column, Column]:
+    """The byte of the lexicon that a term falls on, and the value of its bit there."""
+    place = F.shiftright(term, TABLE_BITS) % BYTE_SLOTS
+    return (term.bitwiseAND(F.lit((1 << TABLE_BITS) - 1)).cast("int"),
+            F.get(F.lit([1 << i for i in range(BYTE_SLOTS)]), place.cast("int")))
+
+
+def _listed(table: Column, term: Column) -> Column:
+    """Whether the lexicon ``table`` has the bit of a term."""
+    at, bit = _slot(term)
+    return F.ascii(F.substring(table, at + 1, F.lit(1)).cast("string")).bitwiseAND(bit) != 0
 
 
 def build_lexicon(docs: DataFrame, text: str = "text", low: float = LOW_SHARE,
                   high: float = HIGH_SHARE) -> bytes:
-    """The lexicon of a corpus: a one for each slot whose terms are in the band.
+    """The lexicon of a corpus: a bit for each slot that has a term in the band.
 
     Document frequencies are counted over all distinct texts, so that the terms
     of a text with many copies stay in the band; the table's size is fixed.
@@ -65,17 +77,18 @@ def build_lexicon(docs: DataFrame, text: str = "text", low: float = LOW_SHARE,
     weighed = rows.join(broadcast_if_small(copies.where("copies > 1")), "text_hash", "left").select(
         F.explode(terms(F.col("text"))).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
     counts = weighed.groupBy("term").agg(F.round(F.sum("share")).alias("count"))
-    slots = counts.where(F.col("count").between(low * total, high * total)).select(
-        _slot(F.col("term")).alias("slot")).distinct()
-    size = 1 << BLOCK_BITS
-    within = F.collect_set(F.col("slot") % size)
-    blocks = slots.groupBy(F.shiftright("slot", BLOCK_BITS).alias("block")).agg(within.alias("set"))
-    every = docs.sparkSession.range(1 << SLOT_BITS - BLOCK_BITS).select(F.col("id").cast("int").alias("block"))
-    digits = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.when(
-        F.array_contains("set", i), "01").otherwise("00"))
-    rows = every.join(blocks, "block", "left").select("block", F.array_join(digits, "").alias("bytes"))
-    joined = F.transform(F.array_sort(F.collect_list(F.struct("block", "bytes"))), lambda b: b["bytes"])
-    return bytes(rows.agg(F.unhex(F.array_join(joined, ""))).first()[0])
+    at, bit = _slot(F.col("term"))
+    used = counts.where(F.col("count").between(low * total, high * total)).groupBy(at.alias("at")).agg(
+        F.bit_or(bit).alias("bits"))
+    every = docs.sparkSession.range(1 << TABLE_BITS).select(F.col("id").cast("int").alias("at"))
+    digits = every.join(used, "at", "left").select(
+        "at", F.lpad(F.hex(F.coalesce("bits", F.lit(0))), 2, "0").alias("digits"))
+
+    def joined() -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "digits"))), lambda b: b["digits"]), "")
+
+    blocks = digits.groupBy(F.shiftright("at", BLOCK_BITS).alias("block")).agg(joined().alias("digits"))
+    return bytes(blocks.withColumnRenamed("block", "at").agg(F.unhex(joined())).first()[0])
 
 
 def fingerprint(text: Column, lexicon: bytes, subsets: int = SUBSETS, seed: int = SEED) -> Column:
@@ -84,7 +97,7 @@ def fingerprint(text: Column, lexicon: bytes, subsets: int = SUBSETS, seed: int
     A text without lexicon terms is hashed by all its terms; null counts as
     empty. Equal texts have equal fingerprints.
     """
-    table, member = F.lit(bytearray(lexicon)), F.lit(bytearray(b"\x01"))
+    table = F.lit(bytearray(lexicon))
     draw = random.Random(seed)
     numbers = F.array(*[F.lit(draw.getrandbits(63)) for _ in range(subsets)])
 
@@ -97,7 +110,7 @@ def fingerprint(text: Column, lexicon: bytes, subsets: int = SUBSETS, seed: int
         return F.right(F.lpad(F.hex(F.xxhash64(F.array_sort(subset))), 16, "0"), F.lit(PART_DIGITS))
 
     def parts(every: Column) -> Column:
-        known = F.filter(every, lambda t: F.substring(table, _slot(t) + 1, F.lit(1)) == member)
+        known = F.filter(every, lambda t: _listed(table, t))
         return _with(F.when(F.size(known) > 0, known).otherwise(every), lambda own: F.array_join(
             F.transform(numbers, lambda n: part(own, n)), ""))
 

@@ -16,13 +16,23 @@ def test_lexicon_is_the_band(spark):
     rows = [(i, f"Common {'half' if i % 2 else ''} own{i}\nOWN{i}", "") for i in range(40)]
     docs = spark.createDataFrame([*rows, (99, None, None)], DOCS)
     lexicon = fp.build_lexicon(docs, low=0.1, high=0.6)
-    slots = docs.select(F.lit("half").alias("t")).limit(1).select(
-        (fp.terms(F.col("t"))[0].bitwiseAND(F.lit((1 << fp.SLOT_BITS) - 1))).alias("s")).first().s
-    assert len(lexicon) == 1 << fp.SLOT_BITS
-    assert Counter(lexicon) == {0: len(lexicon) - 1, 1: 1} and lexicon[slots] == 1
+    term = docs.select(fp.terms(F.lit("half"))[0].alias("t")).first().t
+    assert len(lexicon) == 1 << fp.TABLE_BITS
+    at, bit = term % len(lexicon), 1 << (term >> fp.TABLE_BITS) % fp.BYTE_SLOTS
+    assert Counter(lexicon) == {0: len(lexicon) - 1, bit: 1} and lexicon[at] == bit
     assert not any(fp.build_lexicon(docs.limit(0)))
 
 
+def test_few_other_terms_are_listed(spark):
+    def words(start, n):
+        return spark.range(start, start + n).select(fp.terms(F.concat(F.lit("w"), "id"))[0].alias("term"))
+
+    docs = spark.createDataFrame([(1, " ".join(f"w{n}" for n in range(36_000)), "")], DOCS)
+    table = F.lit(bytearray(fp.build_lexicon(docs, low=0.0, high=1.0)))
+    assert words(0, 36_000).where(~fp._listed(table, F.col("term"))).count() == 0
+    assert words(36_000, 100_000).where(fp._listed(table, F.col("term"))).count() < 3_000
+
+
 def test_copies_count_once(spark):
     rng = random.Random(3)
     texts = [" ".join(f"w{n}" for n in rng.sample(range(3000), 60)) for _ in range(300)]
