@@ -199,6 +199,11 @@ def later_classes(classes: DataFrame, rows: DataFrame, similarity: float) -> Dat
     return settled.unionByName(matches(pairs, classes, rows, similarity))
 
 
+def identity(key: str, text: str) -> Column:
+    """What tells rows apart: the key, then a hash of the text."""
+    return F.struct(F.col(key).alias("key"), F.xxhash64(text_or_empty(text)).alias("text_hash"))
+
+
 def repeated_lines(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``id`` and ``lines``, the numbers (from zero) of the lines to remove."""
     lines = materialize(line_table(rows, similarity), "lines")
@@ -221,13 +226,14 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Words are what stands between spaces. Lines without a word stay, as do null
     texts; a document whose lines all go keeps its row with an empty text. Rows
     with a null key are left as they are; rows that repeat a key and text count
-    as one and stay alike. An empty table gives an empty table.
+    as one and stay alike, while different texts under one key are documents of
+    their own, in order of a hash. An empty table gives an empty table.
     """
-    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
+    rows = docs.where(F.col(key).isNotNull()).select(identity(key, text).alias("id"), text_or_empty(text).alias("text"))
     name, lines = free_name(docs, "line_key"), free_name(docs, "gone_lines")
     gone = materialize(repeated_lines(rows, similarity), "repeated-lines").select(
         F.col("id").alias(name), F.col("lines").alias(lines))
     kept = F.array_join(F.filter(F.transform(F.split(text, "\n"), lambda s, i: F.when(
         ~F.array_contains(lines, i), s)), lambda s: s.isNotNull()), "\n")
-    return docs.join(broadcast_if_small(gone), F.col(key) == F.col(name), "left").withColumn(
+    return docs.join(broadcast_if_small(gone), identity(key, text) == F.col(name), "left").withColumn(
         text, F.when(F.col(lines).isNull(), F.col(text)).otherwise(kept)).drop(name, lines)

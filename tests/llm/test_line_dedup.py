@@ -47,6 +47,12 @@ def test_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in out.collect()} == plain(rows)
 
 
+def test_different_texts_under_one_key(spark):
+    rows = [(1, "a b c", "k", 1), (2, "a b c\nd e f", "k", 1), (2, "g h i\nj k l", "k", 1)]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, "a b c"), (2, "d e f"), (2, "g h i\nj k l")]
+
+
 def test_odd_rows(spark):
     long = "word " * 60_000
     rows = [(1, None, "k", 1), (2, "", "k", 1), (3, "a b c", "k", 1), (3, "a b c", "k", 1),
