@@ -75,11 +75,12 @@ def same_bytes(pairs: DataFrame, docs: DataFrame, key: str = "doc_id",
                text: str = "text") -> DataFrame:
     """The pairs (``id``, ``old_id``) whose texts are equal byte for byte.
 
-    Texts are fetched for the ids of the pairs only.
+    Texts are fetched for the ids of the pairs only; other texts under the same
+    id, such as an older version, don't count.
     """
     wanted = pairs.select(F.explode(F.array("id", "old_id")).alias("want"), "digest").distinct()
     texts = docs.select(F.col(key).alias("want"), text_or_empty(text).cast("binary").alias("bytes"))
-    found = texts.join(broadcast_if_small(wanted), "want")
+    found = texts.join(broadcast_if_small(wanted), "want").where(F.unhex(F.sha2("bytes", 256)) == F.col("digest"))
     equal = (found.groupBy("digest").agg(F.count_distinct("bytes").alias("texts"))
              .where(F.col("texts") == 1).select("digest"))
     return pairs.join(equal, "digest", "left_semi")

@@ -43,6 +43,13 @@ def test_dedup_equals_grouping_by_text(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted((want(i, t) for i, t, *_ in rows), key=repr)
 
 
+def test_changed_text_under_an_old_id(spark):
+    old = spark.createDataFrame([(1, "a", "", 0), (2, "b", "", 0)], DOCS)
+    new = spark.createDataFrame([(1, "changed", "", 0), (3, "a", "", 0)], DOCS)
+    got = sorted((r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.dedup(old, new).collect())
+    assert got == [(1, 1, 1), (1, 3, 2), (2, 2, 1), (3, 3, 2)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "", 0), (2, "a", "", 0)], DOCS)
     none = docs.limit(0)
