@@ -19,7 +19,8 @@ from driftwood.llm.frames import text_or_empty
 from driftwood.operators.joins import broadcast_if_small
 from driftwood.session import materialize
 
-# Snapshot rows per filter: at most 150 kB each, many filters to a task.
+# Snapshot rows per filter: at most 150 kB each, many filters to a task. Also
+# about the most incoming rows that are looked up together.
 SHARD_KEYS = 1 << 16
 
 
@@ -56,8 +57,17 @@ def build_filters(snapshot: DataFrame, shards: int) -> DataFrame:
             .applyInArrow(build, "shard int, filter binary"))
 
 
-def screen(incoming: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
-    """The incoming groups that the snapshot's filters don't rule out."""
+def _dealt(incoming: DataFrame, shards: int, parts: int) -> DataFrame:
+    """Incoming groups with their shard and one of its ``parts``."""
+    return _sharded(incoming, shards).withColumn("part", F.pmod(F.hash(F.substring("digest", 17, 8)), F.lit(parts)))
+
+
+def screen(incoming: DataFrame, filters: DataFrame, shards: int, parts: int = 1) -> DataFrame:
+    """The incoming groups that the snapshot's filters don't rule out.
+
+    Each shard's incoming groups are looked up in ``parts`` parts, which all get
+    the shard's filter, so that a batch may be far larger than the snapshot.
+    """
 
     def ask(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
@@ -66,9 +76,16 @@ def screen(incoming: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
                                      _digest_keys(left.column("digest").combine_chunks()))
         return left.filter(pa.array(maybe))
 
-    left = _sharded(incoming, shards)
-    return (left.groupBy("shard").cogroup(filters.groupBy("shard"))
-            .applyInArrow(ask, left.schema).drop("shard"))
+    left = _dealt(incoming, shards, parts)
+    right = filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return (left.groupBy("shard", "part").cogroup(right.groupBy("shard", "part"))
+            .applyInArrow(ask, left.schema).drop("shard", "part"))
+
+
+def split_sizes(snapshot_rows: int, incoming_rows: int, shard_keys: int = SHARD_KEYS) -> tuple[int, int]:
+    """The number of shards for a snapshot, and of parts for each shard's incoming rows."""
+    shards = 1 + snapshot_rows // shard_keys
+    return shards, 1 + incoming_rows // (shards * shard_keys)
 
 
 def same_bytes(pairs: DataFrame, docs: DataFrame, key: str = "doc_id",
@@ -100,8 +117,8 @@ def dedup(snapshot: DataFrame, incoming: DataFrame, key: str = "doc_id", text: s
     rows = materialize(digests(snapshot, key, text).withColumn("new", F.lit(False)).unionByName(
         digests(incoming, key, text).withColumn("new", F.lit(True))), "digests")
     old, new = (groups(rows.where(F.col("new") == side)) for side in (False, True))
-    shards = 1 + rows.where(~F.col("new")).count() // shard_keys
-    maybe = screen(new, build_filters(old, shards), shards)
+    shards, parts = split_sizes(*(rows.where(F.col("new") == side).count() for side in (False, True)), shard_keys)
+    maybe = screen(new, build_filters(old, shards), shards, parts)
     pairs = materialize(maybe.join(
         old.select("digest", F.col("id").alias("old_id"), F.col("n").alias("old_n")), "digest"), "pairs")
     texts = snapshot.select(key, text).unionByName(incoming.select(key, text))

@@ -50,6 +50,16 @@ def test_changed_text_under_an_old_id(spark):
     assert got == [(1, 1, 1), (1, 3, 2), (2, 2, 1), (3, 3, 2)]
 
 
+def test_large_batch_for_a_small_snapshot(spark):
+    ids = spark.range(4000).selectExpr("id doc_id", "string(id) text")
+    new, old = exact_dedup.groups(exact_dedup.digests(ids)), exact_dedup.groups(exact_dedup.digests(ids.limit(30)))
+    shards, parts = exact_dedup.split_sizes(30, 4000, shard_keys=100)
+    sizes = exact_dedup._dealt(new, shards, parts).groupBy("shard", "part").count().collect()
+    assert max(r["count"] for r in sizes) < 200
+    found = exact_dedup.screen(new, exact_dedup.build_filters(old, shards), shards, parts)
+    assert found.join(old, "digest").count() == 30 and found.count() < 40
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", "", 0), (2, "a", "", 0)], DOCS)
     none = docs.limit(0)
