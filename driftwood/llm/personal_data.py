@@ -28,6 +28,12 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of an account number, by country.
+IBAN_LENGTH = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 # Score of a span that passed its kind's check, before its context counts. A
@@ -110,7 +116,19 @@ def phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def ibans(text: str) -> Iterator[tuple[int, int]]:
-    return (found.span() for found in IBAN.finditer(text) if mod_97(found.group()))
+    """Account numbers, each cut to its country's length, as the pattern also
+    takes in capitals and digits that follow."""
+    found = IBAN.search(text)
+    while found:
+        start, end = found.span()
+        length = IBAN_LENGTH.get(text[start:start + 2])
+        if length:
+            places = [i for i in range(start, end) if text[i] != " "]
+            end = places[length - 1] + 1 if len(places) >= length else start
+        valid = end > start and not re.match("[A-Za-z0-9]", text[end:end + 1]) and mod_97(text[start:end])
+        if valid:
+            yield start, end
+        found = IBAN.search(text, end if valid else start + 1)
 
 
 def security_numbers(text: str) -> Iterator[tuple[int, int]]:

@@ -54,6 +54,16 @@ def test_checked_and_scored_spans():
     assert pii.redact("to a@b.co now", pii.spans_of("to a@b.co now")) == "to [email] now"
 
 
+def test_account_numbers_before_capitals():
+    # Specimen numbers from the standard's examples; they belong to nobody.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "DE89 3704 0044 0532 0130 00"]
+    for after in ("", ".", " BIC", " CODE 12", " Bank"):
+        text = "".join(f"IBAN {n}{after}\n" for n in numbers)
+        assert [text[a:b] for a, b in pii.ibans(text)] == numbers
+    assert [" ".join(numbers)[a:b] for a, b in pii.ibans(" ".join(numbers))] == numbers
+    assert not list(pii.ibans("AT611904300234573201BIC"))
+
+
 def test_odd_rows(spark):
     long = "7" * 300_000 + " x@" + "y" * 300_000
     rows = [(1, None, "a"), (1, "", "b"), (None, "m@x.org", "c"), (2, long, None)]
