@@ -12,6 +12,7 @@ from driftwood.llm import (
     fingerprints,
     language,
     line_dedup,
+    main_text,
     mixing,
     packing,
     simhash,
@@ -143,3 +144,10 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that repeat an earlier one."""
     return line_dedup.dedup_lines(table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page, and its length in characters."""
+    pages = table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
