@@ -35,14 +35,25 @@ def feature_rows(readings: DataFrame, *more: str) -> DataFrame:
             .where(F.col("event_timestamp").isNotNull()))
 
 
+VIEW_SCHEMA = "feature_view string, entity string, entity_key string, time_column string, features array<string>"
+
+
 def register_feature_view(spark: SparkSession, readings: DataFrame,
-                          name: str = FEATURE_VIEW) -> DataFrame:
+                          name: str = FEATURE_VIEW, registry: str | None = None) -> DataFrame:
     """Register the feature view as a temporary view and return it.
 
     The view is lazy: it reflects the readings table whenever it is queried.
+    ``registry`` names a table of views in which the view's entity, key, time
+    column and features are recorded for other sessions, once.
     """
     view = feature_rows(readings)
     view.createOrReplaceTempView(name)
+    if registry:
+        record = spark.createDataFrame([(name, ENTITY, ENTITY_KEY, "event_timestamp", FEATURES)], VIEW_SCHEMA)
+        if path_exists(spark, registry):
+            record = record.join(spark.read.parquet(registry), record.columns, "left_anti")
+        if not record.isEmpty():
+            record.coalesce(1).write.mode("append").parquet(registry)
     return spark.table(name)
 
 
@@ -124,7 +135,8 @@ SNAPSHOT_SCHEMA = ("station_id string, event_timestamp timestamp, pm25_color_id
 
 
 def materialize_job(readings: DataFrame, store_root: str, end: dt.datetime,
-                    view: str = FEATURE_VIEW) -> DataFrame:
+                    view: str = FEATURE_VIEW, snapshot: DataFrame | None = None,
+                    history: DataFrame | None = None) -> DataFrame:
     """Bring the stored snapshot forward to ``end`` and record the run.
 
     The store holds ``runs`` (the refresh history, each successful run
@@ -132,7 +144,8 @@ def materialize_job(readings: DataFrame, store_root: str, end: dt.datetime,
     rewritten).  The merged snapshot is written first; the run record that
     makes it current is appended last, so a failure in between leaves the
     previous snapshot in force.  A rerun with an ``end`` that already
-    succeeded changes nothing and returns that snapshot.
+    succeeded changes nothing and returns that snapshot.  A store without a
+    run goes on from ``snapshot`` and the run ``history`` kept elsewhere.
     """
     spark = readings.sparkSession
     runs_path = f"{store_root}/runs"
@@ -146,7 +159,10 @@ def materialize_job(readings: DataFrame, store_root: str, end: dt.datetime,
     if last is not None:
         snapshot = spark.read.parquet(last["snapshot"])
     else:
-        snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+        snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA) if snapshot is None else snapshot
+        if history is not None:
+            runs = history
+            last = last_successful_end(history, view).select(F.col("last_end").alias("end_ts")).first()
     merged = materialize_station_features(readings, snapshot, runs, end)
     path = write_version_path(merged, f"{store_root}/snapshots")
     run_id = int(end.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.plans import (
-    car_features, episodes, feature_store, ingest, links, listings, models, quality, readings)
+    car_features, episodes, feature_store, ingest, links, listings, loading, models, quality, readings)
 from driftwood.operators import encoding
-from driftwood.sources import files, sinks
+from driftwood.sources import files, sinks, table_log
 from driftwood.session import work_dir
 from driftwood.sources.tables import read_table
 
@@ -21,6 +21,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _warehouse(spark: SparkSession, root: str, base: str) -> str:
+    """A logged table below ``base`` that starts with the stored readings."""
+    table_log.adopt(spark, f"{base}/warehouse", f"{root.rstrip('/')}/station_readings.parquet")
+    return f"{base}/warehouse"
+
+
 # --- readings ---------------------------------------------------------------
 
 def daily_band_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +85,10 @@ def write_staged_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw readings files and lines that cannot be cleaned, with a reason."""
-    return readings.split_rejects(_t(spark, root, "reading_lines"))
+    """Raw readings files and lines that cannot be cleaned, with a reason, as
+    written to the rejects table; the other lines are loaded."""
+    base = work_dir(spark, "split_rejects")
+    return loading.load_good_readings(_t(spark, root, "reading_lines"), f"{base}/warehouse", f"{base}/rejects")
 
 
 def readings_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
@@ -91,9 +99,12 @@ def readings_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Rows a load run appends to the warehouse: staged files not yet loaded."""
-    return readings.load_readings(_t(spark, root, "reading_lines"),
-                                  _t(spark, root, "station_readings"))
+    """Rows that a load run appends to the warehouse, after publishing the staged
+    files and before refreshing the station features."""
+    base = work_dir(spark, "load_readings")
+    return loading.load_readings(
+        _t(spark, root, "reading_lines"), _warehouse(spark, root, base), base,
+        snapshot=_t(spark, root, "station_features"), runs=_t(spark, root, "feature_runs"))
 
 
 # --- feature store ----------------------------------------------------------
@@ -104,15 +115,17 @@ def latest_reading_per_station(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_feature_view(spark: SparkSession, root: str) -> DataFrame:
-    """The pm25_features view over the warehouse readings."""
-    return feature_store.register_feature_view(spark, _t(spark, root, "station_readings"))
+    """The pm25_features view over the warehouse readings, recorded for the entity station."""
+    return feature_store.register_feature_view(spark, _t(spark, root, "station_readings"),
+                                               registry=f"{work_dir(spark, 'feature_views')}/views")
 
 
 def materialize_station_features(spark: SparkSession, root: str) -> DataFrame:
-    """Station snapshot brought forward from the last successful refresh to now."""
-    return feature_store.materialize_station_features(
-        _t(spark, root, "station_readings"), _t(spark, root, "station_features"),
-        _t(spark, root, "feature_runs"))
+    """Station snapshot brought forward from the last successful refresh to now,
+    stored as a new version with a record of the run."""
+    return feature_store.materialize_job(
+        _t(spark, root, "station_readings"), work_dir(spark, "station_features"), loading.now(),
+        snapshot=_t(spark, root, "station_features"), history=_t(spark, root, "feature_runs"))
 
 
 # --- files ------------------------------------------------------------------
@@ -143,8 +156,9 @@ def ready_files_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_files(spark: SparkSession, root: str) -> DataFrame:
-    """Objects a publish run writes under data/."""
-    return files.publish_plan(_t(spark, root, "file_listing"))
+    """Objects under data/ that a publish run writes or replaces."""
+    return loading.publish_files(_t(spark, root, "file_listing"), _t(spark, root, "staged_files"),
+                                 f"{work_dir(spark, 'publish_files')}/store")
 
 
 # --- listings ---------------------------------------------------------------
@@ -172,8 +186,9 @@ def read_csv_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw car lines that cannot be conformed, with a reason."""
-    return listings.listing_rejects(_t(spark, root, "car_listing_lines"))
+    """Raw car lines that cannot be conformed, with a reason, as written to the
+    rejects table; the other lines are loaded."""
+    return loading.load_good_listings(_t(spark, root, "car_listing_lines"), work_dir(spark, "listing_rejects"))
 
 
 # --- car features -----------------------------------------------------------
@@ -276,9 +291,9 @@ def new_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harvest_new_links(spark: SparkSession, root: str) -> DataFrame:
-    """File names still to download, each with its resolved link."""
-    return links.harvest_new_links(_t(spark, root, "catalogue_pages"),
-                                   _t(spark, root, "file_listing"))
+    """New CSV files with their links; the linked files are saved in a landing folder."""
+    return loading.harvest(*[_t(spark, root, name) for name in ("catalogue_pages", "file_listing", "linked_files")],
+                           f"{work_dir(spark, 'harvest')}/landing")
 
 
 def page_og_url(spark: SparkSession, root: str) -> DataFrame:

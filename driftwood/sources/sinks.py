@@ -85,9 +85,12 @@ def write_by_file(df: DataFrame, root: str, file_col: str, fmt: str = "parquet",
 def file_runs(spark: SparkSession, root: str, file_col: str) -> DataFrame:
     """Every data file below a per-file output root: ``file_col``, ``run`` and
     ``path``.  Only the file listing is read, never file contents."""
+    nothing = spark.createDataFrame([], f"{file_col} string, {RUN} string, path string")
     if not path_exists(spark, root):
-        return spark.createDataFrame([], f"{file_col} string, {RUN} string, path string")
+        return nothing
     listed = spark.read.format("binaryFile").load(root)
+    if file_col not in listed.columns:  # runs without a row
+        return nothing
     return listed.select(F.col(file_col).cast("string").alias(file_col),
                          F.col(RUN).cast("string").alias(RUN), "path")
 
