@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.plans import (
-    car_features, episodes, feature_store, ingest, links, listings, loading, models, quality, readings)
+    car_features, episodes, feature_store, ingest, links, listings, loading, models, quality, readings, revisions)
 from driftwood.operators import encoding
-from driftwood.sources import files, sinks, table_log
-from driftwood.session import work_dir
+from driftwood.sources import files, sinks, table_log, typed_csv
+from driftwood.sources.fetch import save_bodies
+from driftwood.session import materialize, work_dir
 from driftwood.sources.tables import read_table
 
 
@@ -178,11 +179,19 @@ def prepare_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_csv_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Car files staged gzip-compressed, then re-read strictly with inferred types."""
-    base = work_dir(spark, "strict_read")
-    rows = listings.prepare_listings(_t(spark, root, "car_listing_lines"))
-    sinks.write_staged_csv(rows, f"{base}/staged", compression="gzip")
-    return sinks.read_csv_strict(spark, f"{base}/staged")
+    """Records of the staged CSV files, read strictly with each file's own types;
+    a file with a malformed record is one row with the reason."""
+    folder = f"{work_dir(spark, 'strict_read')}/staged"
+    staged = _t(spark, root, "staged_files")
+    names = materialize(save_bodies(staged.where(files.csv_name(staged.file_name)), folder), "staged-names")
+    return typed_csv.typed_records(typed_csv.read_files(spark, folder, names))
+
+
+def reload_revised_files(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that change as the warehouse takes over revised files."""
+    base = work_dir(spark, "revisions")
+    return revisions.reload_revised(_t(spark, root, "staged_files"), _warehouse(spark, root, base),
+                                    _t(spark, root, "station_features"), base)
 
 
 def listing_rejects(spark: SparkSession, root: str) -> DataFrame:
