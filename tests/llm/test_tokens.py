@@ -34,9 +34,9 @@ def check(encoder, tokenizer, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_equals_whole_texts(name, small_dir):
     tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
     encoder = WordEncoder(path(name), memory_words=5000)
-    check(encoder, tokenizer, [None, "", " ", "a", " a", "a ", "  a", "a   b", "x<|endoftext|> y", "\n a"])
+    check(encoder, tokenizer, [None, "", " ", "a", " a", "a ", "  a", "a   b", "x<|endoftext|> y", "<|endoftext|>", "\n a", "a !!!!!!!! b",
+                              "İx Ǆ İ don't' no.\nYes (a) x" + "!" * 50, "w" * 50_000])
     check(encoder, tokenizer, [])
     texts = [r[0] for r in duckdb.sql(f"select text from '{small_dir}/documents.parquet'").fetchall()]
     check(encoder, tokenizer, texts)
