@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.llm.frames import by_bytes, free_name, text_or_empty
@@ -132,70 +132,88 @@ def line_table(rows: DataFrame, similarity: float) -> DataFrame:
                                   " prefix array<struct<word:long,at:int>>")
 
 
-def entries(classes: DataFrame) -> DataFrame:
-    """A row for each prefix word of each class."""
-    return classes.select("words_id", "n", "sketch", "first", F.inline("prefix"))
+def line_classes(lines: DataFrame) -> DataFrame:
+    """A row for each distinct set of words: ``words_id``, its ``first`` line, ``n``,
+    ``sketch`` and ``number``, which ascends with the first line."""
+    narrow = lines.groupBy("words_id").agg(F.min(F.struct("id", "line")).alias("first"), F.first("n").alias("n"),
+                                           F.first("sketch").alias("sketch"))
+    return narrow.orderBy("first").withColumn("number", F.monotonically_increasing_id())
 
 
-def candidates(earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a class ``a`` of the entries ``earlier`` and a class ``b``, after
-    it, of the entries ``later`` that prefix, length and position filters leave.
+def may_match(a: dict[str, Column], b: dict[str, Column], similarity: float) -> Column:
+    """The length and position filters for two classes that share a prefix word."""
+    lengths = F.least(a["n"], b["n"]) >= similarity * F.greatest(a["n"], b["n"]) - 1e-9
+    most = F.least(a["at"], b["at"]) + F.least(a["n"] - a["at"], b["n"] - b["at"])
+    return lengths & (most >= (a["n"] + b["n"]) * (similarity / (1 + similarity)) - 1e-9)
+
+
+def prefix_words(lines: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """A row for each prefix word of each class but the first class that has the
+    word: ``word``, ``number``, ``n``, ``at``, its ``place`` among the classes with
+    the word, and ``head``, that first class, if the two may match."""
+    firsts = classes.select("words_id", "number", F.col("first.id").alias("id"), F.col("first.line").alias("line"))
+    entries = lines.join(firsts, ["words_id", "id", "line"]).select("number", "n", F.inline("prefix"))
+    order = Window.partitionBy("word").orderBy("number")
+    placed = entries.select("*", F.dense_rank().over(order).alias("place"), F.lag("number").over(order).alias("before"),
+                            F.first(F.struct("number", "n", "at")).over(order).alias("first"))
+    own, first = ({c: F.col(f"{side}{c}") for c in ("n", "at")} for side in ("", "first."))
+    # Rows that repeat a key and text leave the same entry twice.
+    return placed.where((F.col("place") > 1) & (F.col("before") != F.col("number"))).select(
+        "word", "number", "n", "at", "place",
+        F.when(may_match(first, own, similarity), F.col("first.number")).alias("head"))
+
+
+def matches(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The classes ``number`` that match an earlier class, verified on the words.
 
     A word that only one of two lines has changes one bit between their
     sketches, so pairs whose sketches differ in more bits than the similarity
-    allows words to differ are left out too.
+    allows words to differ are left out first.
     """
-    a, b = (side.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("words_id", "n", "sketch", "first", "at")])
-            for side, name in ((earlier, "a"), (later, "b")))
-    lengths = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9
-    most = F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    for side in "ab":
+        pairs = pairs.join(classes.select(*[F.col(c).alias(f"{c}_{side}") for c in ("number", "n", "sketch")])
+                           .withColumnRenamed(f"number_{side}", side), side)
     both = F.col("n_a") + F.col("n_b")
-    needed = both * (similarity / (1 + similarity)) - 1e-9
     apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
-    return (a.join(b, "word")
-            .where((F.col("first_a") < F.col("first_b")) & lengths & (most >= needed) & (apart <= both - 2 * needed))
-            .select(F.col("words_id_a").alias("a"), F.col("words_id_b").alias("b")).distinct())
+    pairs = materialize(pairs.where(apart <= both * (1 - similarity) / (1 + similarity) + 1e-6).select("a", "b"), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
+    places = classes.join(wanted, "number", "left_semi").select("number", "first.*")
+    texts = materialize(word_sets(places, rows), "candidate-lines")
+    both = (pairs.join(texts.select(F.col("number").alias("a"), F.col("words").alias("words_a")), "a")
+            .join(texts.select(F.col("number").alias("b"), F.col("words").alias("words_b")), "b"))
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    union = F.size("words_a") + F.size("words_b") - shared
+    return both.where(shared >= similarity * union - 1e-9).select(F.col("b").alias("number")).distinct()
 
 
 def word_sets(places: DataFrame, rows: DataFrame) -> DataFrame:
-    """``words_id`` and the hashed distinct ``words`` of the classes whose first
+    """``number`` and the hashed distinct ``words`` of the classes whose first
     lines ``places`` names; each text is split once."""
-    wanted = places.groupBy("id").agg(F.collect_list(F.struct("line", "words_id")).alias("wanted"))
+    wanted = places.groupBy("id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
 
     def words(line: Column) -> Column:
         return F.array_distinct(F.transform(F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.xxhash64(w)))
 
     found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("wanted", lambda p: F.struct(
-        p["words_id"].alias("words_id"), words(F.get(lines, p["line"])).alias("words"))))[0]
-    return rows.join(broadcast_if_small(wanted), "id").select(F.inline(found)).dropDuplicates(["words_id"])
-
-
-def matches(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """The classes ``words_id`` that match an earlier class, verified on the words."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("words_id")).distinct()
-    places = classes.join(wanted, "words_id", "left_semi").select("words_id", "first.*")
-    texts = materialize(word_sets(places, rows), "candidate-lines")
-    both = (pairs.join(texts.select(F.col("words_id").alias("a"), F.col("words").alias("words_a")), "a")
-            .join(texts.select(F.col("words_id").alias("b"), F.col("words").alias("words_b")), "b"))
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    union = F.size("words_a") + F.size("words_b") - shared
-    return both.where(shared >= similarity * union - 1e-9).select(F.col("b").alias("words_id")).distinct()
+        p["number"].alias("number"), words(F.get(lines, p["line"])).alias("words"))))[0]
+    return rows.join(broadcast_if_small(wanted), "id").select(F.inline(found)).dropDuplicates(["number"])
 
 
-def later_classes(classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """All classes that match an earlier one.
+def later_classes(lines: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """``number`` of all classes that match an earlier one.
 
     Each class is first compared with the earliest one that shares a prefix
     word, which settles the members of a large group of near copies one by one.
-    Only classes without a match so far are compared with all earlier ones.
+    Only classes without a match so far are compared with the other earlier ones.
     """
-    every = entries(classes)
-    heads = every.groupBy("word").agg(F.min(F.struct("first", "words_id", "n", "sketch", "at")).alias("head")).select(
-        "word", "head.*")
-    pairs = materialize(candidates(heads, every, similarity), "line-pairs")
+    entries = materialize(prefix_words(lines, classes, similarity), "line-prefixes")
+    pairs = entries.where("head is not null").select(F.col("head").alias("a"), F.col("number").alias("b")).distinct()
     settled = materialize(matches(pairs, classes, rows, similarity), "later-lines")
-    rest = entries(classes.join(settled, "words_id", "left_anti"))
-    pairs = materialize(candidates(every, rest, similarity).join(pairs, ["a", "b"], "left_anti"), "line-pairs")
+    a, b = (side.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("number", "n", "at")]) for side, name in (
+        (entries, "a"), (entries.where("place > 2").join(settled, "number", "left_anti"), "b")))
+    sides = ({c: F.col(f"{c}_{name}") for c in ("n", "at")} for name in "ab")
+    pairs = a.join(b, "word").where((F.col("number_a") < F.col("number_b")) & may_match(*sides, similarity)).select(
+        F.col("number_a").alias("a"), F.col("number_b").alias("b")).distinct()
     return settled.unionByName(matches(pairs, classes, rows, similarity))
 
 
@@ -207,11 +225,9 @@ def identity(key: str, text: str) -> Column:
 def repeated_lines(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``id`` and ``lines``, the numbers (from zero) of the lines to remove."""
     lines = materialize(line_table(rows, similarity), "lines")
-    classes = materialize(lines.groupBy("words_id").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch"),
-        F.first("prefix").alias("prefix")), "line-classes")
-    later = later_classes(classes, rows, similarity).withColumn("later", F.lit(True))
-    judged = classes.select("words_id", "first").join(later, "words_id", "left")
+    classes = materialize(line_classes(lines), "line-classes")
+    later = later_classes(lines, classes, rows, similarity).withColumn("later", F.lit(True))
+    judged = classes.join(later, "number", "left").select("words_id", "first", "later")
     gone = lines.select("id", "line", "words_id").join(judged, "words_id").where(
         F.col("later").isNotNull() | (F.struct("id", "line") != F.col("first")))
     return gone.groupBy("id").agg(F.collect_set("line").alias("lines"))
