@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwood.plans import (
     car_features, episodes, feature_store, ingest, links, listings, loading, models, quality, readings, revisions)
 from driftwood.operators import encoding
-from driftwood.sources import files, sinks, table_log, typed_csv
+from driftwood.sources import files, releases, sinks, table_log, typed_csv
 from driftwood.sources.fetch import save_bodies
 from driftwood.session import materialize, work_dir
 from driftwood.sources.tables import read_table
@@ -162,6 +162,11 @@ def publish_files(spark: SparkSession, root: str) -> DataFrame:
                                  f"{work_dir(spark, 'publish_files')}/store")
 
 
+def publish_release(spark: SparkSession, root: str) -> DataFrame:
+    """Contents of a release of all staged CSV files."""
+    return releases.publish_release(_t(spark, root, "staged_files"), f"{work_dir(spark, 'publish_release')}/store")
+
+
 # --- listings ---------------------------------------------------------------
 
 def normalise_listing_headers(spark: SparkSession, root: str) -> DataFrame:

@@ -13,15 +13,18 @@ from __future__ import annotations
 
 import datetime as dt
 import ssl
+import time
 import urllib.error
 import urllib.request
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.session import materialize
 from driftwood.sources.sinks import file_system
 
 PAGE_SCHEMA = "url string, http_status long, html string, fetched_at timestamp, error string"
@@ -147,3 +150,30 @@ def save_bodies(files: DataFrame, landing: str) -> DataFrame:
 def saved(manifest: DataFrame) -> DataFrame:
     """Manifest rows of files that were saved."""
     return manifest.where(F.col("path").isNotNull())
+
+
+def in_rounds(rows: DataFrame, key: str, fetch: Callable[[DataFrame], DataFrame], attempts: int = 10,
+              wait: float = 300.0, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """``fetch`` of ``rows``, with failed ones tried again; a result row for each.
+
+    Rows whose connection failed, or whose server was busy or broken (429, 5xx),
+    are fetched again in a later round, ``attempts`` rounds in all. ``wait`` grows
+    by itself after each round. No task waits, so a host that fails holds up
+    nothing but its own files. ``key`` tells rows apart.
+    """
+    status = F.col("http_status")
+    done, pending = None, rows
+    for attempt in range(1, attempts + 1):
+        got = materialize(fetch(pending), "fetched")
+        failed = status.isNull() | (status == 429) | (status >= 500)
+        if "path" in got.columns:  # files that are in place already have no status
+            failed &= F.col("path").isNull()
+        again = got.where(failed).select(key)
+        last = attempt == attempts or again.isEmpty()
+        settled = got if last else got.where(~failed)
+        done = settled if done is None else done.unionByName(settled)
+        if last:
+            break
+        pending = rows.join(again, key, "left_semi")
+        sleep(wait * attempt)
+    return done
