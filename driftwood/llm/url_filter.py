@@ -1,9 +1,11 @@
 """URL filtering: fixed rules first, gradient-boosted trees for the rest.
 
 The trees see lexical features of an address: lengths, depth, the share of
-digits, character entropy, numbers of parameters and marks, and how often
-addresses under its domain suffix occur and are blocked among the labelled
-ones. They are trained on labelled addresses.
+digits, character entropy, numbers of parameters and marks, the first words of host and path, and
+how often addresses under its domain suffix occur and are blocked among the
+labelled ones. They are trained on labelled addresses, where blocked and allowed
+ones weigh the same. For half of these the suffix counts as unknown, so that the
+trees can also judge addresses under suffixes that no label has.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import string
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ TRAIN_URLS = 20_000
 TREES, DEPTH = 10, 4
 FEATURES = ["url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_share",
             "entropy", "parameters", "marks", "suffix_share", "suffix_blocked"]
+# The first words of host and path fall into so many slots each.
+WORD_SLOTS = 16
+UNKNOWN_SUFFIX = {"suffix_share": 0.0, "suffix_blocked": 0.5}
 
 
 def host_of(url: Column) -> Column:
@@ -58,6 +64,12 @@ def entropy(text: Column) -> Column:
     return F.aggregate(F.filter(shares, lambda p: p > 0), F.lit(0.0), lambda a, p: a - p * F.log2(p))
 
 
+def one_of(word: Column) -> Column:
+    """``WORD_SLOTS`` zeros, but for a one in the word's slot."""
+    slot = F.pmod(F.xxhash64(word), F.lit(WORD_SLOTS))
+    return F.transform(F.array_repeat(slot, WORD_SLOTS), lambda own, i: (own == i).cast("double"))
+
+
 def lexical(rows: DataFrame) -> DataFrame:
     """Rows of ``url``, ``host`` and ``path`` with the lexical features and ``suffix``."""
     url = F.coalesce("url", F.lit(""))
@@ -71,7 +83,9 @@ def lexical(rows: DataFrame) -> DataFrame:
         "path_depth": count(F.col("path"), "/"),
         "digit_share": count(url, "[0-9]") / F.greatest(F.length(url), F.lit(1)),
         "entropy": entropy(url), "parameters": count(url, "[?&][^?&=#]+="),
-        "marks": count(url, "[-_%~@]"), "suffix": F.substring_index("host", ".", -1)})
+        "marks": count(url, "[-_%~@]"), "words": F.concat(
+            one_of(F.substring_index("host", ".", 1)), one_of(F.regexp_extract("path", "^/([^/]*)", 1))),
+        "suffix": F.substring_index("host", ".", -1)})
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
@@ -81,7 +95,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
 
     Addresses that a rule decides are the labelled ones. If those hold one
     verdict only, or there are none, no trees can be trained and the others are
-    allowed. Null and empty addresses have an empty host and path.
+    allowed. Null and empty addresses, and others without a host, have an empty
+    host and path and are allowed: there is nothing to judge.
     """
     new = ["host", "path", "rule", "verdict"]
     kept = [c for c in pages.columns if c.lower() not in new or c == url]
@@ -98,20 +113,28 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     n, bad = total[0] or 0, total[1] or 0.0
     shared = broadcast_if_small(stats.select(
         "suffix", (F.col("n") / F.lit(max(n, 1))).alias("suffix_share"),
-        # Ten labels of the common share stand against chance in rare suffixes.
-        ((F.col("bad") + 10 * bad / max(n, 1)) / (F.col("n") + 10)).alias("suffix_blocked")))
-    rows = rows.join(shared, "suffix", "left").fillna(
-        {"suffix_share": 0.0, "suffix_blocked": bad / max(n, 1)})
+        # Blocked labels weigh as much as the allowed ones together; ten labels without
+        # a lean stand against chance in rare suffixes.
+        ((F.col("bad") / max(bad, 1) * n / 2 + 5) / (
+            F.col("bad") / max(bad, 1) * n / 2 + (F.col("n") - F.col("bad")) / max(n - bad, 1) * n / 2 + 10)
+         ).alias("suffix_blocked")))
+    rows = rows.join(shared, "suffix", "left").fillna(UNKNOWN_SUFFIX)
     if 0 < bad < n:
-        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+        rows = rows.withColumn("word_vector", array_to_vector("words"))
+        assembler = VectorAssembler(inputCols=[*FEATURES, "word_vector"], outputCol="features")
         share = F.shiftrightunsigned(F.xxhash64("url"), 11) / F.lit(float(1 << 53))
-        train = materialize(rows.where(F.col(label).isNotNull() & (share * n <= train_urls)).select(
-            "features", label), "labelled-urls")
-        model = GBTClassifier(labelCol=label, maxIter=TREES, maxDepth=DEPTH, seed=1).fit(train)
-        rows = model.transform(rows)
+        hidden = F.pmod(F.xxhash64("url"), F.lit(2)) == 0
+        labelled = materialize(rows.where(F.col(label).isNotNull() & (share * n <= train_urls)).select(
+            "url", label, "words", *FEATURES), "labelled-urls")
+        weight = F.when(F.col(label) > 0, n / (2 * bad)).otherwise(n / (2 * (n - bad)))
+        train = assembler.transform(labelled.withColumns(
+            {c: F.when(hidden, v).otherwise(F.col(c)) for c, v in UNKNOWN_SUFFIX.items()}).withColumns(
+            {"weight": weight, "word_vector": array_to_vector("words")})).select("features", label, "weight")
+        trees = GBTClassifier(labelCol=label, weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=1)
+        rows = trees.fit(train).transform(assembler.transform(rows))
     else:
         rows = rows.withColumn("prediction", F.lit(0.0))
-    guess = F.when(F.col("prediction") > 0, BLOCK).otherwise(ALLOW)
+    guess = F.when((F.col("prediction") > 0) & (F.col("host") != ""), BLOCK).otherwise(ALLOW)
     known = F.when(F.col(label) > 0, BLOCK).when(F.col(label) == 0, ALLOW)
     return rows.select(F.col(f"{packed}.*"), "host", "path", "rule",
                        F.coalesce(known, guess).alias("verdict"))

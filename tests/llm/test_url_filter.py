@@ -28,7 +28,7 @@ def test_parts_and_rules(spark):
         r = got[url]
         assert (r.host, r.path, r.rule) == (host, path, rule)
         assert r.verdict == verdict if verdict else r.verdict in ("allow", "block")
-    assert (got[None].host, got[None].path) == ("", "")
+    assert (got[None].host, got[None].path, got[None].verdict) == ("", "", "allow")
     assert url_filter.judge(pages.limit(0), RULES).count() == 0
 
 
@@ -42,3 +42,14 @@ def test_trees_learn_from_labelled_addresses(spark):
     out = url_filter.judge(spark.createDataFrame(rows, PAGES), rules).where("rule is null").collect()
     right = sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in out)
     assert right >= 57
+
+
+def test_addresses_under_an_unknown_suffix(spark):
+    # Made-up addresses: what is blocked shows in the path, and most labelled ones are blocked.
+    def url(i, top):
+        return f"http://w{i % 7}.h{i}.{top}/{'about' if i % 5 == 0 else 'win'}/{i}"
+
+    rules = [(f"h{i}.com/", "allow" if i % 5 == 0 else "block") for i in range(100, 300)]
+    rows = [(i, url(i, "com"), "", "") for i in range(100, 300)] + [(i, url(i, "xyz"), "", "") for i in range(300, 400)]
+    out = url_filter.judge(spark.createDataFrame(rows, PAGES), rules).where("rule is null").collect()
+    assert all((r.verdict == "allow") == (r.page_id % 5 == 0) for r in out)
