@@ -141,8 +141,13 @@ def line_classes(lines: DataFrame) -> DataFrame:
 
 
 def may_match(a: dict[str, Column], b: dict[str, Column], similarity: float) -> Column:
-    """The length, position and sketch filters for two classes that share a prefix word."""
-    both, apart = a["n"] + b["n"], F.bit_count(a["half"].bitwiseXOR(b["half"]))
+    """The length, position and sketch filters for two classes that share a prefix word.
+
+    A word that only one of two lines has changes one bit between their
+    sketches, so they can't differ in more bits than the similarity allows words
+    to differ.
+    """
+    both, apart = a["n"] + b["n"], F.bit_count(a["sketch"].bitwiseXOR(b["sketch"]))
     lengths = F.least(a["n"], b["n"]) >= similarity * F.greatest(a["n"], b["n"]) - 1e-9
     most = F.least(a["at"], b["at"]) + F.least(a["n"] - a["at"], b["n"] - b["at"])
     return (lengths & (most >= both * (similarity / (1 + similarity)) - 1e-9)
@@ -151,36 +156,23 @@ def may_match(a: dict[str, Column], b: dict[str, Column], similarity: float) ->
 
 def prefix_words(lines: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """A row for each prefix word of each class but the first class that has the
-    word: ``word``, ``number``, ``n``, ``half`` (its sketch, folded to 31 bits),
-    ``at``, its ``place`` among the classes with the word, and ``head``, that first
+    word: ``word``, ``number``, ``n``, ``sketch``, ``at``, its ``place`` among the classes with the word, and ``head``, that first
     class, if the two may match."""
-    half = F.col("sketch").bitwiseXOR(F.shiftrightunsigned("sketch", 32)).bitwiseAND(
-        F.lit(0x7FFFFFFF)).cast("int").alias("half")
     firsts = classes.select("words_id", "number", F.col("first.id").alias("id"), F.col("first.line").alias("line"))
-    entries = lines.join(firsts, ["words_id", "id", "line"]).select("number", "n", half, F.inline("prefix"))
+    entries = lines.join(firsts, ["words_id", "id", "line"]).select("number", "n", "sketch", F.inline("prefix"))
     order = Window.partitionBy("word").orderBy("number")
     placed = entries.select("*", F.dense_rank().over(order).alias("place"), F.lag("number").over(order).alias("before"),
-                            F.first(F.struct("number", "n", "half", "at")).over(order).alias("first"))
-    own, first = ({c: F.col(f"{side}{c}") for c in ("n", "half", "at")} for side in ("", "first."))
+                            F.first(F.struct("number", "n", "sketch", "at")).over(order).alias("first"))
+    own, first = ({c: F.col(f"{side}{c}") for c in ("n", "sketch", "at")} for side in ("", "first."))
     # Rows that repeat a key and text leave the same entry twice.
     return placed.where((F.col("place") > 1) & (F.col("before") != F.col("number"))).select(
-        "word", "number", "n", "half", "at", "place",
+        "word", "number", "n", "sketch", "at", "place",
         F.when(may_match(first, own, similarity), F.col("first.number")).alias("head"))
 
 
 def matches(pairs: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """The classes ``number`` that match an earlier class, verified on the words.
-
-    A word that only one of two lines has changes one bit between their
-    sketches, so pairs whose sketches differ in more bits than the similarity
-    allows words to differ are left out first.
-    """
-    for side in "ab":
-        pairs = pairs.join(classes.select(*[F.col(c).alias(f"{c}_{side}") for c in ("number", "n", "sketch")])
-                           .withColumnRenamed(f"number_{side}", side), side)
-    both = F.col("n_a") + F.col("n_b")
-    apart = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
-    pairs = materialize(pairs.where(apart <= both * (1 - similarity) / (1 + similarity) + 1e-6).select("a", "b"), "line-pairs")
+    """The classes ``number`` that match an earlier class, verified on the words."""
+    pairs = materialize(pairs, "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
     places = classes.join(wanted, "number", "left_semi").select("number", "first.*")
     texts = materialize(word_sets(places, rows), "candidate-lines")
@@ -214,9 +206,9 @@ def later_classes(lines: DataFrame, classes: DataFrame, rows: DataFrame, similar
     entries = materialize(prefix_words(lines, classes, similarity), "line-prefixes")
     pairs = entries.where("head is not null").select(F.col("head").alias("a"), F.col("number").alias("b")).distinct()
     settled = materialize(matches(pairs, classes, rows, similarity), "later-lines")
-    a, b = (side.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("number", "n", "half", "at")]) for side, name in (
+    a, b = (side.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("number", "n", "sketch", "at")]) for side, name in (
         (entries, "a"), (entries.where("place > 2").join(settled, "number", "left_anti"), "b")))
-    sides = ({c: F.col(f"{c}_{name}") for c in ("n", "half", "at")} for name in "ab")
+    sides = ({c: F.col(f"{c}_{name}") for c in ("n", "sketch", "at")} for name in "ab")
     pairs = a.join(b, "word").where((F.col("number_a") < F.col("number_b")) & may_match(*sides, similarity)).select(
         F.col("number_a").alias("a"), F.col("number_b").alias("b")).distinct()
     return settled.unionByName(matches(pairs, classes, rows, similarity))
