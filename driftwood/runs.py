@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.plans import (
-    car_features, episodes, feature_store, ingest, links, listings, loading, models, quality, readings, revisions)
+    car_features, episodes, feature_store, ingest, links, listings, loading, models, price_ranges as ranges,
+    quality, readings, revisions)
 from driftwood.operators import encoding
 from driftwood.sources import files, releases, sinks, table_log, typed_csv
 from driftwood.sources.fetch import save_bodies
@@ -378,6 +379,11 @@ def asking_price_check(spark: SparkSession, root: str) -> DataFrame:
     return models.asking_price_check(_t(spark, root, "car_listings"))
 
 
+def price_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The range in which nine of ten cars like each listed one are priced."""
+    return ranges.price_ranges(_t(spark, root, "car_listings"))
+
+
 # --- station histories --------------------------------------------------------
 
 def bad_air_episodes(spark: SparkSession, root: str) -> DataFrame:
