@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.plans import (
     car_features, episodes, feature_store, ingest, links, listings, loading, models, price_ranges as ranges,
-    quality, readings, revisions)
+    quality, readings, revisions, stations)
 from driftwood.operators import encoding
 from driftwood.sources import files, releases, sinks, table_log, typed_csv
 from driftwood.sources.fetch import save_bodies
@@ -386,6 +386,11 @@ def price_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 # --- station histories --------------------------------------------------------
 
+def station_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One clean record per station."""
+    return stations.station_directory(_t(spark, root, "station_readings"))
+
+
 def bad_air_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each station's episodes of very high PM2.5."""
     return episodes.bad_air_episodes(_t(spark, root, "station_readings"))
