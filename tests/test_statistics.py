@@ -21,9 +21,9 @@ FEBRUARY = [HEADER, "Audi,A4,2019,2.0,Diesel,Automatic,50000,4,1,21000", "Zastav
 
 
 def _whole_fit(lines):
-    rows = listings.prepare_listings(lines)
+    rows = listings.prepare_listings(lines).cache()
     codes = encoding.label_codes(rows)
-    cars = features.with_car_features(encoding.encode(rows, codes))
+    cars = features.with_car_features(encoding.encode(rows, codes)).cache()
     return features.feature_moments(cars), codes, cars.where(features.usable() & F.col("price").isNotNull()).count()
 
 
