@@ -129,7 +129,9 @@ def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     sent = prints.select("print").mapInArrow(spread, "anchor long, print long, home boolean")
     at_home = sent.where("home").select("anchor", F.col("print").alias("a"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return (at_home.join(sent.select("anchor", F.col("print").alias("b")), "anchor")
+    # Sizes are estimated from the fingerprints, of which each makes dozens of
+    # rows here, so a side that looks small enough to broadcast may not be.
+    return (at_home.hint("merge").join(sent.select("anchor", F.col("print").alias("b")), "anchor")
             .where((F.col("a") < F.col("b")) & near).select("a", "b"))
 
 
@@ -145,11 +147,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = materialize(fingerprint_table(docs, key, text, shingle), "fingerprints")
     groups = materialize(rows.groupBy("print").agg(F.min("id").alias("least")), "fingerprint-groups")
     roots = components(links(groups, distance))
-    rooted = groups.join(roots, groups["print"] == roots["node"], "left").select(
+    # All sides grow with the documents: none is broadcast.
+    rooted = groups.hint("merge").join(roots, groups["print"] == roots["node"], "left").select(
         "print", "least", F.coalesce("root", "print").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.select("print", "root").join(least, "root").select("print", "component_id")
-    return rows.join(named, "print").select(
+    named = rooted.select("print", "root").hint("merge").join(least, "root").select("print", "component_id")
+    return rows.hint("merge").join(named, "print").select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")
 

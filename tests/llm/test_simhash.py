@@ -9,6 +9,7 @@ import xxhash
 
 from driftwood.llm import simhash
 from driftwood.llm.components import components
+from driftwood.session import materialize
 
 DOCS = "doc_id long, text string, dropped string, fingerprint int"
 
@@ -51,6 +52,14 @@ def test_links_equal_all_pairs(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_links_never_broadcast_anchors(spark, capsys):
+    # A small stored table: each of its fingerprints makes dozens of anchors.
+    prints = materialize(spark.range(100).withColumnRenamed("id", "print"), "prints")
+    simhash.links(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_documents_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     base = " ".join(f"w{n}" for n in rng.integers(0, 500, 300))
