@@ -2,7 +2,8 @@
 
 Each step sends every node's links to the smallest node it knows. All work is
 joins and minima that combine before they shuffle, so neither a node with very
-many links nor a very large component meets in one task. Every step is written
+many links nor a very large component meets in one task. No side of a join is
+broadcast, as all grow with the links. Every step is written
 to the shared checkpoint folder, which keeps plans short and survives lost
 executors.
 """
@@ -19,7 +20,7 @@ def _linked(edges: DataFrame, keep: str) -> DataFrame:
     """Links from the smallest neighbour of each ``u`` (itself included) to the
     neighbours ``v`` that ``keep`` selects."""
     least = edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (edges.join(least, "u").where(keep).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return (edges.hint("merge").join(least, "u").where(keep).select(F.col("v").alias("u"), F.col("m").alias("v"))
             .where("u != v"))
 
 
@@ -41,7 +42,7 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = materialize(_linked(both, "v > u").distinct(), "links")
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        moved = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        moved = large.hint("merge").join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = materialize(moved.unionByName(least.withColumnRenamed("m", "v")).distinct(), "links")
         before, state = state, _state(edges)
         if state == before:
