@@ -62,11 +62,16 @@ def unprocessed(batch: DataFrame, ledger: str) -> DataFrame:
                       "new-drops")
     folders = [unquote(r["folder"]) for r in new.select("folder").distinct().collect()]
     lines = [f.name for f in batch.schema if f.name != "drop_path"]
-    if not folders:
+    path, parts = F.col("_metadata.file_path"), []
+    if folders:
+        # Part files without new names are not read beyond the names.
+        named = spark.read.schema("file_name string").parquet(*folders).select("file_name", path.alias("path"))
+        parts = [unquote(r["path"]) for r in named.join(
+            broadcast_if_small(new), "file_name", "left_semi").select("path").distinct().collect()]
+    if not parts:
         return batch.limit(0).select(*lines)
     schema = batch.select(*lines).schema
-    landed = spark.read.schema(schema).parquet(*folders).withColumn(
-        "folder", F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+    landed = spark.read.schema(schema).parquet(*parts).withColumn("folder", F.regexp_replace(path, "/[^/]*$", ""))
     return landed.join(broadcast_if_small(new), ["file_name", "folder"], "left_semi").select(*lines)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from driftwood.streaming import drops
 from driftwood.streaming import files as file_streams
 from tests.helpers import line_rows
 
@@ -31,6 +33,19 @@ def test_reused_name_is_ignored_and_restart_adds_nothing(spark, scratch):
     assert [(r.file_name, r.line_no, r.reason) for r in rejects] == [("b.csv", 3, "bad_date")]
 
 
+def test_part_files_without_new_names_are_not_read(spark, scratch):
+    # Made-up raw files for the test, each in a part file of the same drop.
+    for name in ("a.csv", "b.csv"):
+        spark.createDataFrame(line_rows({name: ["date", "2024-01-01"]}), drops.LINES_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/drop")
+    landed = spark.read.parquet(f"{scratch}/drop").withColumn("drop_path", F.col("_metadata.file_path"))
+    lines = drops.unprocessed(landed.where("file_name = 'a.csv'"), f"{scratch}/ledger")
+    assert sorted(r.line for r in lines.collect()) == ["2024-01-01", "date"]
+    assert len(lines.inputFiles()) == 1
+    unnamed = landed.withColumn("file_name", F.lit(None).cast("string"))
+    assert drops.unprocessed(unnamed, f"{scratch}/ledger").count() == 0
+
+
 def test_link_stream_emits_each_name_once(spark, scratch):
     import datetime as dt
 
