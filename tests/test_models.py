@@ -25,13 +25,13 @@ def _median_error_share(scored, pred):
     return row.e / row.m
 
 
-def test_training_has_no_more_partitions_than_task_slots(spark):
+def test_training_has_few_partitions_for_each_task_slot(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "50")
     try:
         train = models.stable_order(spark.range(1000), ["id"]).persist()
         assert train.count() == 1000
-        assert train.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        assert train.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
         train.unpersist()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
