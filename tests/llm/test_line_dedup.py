@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from driftwood.llm import line_dedup
 
@@ -61,3 +62,32 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id or 0, r.text) for r in line_dedup.dedup_lines(docs).collect()), key=repr)
     assert got == [(0, "a b c"), (1, None), (2, ""), (3, "a b c"), (3, "a b c"), (5, long), (6, "")]
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_that_match_share_a_key():
+    rng = np.random.default_rng(5)
+    for n in [4, 5, 7, 8, 15, 16, 31, 33, 60, 64, 200]:
+        for _ in range(20):
+            words = [f"w{i}" for i in rng.choice(5000, n, replace=False)]
+            gone = int(rng.integers(0, n // 5 + 1))
+            new = int(np.floor((n - gone) / 0.8 + 1e-9)) - n
+            other = words[gone:] + [f"x{i}" for i in range(max(new, 0))]
+            line, key = line_dedup.block_keys(pa.array([" ".join(words), " ".join(other)]), 0.8)
+            assert set(key[line == 0]) & set(key[line == 1]) or set(words) == set(other)
+
+
+def test_lines_of_common_words_share_few_keys():
+    rng = np.random.default_rng(7)
+    # Each word is in some 25 of the lines, so a key of one word would be shared.
+    lines = [" ".join(f"word{i}" for i in rng.choice(3000, 40, replace=False)) for _ in range(2000)]
+    line, key = line_dedup.block_keys(pa.array(lines), 0.8)
+    assert len(np.unique(key)) > 0.95 * len(key)
+
+
+def test_lone_pairs_of_near_copies(spark):
+    rng = np.random.default_rng(3)
+    first = [[f"w{i}" for i in rng.choice(100_000, 40, replace=False)] for _ in range(60)]
+    rows = [(i, " ".join(words), "k", 1) for i, words in enumerate(first)]
+    rows += [(100 + i, " ".join([*words[:37], "x", "y", f"z{i}"]), "k", 1) for i, words in enumerate(first)]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: text if i < 100 else "" for i, text, *_ in rows}
