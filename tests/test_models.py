@@ -96,3 +96,10 @@ def test_asking_prices_are_judged_by_models_that_never_saw_the_car(cars):
     ready = car_features.encoded_features(cars).select("listing_id", features.usable().alias("ok"))
     assert out.join(ready, "listing_id").where(F.col("ok") != F.col("estimated_price").isNotNull()).count() == 0
     assert _median_error_share(out, "estimated_price") <= 0.3  # few cars to learn from
+
+
+def test_training_partitions_stay_small_as_rows_grow(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "listing_id")
+    few = models.stable_order(rows, ["listing_id"], 1000).rdd.getNumPartitions()
+    many = models.stable_order(rows, ["listing_id"], 1000, partition_rows=20).rdd.getNumPartitions()
+    assert few <= 2 * spark.sparkContext.defaultParallelism and many == 50
