@@ -11,6 +11,7 @@ MIN_DATE = "1677-09-22"
 MAX_DATE = "2262-04-11"
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_TIME_TEXT = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
 
 def parse_strict_date(text: Column) -> Column:
@@ -34,13 +35,14 @@ def seconds_of_day(time_text: Column) -> Column:
     ``HH:mm:ss``; NULL when unreadable or out of range (hour 0-23, minute
     and second 0-59).
 
-    One pattern parse and a length guard on the hour keep the expression
-    small: it is evaluated for every reading and may be inlined into several
-    predicates, and a small expression stays inside whole-stage codegen.
+    One match decides and plain text functions take the parts: the expression is
+    evaluated for every reading, often several times, and a timestamp parser
+    would take most of a scan's time.
     """
-    t = F.try_to_timestamp(time_text, F.lit("H:mm[:ss]"))
-    ok = t.isNotNull() & (F.length(F.substring_index(time_text, ":", 1)) <= 2)
-    return F.when(ok, F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
+    hour = F.substring_index(time_text, ":", 1)
+    minute = F.substring_index(F.substring_index(time_text, ":", 2), ":", -1)
+    second = F.when(F.length(time_text) > 5, F.substring(time_text, -2, 2)).otherwise("0")
+    return F.when(time_text.rlike(_TIME_TEXT), hour.try_cast("int") * 3600 + minute.try_cast("int") * 60 + second.try_cast("int"))
 
 
 def event_time(date: Column, time_text: Column) -> Column:

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import functions as F
 
 from driftwood.functions.cars import car_age, mileage_per_year, price_per_mile, remaining_useful_life
-from driftwood.functions.dates import event_time, parse_strict_date
+from driftwood.functions.dates import event_time, parse_strict_date, seconds_of_day
 from driftwood.functions.html import attr_value, tags
 from driftwood.functions.numbers import number
 from driftwood.functions.readings import pm25_category
@@ -105,3 +105,12 @@ def test_numbers_have_no_type_suffix(spark):
     texts = ["2d", "2f", "2", " 4.0 ", "-1e3", ".5", "NaN", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(number(F.col("t")).alias("n")).collect()
     assert [r.n for r in rows] == [None, None, 2.0, 4.0, -1000.0, 0.5, None, None, None]
+
+
+def test_reading_times_are_taken_apart_without_a_timestamp_parser(spark):
+    cases = {"7:05": 25500, "07:05:09": 25509, "7:05:09": 25509, "23:59:59": 86399, "0:00": 0, "007:05": None, "7:5": None,
+             "24:00": None, "12:60": None, "12:30:60": None, "12:30\n": None, " 12:30": None, "-1:30": None, "": None}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = df.select("t", seconds_of_day(F.col("t")).alias("s"))
+    assert {r.t: r.s for r in got.collect()} == cases
+    assert "gettimestamp" not in got._jdf.queryExecution().optimizedPlan().toString().lower()
