@@ -89,8 +89,9 @@ def classified_listing_lines(lines: DataFrame) -> DataFrame:
     parsed = csv_lines.parsed_lines(lines, headers=headers).where(~F.col("blank"))
     texts = parsed.select("file_name", "line_no", "too_long",
                           *[csv_lines.cell(c).alias(f"_t_{c}") for c, _ in LISTING_SCHEMA])
-    typed = texts.select(
-        "*", *[_cast(F.col(f"_t_{c}"), k).alias(c) for c, k in LISTING_SCHEMA])
+    # A struct that is unpacked as a row keeps later filters from repeating the casts.
+    typed = texts.select(F.inline(F.array(F.struct(
+        "*", *[_cast(F.col(f"_t_{c}"), k).alias(c) for c, k in LISTING_SCHEMA]))))
     failed = [F.when(F.col(f"_t_{c}").isNotNull() & F.col(c).isNull(), F.lit(c))
               for c, _ in LISTING_SCHEMA]
     first_failed = F.coalesce(*failed)

@@ -6,7 +6,8 @@ import contextlib
 import io
 import os
 
-from driftwood.plans import car_features, feature_store, readings
+from driftwood.plans import car_features, feature_store, listings, readings
+from tests.helpers import lines_df
 
 
 def _plan(df) -> str:
@@ -40,3 +41,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = _plan(readings.daily_band_counts(sr))
     assert "PushedFilters: [IsNotNull(date)]" in plan
     assert "ReadSchema: struct<date:date,pm25_color_id:bigint>" in plan
+
+
+def test_a_filter_on_clean_car_lines_does_not_find_their_cells_again(spark):
+    lines = lines_df(spark, {"cars.csv": ["brand,year,price", "Kia,2018.0,9000", "Kia,old,9000"]})
+    rows = listings.prepare_listings(lines)
+    assert [(r.brand, r.year, r.price) for r in rows.collect()] == [("Kia", 2018, 9000)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # A cell's place is looked up to test that it exists and to take its text.
+    assert 0 < plan.count("array_position") <= 2 * len(listings.LISTING_SCHEMA)
