@@ -6,6 +6,7 @@ import contextlib
 import io
 import os
 
+from driftwood.operators import features
 from driftwood.plans import car_features, feature_store, listings, readings
 from tests.helpers import lines_df
 
@@ -50,3 +51,10 @@ def test_a_filter_on_clean_car_lines_does_not_find_their_cells_again(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     # A cell's place is looked up to test that it exists and to take its text.
     assert 0 < plan.count("array_position") <= 2 * len(listings.LISTING_SCHEMA)
+
+
+def test_scaling_works_out_the_features_of_a_row_once(spark):
+    rows = spark.createDataFrame([(3.0, 5.0), (None, 5.0), (float("inf"), 5.0)], "a double, b double")
+    scaled = rows.select(features.scale_array(features.feature_array(["a", "b"]), [(1.0, 4.0), (5.0, 0.0)]).alias("x"))
+    assert [r.x for r in scaled.collect()] == [[0.5, 0.0], None, None]
+    assert scaled._jdf.queryExecution().optimizedPlan().toString().lower().count("isnan") == 2
